@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from .config import RUN_DATE, AnalysisParams
+from .plans import cleansing as cln
 from .plans import preference as pref
 from .sources.tables import Tables
 
@@ -60,3 +61,43 @@ def top_level_tie_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often a buyer's matching most-viewed level is tied with another level."""
     dist = pref.view_distribution(spark, Tables(spark, tables_dir), [RUN_DATE], LEVELS)
     return pref.top_tie_ratio(dist)
+
+
+def clean_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completed segment orders of 90 days minus each fraud user's earliest fraud day and agents."""
+    return cln.clean_orders(spark, Tables(spark, tables_dir), RUN_DATE, "first_day")
+
+
+def clean_orders_all_fraud_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleansed orders with every qualifying fraud day of a user removed."""
+    return cln.clean_orders(spark, Tables(spark, tables_dir), RUN_DATE, "all_days")
+
+
+def clean_orders_without_fraud_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleansed orders with every order of a fraud user removed."""
+    return cln.clean_orders(spark, Tables(spark, tables_dir), RUN_DATE, "user")
+
+
+def clean_orders_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of cleansed orders per user."""
+    return cln.orders_per_user(clean_orders(spark, tables_dir))
+
+
+def repeat_clean_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users with two or more cleansed orders."""
+    return cln.repeat_buyers(clean_orders(spark, tables_dir), 2)
+
+
+def order_exclusion_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each segment order row with flags for fraud first day, any fraud day and agent."""
+    return cln.exclusion_reasons(spark, Tables(spark, tables_dir), RUN_DATE)
+
+
+def daily_order_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per order day: completed, segment and clean order rows."""
+    return cln.daily_order_funnel(spark, Tables(spark, tables_dir), RUN_DATE)
+
+
+def pattern_alternatives_not_bought(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each cleansed order paired with every segment pattern it did not buy."""
+    return cln.pattern_alternatives(clean_orders(spark, tables_dir))
