@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from .config import RUN_DATE, AnalysisParams
 from .plans import cleansing as cln
 from .plans import preference as pref
+from .plans import views as vw
 from .sources.tables import Tables
 
 PREFERENCE = AnalysisParams()
@@ -101,3 +102,85 @@ def daily_order_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pattern_alternatives_not_bought(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each cleansed order paired with every segment pattern it did not buy."""
     return cln.pattern_alternatives(clean_orders(spark, tables_dir))
+
+
+def view_order_lag_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Views and users per lag day between a buyer's views and the order."""
+    counts = pref.buyer_view_counts(spark, Tables(spark, tables_dir), [RUN_DATE], PREFERENCE)
+    return pref.view_order_lag_histogram(counts)
+
+
+def daily_view_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per view day: all, identified and identified segment-product views."""
+    t = Tables(spark, tables_dir)
+    return vw.daily_view_counts(t.product_views, t.product_daily)
+
+
+def agent_view_share_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per view day: the share of identified views made by flagged agent accounts."""
+    t = Tables(spark, tables_dir)
+    return vw.agent_view_share_daily(t.product_views, t.agent_flags, RUN_DATE - dt.timedelta(days=1))
+
+
+def distinct_viewers_per_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact distinct identified viewers per product and day."""
+    return vw.distinct_viewers_per_product(Tables(spark, tables_dir).product_views)
+
+
+def distinct_viewers_per_product_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct identified viewers per product and day (HLL sketch)."""
+    return vw.distinct_viewers_per_product_approx(Tables(spark, tables_dir).product_views)
+
+
+def views_per_user_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, approximate median, 90th and 99th percentile of views per identified user."""
+    return vw.views_per_user_quantiles_approx(Tables(spark, tables_dir).product_views)
+
+
+def product_daily_view_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product: total views, busiest day, active days, rows with a user."""
+    return vw.product_daily_view_stats(Tables(spark, tables_dir).product_views)
+
+
+def top_product_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most viewed product of each day."""
+    return vw.top_product_per_day(Tables(spark, tables_dir).product_views)
+
+
+def user_day_viewed_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user and day: views and the sorted list of viewed product ids."""
+    return vw.user_day_viewed_products(Tables(spark, tables_dir).product_views)
+
+
+def distinct_user_product_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct user-product pairs with first view day and view count."""
+    return vw.distinct_user_product_pairs(Tables(spark, tables_dir).product_views)
+
+
+def user_view_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user: first and last view and the elapsed time in several units."""
+    return vw.user_view_span(Tables(spark, tables_dir).product_views)
+
+
+def sorted_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole view log sorted by day, time, user and product."""
+    return vw.sorted_views(Tables(spark, tables_dir).product_views)
+
+
+def latest_views_top(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hundred most recent views in a total order."""
+    return vw.latest_views(Tables(spark, tables_dir).product_views, 100)
+
+
+PIVOT_WINDOW = (dt.date(2026, 9, 14), dt.date(2026, 9, 29))
+
+
+def user_pattern_view_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per identified user: segment views of each pattern over 16 days, and their total."""
+    t = Tables(spark, tables_dir)
+    return vw.user_pattern_view_pivot(vw.segment_view_counts(t.product_views, t.product_daily, *PIVOT_WINDOW))
+
+
+def user_top_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every most-viewed segment pattern per identified user, ties kept."""
+    return vw.user_top_patterns(user_pattern_view_pivot(spark, tables_dir))

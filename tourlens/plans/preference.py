@@ -151,6 +151,25 @@ def lookback_counts(buyers: DataFrame, views: DataFrame, products: DataFrame, ru
         "p_productid", "effday")
 
 
+def buyer_view_counts(spark: SparkSession, tables: Tables, dates: Iterable,
+                      params: AnalysisParams = AnalysisParams(),
+                      clean_scope: str | None = None) -> DataFrame:
+    """The buyers' counted views, per viewed product and day, for every run date."""
+    run = Run(spark, dates, params)
+    joined = segment_orders(tables.order_detail, tables.product_daily, run)
+    if clean_scope is not None:
+        joined = clean(joined, tables.fraud_orders, tables.agent_flags, run, clean_scope)
+    buyers = single_order_buyers(joined, params.attr)
+    return lookback_counts(buyers, tables.product_views, tables.product_daily, run,
+                           params.attr, params.exclude_bought)
+
+
+def view_order_lag_histogram(counts: DataFrame) -> DataFrame:
+    """Views and distinct users per lag (order day minus view day) over counted buyer views."""
+    lag = F.datediff(F.col("orderdate"), F.col("d")).cast("int").alias("lag")
+    return counts.groupBy(lag).agg(F.sum("n").alias("views"), F.count_distinct("uid").alias("users"))
+
+
 def view_distribution(spark: SparkSession, tables: Tables, dates: Iterable,
                       params: AnalysisParams = AnalysisParams(), clean_scope: str | None = None,
                       with_run: bool = False) -> DataFrame:
@@ -159,13 +178,7 @@ def view_distribution(spark: SparkSession, tables: Tables, dates: Iterable,
     Columns: [as_of,] uid, orderdate, pkg, bought, viewed, views. One row per
     (run, user, viewed value) with views > 0; repeated views count.
     """
-    run = Run(spark, dates, params)
-    joined = segment_orders(tables.order_detail, tables.product_daily, run)
-    if clean_scope is not None:
-        joined = clean(joined, tables.fraud_orders, tables.agent_flags, run, clean_scope)
-    buyers = single_order_buyers(joined, params.attr)
-    counts = lookback_counts(buyers, tables.product_views, tables.product_daily, run,
-                             params.attr, params.exclude_bought)
+    counts = buyer_view_counts(spark, tables, dates, params, clean_scope)
     dist = counts.groupBy("as_of", "uid", "orderdate", "pkg", "bought", "viewed").agg(
         F.sum("n").alias("views"))
     return dist if with_run else dist.drop("as_of")
