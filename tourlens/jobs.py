@@ -16,8 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .config import RUN_DATE, AnalysisParams
 from .plans import cleansing as cln
+from .plans import feed as fd
+from .plans import features as ft
+from .plans import orders as od
+from .plans import products as pr
 from .plans import preference as pref
 from .plans import views as vw
+from .session import new_location
+from .sources.current_table import CurrentTable
 from .sources.tables import Tables
 
 PREFERENCE = AnalysisParams()
@@ -184,3 +190,133 @@ def user_pattern_view_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
 def user_top_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every most-viewed segment pattern per identified user, ties kept."""
     return vw.user_top_patterns(user_pattern_view_pivot(spark, tables_dir))
+
+
+# Days of the catalogue and order snapshots the maintenance jobs work on.
+INGEST_DAY = dt.date(2026, 10, 1)
+SNAPSHOTS = (dt.date(2026, 9, 28), dt.date(2026, 9, 29), dt.date(2026, 9, 30), dt.date(2026, 10, 1))
+LATEST_SNAPSHOT = RUN_DATE - dt.timedelta(days=1)
+CONVERSION_DAYS = (dt.date(2026, 7, 2), dt.date(2026, 9, 29))
+
+
+def segment_product_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The segment product dimension by effective day, written partitioned by effday."""
+    products = Tables(spark, tables_dir).product_daily
+    return pr.write_segment_product_days(spark, products, new_location(spark, "segment_product_days"))
+
+
+def product_attribute_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Versioned product attribute history; conflicting product-days go to a quarantine table."""
+    history, conflicts = pr.attribute_history(Tables(spark, tables_dir).product_daily)
+    conflicts.write.parquet(new_location(spark, "product_attribute_conflicts"))
+    return history
+
+
+def level_grade_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalogue rows per level code with the decoded grade."""
+    return pr.level_grade_counts(Tables(spark, tables_dir).product_daily)
+
+
+def product_low_grade_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per catalogue day, the share of graded rows with a grade below 4."""
+    return pr.low_grade_share(Tables(spark, tables_dir).product_daily, 4)
+
+
+def product_name_drop_right(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct product names without their last two characters."""
+    return pr.name_drop_right(Tables(spark, tables_dir).product_daily, 2)
+
+
+def product_conversion_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per segment product and day: identified views, completed orders and their ratio."""
+    t = Tables(spark, tables_dir)
+    return pr.conversion_daily(t.product_daily, t.product_views, t.order_detail, *CONVERSION_DAYS,
+                               LATEST_SNAPSHOT)
+
+
+def ingest_product_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validates the newest catalogue partition and writes the clean partition."""
+    products = Tables(spark, tables_dir).product_daily
+    return pr.ingest_product_snapshot(spark, products, INGEST_DAY, new_location(spark, "products"),
+                                      new_location(spark, "products_quarantine"))
+
+
+def ingest_order_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validates the newest order snapshot and writes its valid rows."""
+    orders = Tables(spark, tables_dir).order_detail
+    return od.ingest_order_snapshot(spark, orders, INGEST_DAY, new_location(spark, "orders"),
+                                    new_location(spark, "orders_quarantine"))
+
+
+def order_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current-orders table upserted from the daily snapshots in day order."""
+    table = CurrentTable(spark, new_location(spark, "current_orders"), od.CURRENT_SCHEMA)
+    return od.apply_order_snapshots(spark, Tables(spark, tables_dir).order_detail, SNAPSHOTS, table)
+
+
+def order_status_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status changes of orders between consecutive snapshots."""
+    return od.status_changes(Tables(spark, tables_dir).order_detail, SNAPSHOTS)
+
+
+def order_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders that reached the snapshots later than due."""
+    return od.late_arrivals(Tables(spark, tables_dir).order_detail, SNAPSHOTS[0], SNAPSHOTS[-1])
+
+
+def fraud_order_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fraud rows attached to orders by order id, else by user and order day."""
+    t = Tables(spark, tables_dir)
+    return od.fraud_attribution(t.fraud_orders, t.order_detail, LATEST_SNAPSHOT)
+
+
+def user_order_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user, all order days of the latest snapshot as one delimited string."""
+    return od.user_order_dates(Tables(spark, tables_dir).order_detail, LATEST_SNAPSHOT)
+
+
+def feed_title_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Concatenated text of all title elements of each supplier description."""
+    return fd.title_text(Tables(spark, tables_dir).product_feed)
+
+
+def feed_itinerary_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per itinerary day of each well-formed supplier description."""
+    return fd.itinerary_days(Tables(spark, tables_dir).product_feed)
+
+
+def feed_attribute_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attribute name/value map of each supplier description."""
+    return fd.attribute_map(Tables(spark, tables_dir).product_feed)
+
+
+def feed_latest_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current table of the newest description per product, merged month by month."""
+    feed = Tables(spark, tables_dir).product_feed
+    months = fd.monthly_batches(feed)
+    return fd.merge_latest_versions(spark, feed, new_location(spark, "feed_latest"), months)
+
+
+def tag_token_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per tag-list row: the number of tokens and the first token."""
+    return ft.token_stats(Tables(spark, tables_dir).user_tags)
+
+
+def assemble_user_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Booking samples with profile columns, the agent flag and multi-hot user tags."""
+    t = Tables(spark, tables_dir)
+    vocab = ft.vocabulary(t.tag_dictionary, "tag")
+    return ft.assemble_user_features(t.booking_samples, t.user_profile, t.agent_flags, t.user_tags, vocab)
+
+
+def booking_model_train(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trains the booking classifier on the training samples, saves it, scores the held-out samples."""
+    features = assemble_user_features(spark, tables_dir)
+    path = new_location(spark, "booking_model")
+    numeric = ft.train_booking_model(features, path)
+    return ft.score_booking_model(features, path, numeric)
+
+
+def embedding_label_concat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per label, the embeddings of its rows appended in id order."""
+    return ft.concat_vectors(Tables(spark, tables_dir).embeddings, "label", "embedding", "vec_id")
