@@ -11,6 +11,9 @@ CASES = [
     (jobs.preference_summary, ref.PREFERENCE_SUMMARY_SQL),
     (jobs.level_view_distribution, ref.LEVEL_DISTRIBUTION_SQL),
     (jobs.top_level_tie_ratio, ref.TOP_LEVEL_TIE_RATIO_SQL),
+    (jobs.clean_preference_summary, ref.CLEAN_PREFERENCE_SUMMARY_SQL),
+    (jobs.preference_backfill, ref.PREFERENCE_BACKFILL_SQL),
+    (jobs.preference_report_history, ref.PREFERENCE_REPORT_HISTORY_SQL),
 ]
 
 
@@ -26,3 +29,17 @@ def test_backfill_row_equals_single_run(spark, sf001):
     single = jobs.preference_summary(spark, sf001).collect()[0]
     assert len(back) == 4
     assert back[single.as_of] == single
+
+
+def test_clean_metrics_use_fewer_or_equal_orders(spark, sf001):
+    plain = jobs.preference_summary(spark, sf001).collect()[0]
+    clean = jobs.clean_preference_summary(spark, sf001).collect()[0]
+    assert clean.top_orders <= clean.total_orders and clean.share_orders <= clean.total_orders
+    assert plain.views_identified <= plain.views_total
+
+
+def test_run_without_snapshot_reports_zero_orders(spark, odd):
+    from tourlens.plans import preference as pref
+    from tourlens.sources.tables import Tables
+    row = pref.preference_summary(spark, Tables(spark, odd), ["2027-03-01"]).collect()[0]
+    assert row.total_orders == 0 and row.share_ratio is None and row.top_ratio is None

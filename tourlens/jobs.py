@@ -59,6 +59,16 @@ def preference_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pref.preference_summary(spark, Tables(spark, tables_dir), dates, PREFERENCE)
 
 
+def preference_report_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs the report for 2026-09-30, 2026-10-01 and 2026-10-01 again into a report table
+    partitioned by run date, and reads the table back: the rerun replaces its row."""
+    tables = Tables(spark, tables_dir)
+    path = new_location(spark, "preference_reports")
+    for as_of in (dt.date(2026, 9, 30), RUN_DATE, RUN_DATE):
+        pref.store_report(pref.preference_summary(spark, tables, [as_of], PREFERENCE), path, PREFERENCE)
+    return pref.read_report(spark, path)
+
+
 def level_view_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per single-order buyer, level views in the week up to the order, bought product included."""
     return pref.view_distribution(spark, Tables(spark, tables_dir), [RUN_DATE], LEVELS)

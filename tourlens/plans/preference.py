@@ -36,6 +36,7 @@ from ..operators.joins import (
 )
 from ..operators.segment import in_segment, segment_products
 from ..sources.tables import Tables, day, identified, scan_date_range
+from ..sources.writers import write_partitions
 
 ORDER_COLUMNS = ["orderid", "pkg", "serverfrom", "uid", "orderdate", "orderstatus", "d"]
 PRODUCT_COLUMNS = ["productid", "producttype", "productcategory", "productpattern"]
@@ -293,3 +294,26 @@ def top_tie_ratio(distribution: DataFrame) -> DataFrame:
         F.try_divide(F.col("tied_users").cast("double"), F.col("matched_users")).alias("user_ratio"),
         "tied_rows", "matched_rows",
         F.try_divide(F.col("tied_rows").cast("double"), F.col("matched_rows")).alias("row_ratio"))
+
+
+SUMMARY_COLUMNS = ["as_of", "order_start", "order_end", "view_start", "view_end", "view_days", "threshold",
+                   "views_total", "views_identified", "share_orders", "total_orders", "share_ratio",
+                   "top_orders", "top_ratio"]
+REPORT_SCHEMA = ("order_start DATE, order_end DATE, view_start DATE, view_end DATE, view_days INT, "
+                 "threshold DOUBLE, views_total BIGINT, views_identified BIGINT, share_orders BIGINT, "
+                 "total_orders BIGINT, share_ratio DOUBLE, top_orders BIGINT, top_ratio DOUBLE, attr STRING, "
+                 "order_days INT, as_of DATE")
+
+
+def store_report(summary: DataFrame, path: str, params: AnalysisParams) -> None:
+    """Stores report rows with their windows and parameters, one partition per run date.
+
+    Rerunning a date overwrites only that date's partition.
+    """
+    out = summary.withColumn("attr", F.lit(params.attr)).withColumn(
+        "order_days", F.lit(params.order_days).cast("int"))
+    write_partitions(out, path, ["as_of"])
+
+
+def read_report(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(REPORT_SCHEMA).parquet(path).select(*SUMMARY_COLUMNS, "attr", "order_days")

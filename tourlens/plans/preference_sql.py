@@ -2,9 +2,22 @@
 
 Written in join-back form (a HAVING subquery for single-order users, a self-join
 for the per-user maximum), independently of the window-free DataFrame plan, so a
-test that compares the two checks the plan's formulation. Run date 2026-10-01.
+test that compares the two checks the plan's formulation. The constants are for
+run date 2026-10-01; ``summary_sql`` writes the report for any run date.
 """
 
+import datetime as dt
+
+
+def _bounds(as_of: str) -> dict:
+    t = dt.date.fromisoformat(as_of)
+
+    def f(n: int) -> str:
+        return (t - dt.timedelta(days=n)).isoformat()
+
+    return {"as_of": as_of, "snap": f(1), "o_start": f(11), "o_end": f(2), "v_start": f(17),
+            "v_end": f(2), "p_start": f(16), "p_end": f(1)}
+
 _SEGMENT = """
 seg AS (
   SELECT productid, productpattern, productlevel, d - 1 AS effday
@@ -20,8 +33,8 @@ ord AS (
   SELECT o.uid, o.orderdate, o.pkg, s.productid AS bought_id, s.{attr} AS bought
   FROM order_detail o
   JOIN seg s ON o.pkg = CAST(s.productid AS VARCHAR) AND o.orderdate = s.effday
-  WHERE o.d = DATE '2026-09-30' AND o.orderstatus = '已成交'
-    AND o.orderdate BETWEEN DATE '2026-09-20' AND DATE '2026-09-29'
+  WHERE o.d = DATE '{snap}' AND o.orderstatus = '已成交'
+    AND o.orderdate BETWEEN DATE '{o_start}' AND DATE '{o_end}' {clean}
 ),
 single AS (
   SELECT * FROM ord
@@ -32,7 +45,7 @@ _VIEWS = """
 vw AS (
   SELECT v.uid, v.productid, v.d, s.{attr} AS viewed
   FROM product_views v JOIN seg s ON v.productid = s.productid AND v.d = s.effday
-  WHERE v.d BETWEEN DATE '2026-09-14' AND DATE '2026-09-29' AND v.uid IS NOT NULL AND v.uid <> ''
+  WHERE v.d BETWEEN DATE '{v_start}' AND DATE '{v_end}' AND v.uid IS NOT NULL AND v.uid <> ''
 ),
 dist AS (
   SELECT o.uid, o.orderdate, o.pkg, o.bought, w.viewed, count(*) AS views
@@ -42,10 +55,23 @@ dist AS (
 )"""
 
 
-def _with(attr: str, exclude: bool) -> str:
+_CLEAN = """
+    AND NOT EXISTS (SELECT 1 FROM agent_flags a WHERE a.d = DATE '{snap}' AND a.value = '1' AND a.key = o.uid)
+    AND NOT EXISTS (
+      SELECT 1 FROM fraud_orders f
+      WHERE f.d = DATE '{snap}' AND f.uid = o.uid
+        AND f.productcategoryname IN ('国内旅游', '出境旅游', '境内N日游', '境外N日游')
+        AND f.productpatternname IN ('跟团游', '私家团', '当地参团', '当地组团', '独立成团', '半自助游')
+        AND f.orderdate BETWEEN DATE '{o_start}' AND DATE '{o_end}'
+      HAVING min(f.orderdate) = o.orderdate)"""
+
+
+def _with(attr: str, exclude: bool, as_of: str = "2026-10-01", clean: bool = False) -> str:
+    b = _bounds(as_of)
     ex = "AND w.productid <> o.bought_id" if exclude else ""
-    body = ",".join([_SEGMENT.format(p_start="2026-09-15", p_end="2026-09-30"),
-                     _ORDERS.format(attr=attr), _VIEWS.format(attr=attr, exclude=ex)])
+    cl = _CLEAN.format(**b) if clean else ""
+    body = ",".join([_SEGMENT.format(**b), _ORDERS.format(attr=attr, clean=cl, **b),
+                     _VIEWS.format(attr=attr, exclude=ex, **b)])
     return "WITH" + body
 
 
@@ -72,11 +98,11 @@ _TOTAL = " + ".join(f"coalesce(sum(views) FILTER (WHERE viewed = '{p}'), 0)" for
 PREFERENCE_PROFILE_SQL = (PATTERN_DISTRIBUTION_SQL.replace("\nSELECT * FROM dist", "")
                           + _PROFILE.format(cols=_COLS, total=_TOTAL) + "\nSELECT * FROM prof")
 
-PREFERENCE_SUMMARY_SQL = PREFERENCE_PROFILE_SQL.replace("\nSELECT * FROM prof", "") + """
-SELECT DATE '2026-10-01' AS as_of, DATE '2026-09-20' AS order_start, DATE '2026-09-29' AS order_end,
-  DATE '2026-09-14' AS view_start, DATE '2026-09-29' AS view_end, 7 AS view_days, 0.2::DOUBLE AS threshold,
-  (SELECT count(*) FROM product_views WHERE d BETWEEN DATE '2026-09-14' AND DATE '2026-09-29') AS views_total,
-  (SELECT count(*) FROM product_views WHERE d BETWEEN DATE '2026-09-14' AND DATE '2026-09-29'
+_SUMMARY = """
+SELECT DATE '{as_of}' AS as_of, DATE '{o_start}' AS order_start, DATE '{o_end}' AS order_end,
+  DATE '{v_start}' AS view_start, DATE '{v_end}' AS view_end, 7 AS view_days, 0.2::DOUBLE AS threshold,
+  (SELECT count(*) FROM product_views WHERE d BETWEEN DATE '{v_start}' AND DATE '{v_end}') AS views_total,
+  (SELECT count(*) FROM product_views WHERE d BETWEEN DATE '{v_start}' AND DATE '{v_end}'
      AND uid IS NOT NULL AND uid <> '') AS views_identified,
   CAST((SELECT coalesce(sum(share_flag), 0) FROM prof) AS BIGINT) AS share_orders,
   (SELECT count(*) FROM prof) AS total_orders,
@@ -85,6 +111,25 @@ SELECT DATE '2026-10-01' AS as_of, DATE '2026-09-20' AS order_start, DATE '2026-
   (SELECT sum(top_flag)::DOUBLE / NULLIF(count(*), 0) FROM prof) AS top_ratio
 """
 
+
+def summary_sql(as_of: str, clean: bool = False) -> str:
+    """The preference report for one run date, optionally on cleansed orders."""
+    return (_with("productpattern", True, as_of, clean) + _PROFILE.format(cols=_COLS, total=_TOTAL)
+            + _SUMMARY.format(**_bounds(as_of)))
+
+
+PREFERENCE_SUMMARY_SQL = summary_sql("2026-10-01")
+
+CLEAN_PREFERENCE_SUMMARY_SQL = ("SELECT share_orders, total_orders, share_ratio, top_orders, top_ratio FROM ("
+                                + summary_sql("2026-10-01", clean=True) + ")")
+
+PREFERENCE_BACKFILL_SQL = "\nUNION ALL\n".join(
+    f"SELECT * FROM ({summary_sql(d)})" for d in ("2026-09-29", "2026-09-30", "2026-10-01", "2026-10-02"))
+
+PREFERENCE_REPORT_HISTORY_SQL = "\nUNION ALL\n".join(
+    f"SELECT *, 'productpattern' AS attr, 10 AS order_days FROM ({summary_sql(d)})"
+    for d in ("2026-09-30", "2026-10-01"))
+
 LEVEL_DISTRIBUTION_SQL = _with("productlevel", False) + "\nSELECT * FROM dist"
 
 TOP_LEVEL_TIE_RATIO_SQL = _with("productlevel", False) + """,
