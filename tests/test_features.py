@@ -81,3 +81,8 @@ def test_booking_model_scores_held_out_samples(spark, odd):
 
 def test_embedding_concat_matches_sql(spark, sf001):
     assert_same(jobs.embedding_label_concat(spark, sf001), sf001, ref.EMBEDDING_LABEL_CONCAT_SQL)
+
+
+def test_token_stats_match_sql(spark, odd, sf001):
+    for folder in (odd, sf001):
+        assert_same(jobs.tag_token_stats(spark, folder), folder, ref.TAG_TOKEN_STATS_SQL)

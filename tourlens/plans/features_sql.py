@@ -4,3 +4,18 @@ EMBEDDING_LABEL_CONCAT_SQL = """
 SELECT label, count(*) AS n,
   coalesce(flatten(list(embedding ORDER BY vec_id) FILTER (WHERE embedding IS NOT NULL)), []) AS features
 FROM embeddings GROUP BY label"""
+
+# Java's \s is [ \t\n\x0B\f\r]; edges strip every character up to U+0020.
+_WS = r"[ \t\n\x0B\f\r]*"
+_SEP = _WS + "," + _WS
+
+TAG_TOKEN_STATS_SQL = f"""
+WITH t AS (SELECT key, d, value, regexp_replace(value, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS tr
+           FROM user_tags),
+b AS (SELECT *, regexp_replace(tr, '({_SEP})+$', '') AS body FROM t),
+s AS (SELECT *, regexp_split_to_array(body, '{_SEP}') AS toks FROM b)
+SELECT key, d,
+  CAST(CASE WHEN value IS NULL THEN NULL WHEN tr = '' THEN 1 WHEN body = '' THEN 0 ELSE len(toks) END AS INTEGER)
+    AS n_tokens,
+  CASE WHEN value IS NULL THEN NULL WHEN tr = '' THEN '' WHEN body = '' THEN NULL ELSE toks[1] END AS first_token
+FROM s"""

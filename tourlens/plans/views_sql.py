@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the view-log reports."""
 
-from .preference_sql import _ORDERS, _SEGMENT, _VIEWS
+from .preference_sql import _with
 
 _IDENT = "uid IS NOT NULL AND uid <> ''"
 _SEG_FILTER = """producttype = 'L'
@@ -91,10 +91,7 @@ m AS (SELECT uid, max(views) AS mx FROM c GROUP BY uid),
 t AS (SELECT c.* FROM c JOIN m ON c.uid = m.uid AND c.views = m.mx WHERE c.views > 0)
 SELECT t.uid, t.pattern, t.views, (SELECT count(*) FROM t t2 WHERE t2.uid = t.uid) AS n_top FROM t"""
 
-VIEW_ORDER_LAG_HISTOGRAM_SQL = "WITH" + ",".join([
-    _SEGMENT.format(p_start="2026-09-15", p_end="2026-09-30"),
-    _ORDERS.format(attr="productpattern"),
-    _VIEWS.format(attr="productpattern", exclude="AND w.productid <> o.bought_id")]) + """
+VIEW_ORDER_LAG_HISTOGRAM_SQL = _with("productpattern", True) + """
 SELECT CAST(o.orderdate - w.d AS INTEGER) AS lag, count(*) AS views, count(DISTINCT o.uid) AS users
 FROM single o JOIN vw w ON w.uid = o.uid AND w.d BETWEEN o.orderdate - 6 AND o.orderdate
   AND w.productid <> o.bought_id
