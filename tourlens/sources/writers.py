@@ -9,11 +9,13 @@ def write_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> Non
     """Writes ``df`` partitioned by ``partition_cols``, replacing only the partitions it holds.
 
     Dynamic partition overwrite leaves every other partition of the table as it
-    was, so rerunning one day rewrites that day alone. Rows are clustered by the
-    partition columns first, so each partition gets its files from few tasks.
+    was, so rerunning one day rewrites that day alone. The rows are not shuffled
+    by the partition columns: a single day can hold a whole full snapshot, which
+    must stay spread over many tasks. Each task sorts its rows by the partition
+    columns and writes one file per value it holds; ``maxRecordsPerFile`` (the
+    session's ``spark.sql.files.maxRecordsPerFile``) bounds the file size.
     """
-    (df.repartition(*partition_cols)
-     .write.mode("overwrite")
+    (df.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols)
      .parquet(path))
