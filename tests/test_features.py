@@ -86,3 +86,17 @@ def test_embedding_concat_matches_sql(spark, sf001):
 def test_token_stats_match_sql(spark, odd, sf001):
     for folder in (odd, sf001):
         assert_same(jobs.tag_token_stats(spark, folder), folder, ref.TAG_TOKEN_STATS_SQL)
+
+
+def test_user_tag_multi_hot_matches_brute_force(spark, odd):
+    from tourlens.sources.tables import Tables
+    t = Tables(spark, odd)
+    vocab = [r.tag for r in t.tag_dictionary.collect()]
+    got = jobs.user_tag_multi_hot(spark, odd)
+    assert got.columns[0] == "key" and got.columns[-1] == "d" and len(got.columns) == len(vocab) + 2
+    want = []
+    cols = got.columns[1:-1]
+    for r in t.user_tags.collect():
+        toks = set(jvm_tokens(r.value) or [])
+        want.append((r.key, *[1 if c[len("tag_"):] in toks else 0 for c in cols], r.d))
+    assert bag(got.collect()) == bag(want)

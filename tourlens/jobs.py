@@ -312,6 +312,12 @@ def tag_token_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ft.token_stats(Tables(spark, tables_dir).user_tags)
 
 
+def user_tag_multi_hot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user-tag row with one 0/1 column per tag code of the tag dictionary."""
+    t = Tables(spark, tables_dir)
+    return ft.multi_hot(t.user_tags, "value", ft.vocabulary(t.tag_dictionary, "tag"), prefix="tag_")
+
+
 def assemble_user_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Booking samples with profile columns, the agent flag and multi-hot user tags."""
     t = Tables(spark, tables_dir)

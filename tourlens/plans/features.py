@@ -88,8 +88,15 @@ def is_test_sample(key: str = "key") -> F.Column:
     return F.col(key).endswith("0") | F.col(key).endswith("1")
 
 
-def train_booking_model(features: DataFrame, model_path: str, categorical=("grade", "age_band", "city")):
-    """Fits a logistic-regression pipeline on the training rows and saves it to ``model_path``."""
+def train_booking_model(features: DataFrame, model_path: str, categorical=("grade", "age_band", "city"),
+                        reg_param: float = 0.1, elastic_net: float = 0.0):
+    """Fits a logistic-regression pipeline on the training rows and saves it to ``model_path``.
+
+    Categorical columns are one-hot encoded (NULL and unseen values get their own
+    slot); the other feature columns enter as numbers, NULL as 0 with an indicator
+    for a known agent flag. L2 regularisation keeps the sparse city and tag columns
+    from overfitting. Returns the numeric feature columns scoring needs.
+    """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -102,7 +109,8 @@ def train_booking_model(features: DataFrame, model_path: str, categorical=("grad
                             outputCols=[f"{c}_oh" for c in categorical], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in categorical] + numeric + ["agent_known"],
                                 outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=100)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param,
+                            elasticNetParam=elastic_net, maxIter=100)
     model = Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(prepared.where(~is_test_sample()))
     model.write().overwrite().save(model_path)
     return numeric
