@@ -71,7 +71,7 @@ def test_enrich_equals_batch(spark):
     products = _products(spark)
     out = _run(spark, lambda landing, o, c: sv.start_enrich(spark, landing, products, o, c, every="1 second",
                                                             max_files_per_trigger=1))
-    got = bag(sv.read_output(spark, out, sv.ENRICHED_SCHEMA).collect())
+    got = bag(sv.read_enriched(spark, out).collect())
     want = bag(sv.enrich(_views(spark, WAVE_1 + WAVE_2), products).collect())
     assert got == want
     # u1's two identical views each meet the repeated product row: four rows.

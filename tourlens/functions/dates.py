@@ -73,7 +73,7 @@ def span(dates: Iterable, order_days: int, view_days: int) -> dict[str, dt.date]
 def shift_day(c: Column, days: int = -1) -> Column:
     """A day string or date moved by ``days``, as a ``yyyy-MM-dd`` string; bad days give NULL."""
     as_date = c if isinstance(c, Column) else F.col(c)
-    parsed = F.try_to_date(as_date.cast("string"), F.lit("yyyy-MM-dd"))
+    parsed = F.try_to_date(as_date.cast("string"), "yyyy-MM-dd")
     return F.date_format(F.date_add(parsed, days), "yyyy-MM-dd")
 
 

@@ -23,8 +23,8 @@ import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from ..config import LEVEL_CODES, AnalysisParams
 from ..functions.dates import run_table, span
@@ -34,6 +34,7 @@ from ..operators.joins import (
     join_lookback,
     join_orders_to_snapshot,
 )
+from ..operators.aggregates import top_with_ties
 from ..operators.segment import in_segment, segment_products
 from ..sources.tables import Tables, day, identified, scan_date_range
 from ..sources.writers import write_partitions
@@ -271,12 +272,11 @@ def top_tie_counts(distribution: DataFrame) -> DataFrame:
     and the number of distinct viewed values (NULL is a value that never matches)."""
     keys = [c for c in ("as_of", "uid", "bought") if c in distribution.columns]
     part = [c for c in ("as_of", "uid") if c in distribution.columns]
-    ranked = distribution.withColumn("mx", F.max("views").over(Window.partitionBy(*part)))
-    is_top = F.col("views") == F.col("mx")
-    return ranked.groupBy(*keys).agg(
-        F.count_if(is_top).alias("n_top"),
-        F.count(F.lit(1)).alias("n_values"),
-        F.max(F.when(is_top & (F.col("viewed") == F.col("bought")), 1).otherwise(0)).alias("matched"))
+    with_n = distribution.withColumn("n_values", F.count(F.lit(1)).over(Window.partitionBy(*part)))
+    top = top_with_ties(with_n, part, "views")
+    return top.groupBy(*keys).agg(
+        F.max("n_top").alias("n_top"), F.max("n_values").alias("n_values"),
+        F.max(F.when(F.col("viewed") == F.col("bought"), 1).otherwise(0)).alias("matched"))
 
 
 def top_tie_ratio(distribution: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ..config import COMPLETED, LEVEL_CODES
-from ..functions.levels import decode_level
+from ..functions.levels import decode_level, indicator_below
 from ..functions.text import drop_right
 from ..operators.segment import segment_products
 from ..sources.tables import SCHEMAS, day, identified, scan_date_range, scan_snapshot
@@ -71,7 +71,7 @@ def low_grade_share(products: DataFrame, below: int = 4) -> DataFrame:
     out = products.groupBy("d").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(grade).alias("graded"),
-        F.count_if(grade < F.lit(below)).alias("low"))
+        F.coalesce(F.sum(indicator_below(grade, below)), F.lit(0)).cast("bigint").alias("low"))
     return out.withColumn("low_share", F.try_divide(F.col("low").cast("double"), F.col("graded")))
 
 

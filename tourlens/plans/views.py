@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ..config import AGENT_FLAG, SEGMENT_PATTERNS
 from ..functions.dates import elapsed_units
+from ..operators.aggregates import argmax_row, collect_sorted
 from ..operators.segment import segment_products
 from ..sources.tables import day, identified, scan_date_range, scan_snapshot
 
@@ -105,25 +106,17 @@ def top_product_per_day(views: DataFrame) -> DataFrame:
     """The most viewed product of each day; a tie goes to the smallest product id."""
     per_product = views.where(F.col("productid").isNotNull()).groupBy("d", "productid").agg(
         F.count(F.lit(1)).alias("views"))
-    best = F.min_by(F.struct("productid", "views"), F.struct(-F.col("views"), F.col("productid")))
-    return per_product.groupBy("d").agg(best.alias("b")).select("d", "b.productid", "b.views")
+    return argmax_row(per_product, ["d"], "views", "productid").select("d", "productid", "views")
 
 
 def user_day_viewed_products(views: DataFrame) -> DataFrame:
     """Per (user, day): the view count and the ascending product ids, repeats kept, comma-joined.
 
-    Views are first counted per (user, day, product), so the list gathered per
-    (user, day) holds one entry per distinct product, never one per view; the
-    repeats are written out from the counts.
+    The list gathered per (user, day) holds one entry per distinct product, never
+    one per view (see ``collect_sorted``), which bounds what a hot account gathers.
     """
-    per_product = _identified_product_views(views).groupBy("uid", "d", "productid").agg(
-        F.count(F.lit(1)).alias("n"))
-    grouped = per_product.groupBy("uid", "d").agg(
-        F.sum("n").alias("views"),
-        F.sort_array(F.collect_list(F.struct("productid", "n"))).alias("items"))
-    text = F.transform("items", lambda x: F.array_join(
-        F.array_repeat(x["productid"].cast("string"), x["n"].cast("int")), ","))
-    return grouped.select("uid", "d", "views", F.array_join(text, ",").alias("products"))
+    return collect_sorted(_identified_product_views(views), ["uid", "d"], "productid", ",",
+                          count_name="views", list_name="products")
 
 
 def distinct_user_product_pairs(views: DataFrame) -> DataFrame:

@@ -1,14 +1,16 @@
 """Streaming jobs over raw view files landing in a folder.
 
-Every job reads the landing folder as a file stream with the fixed view schema,
-keeps its progress in a checkpoint folder and writes to an exactly-once sink, so
-a stopped job restarted on the same checkpoint neither loses nor repeats rows.
-The file source picks up only files it has not committed yet; the file sink
-records every committed file in its own log, which readers of the output use.
+Every job reads the landing folder as a file stream with the fixed view schema
+and keeps its progress in a checkpoint folder, so a stopped job restarted on the
+same checkpoint neither loses nor repeats rows: the file source picks up only
+files it has not committed yet. Output goes either to the file sink, which logs
+every committed file for its readers, or through ``foreachBatch`` into a
+``batch_id`` partition per micro-batch, which a replayed batch overwrites.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,9 +62,35 @@ def enrich(views: DataFrame, products: DataFrame) -> DataFrame:
 
 def start_enrich(spark: SparkSession, landing: str, products: DataFrame, output: str, checkpoint: str,
                  every: str = "5 seconds", max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Continuously appends enriched views to the Parquet folder ``output``."""
+    """Continuously appends enriched views to the Parquet folder ``output``.
+
+    Each micro-batch reads only the catalogue partitions of the days it holds
+    (view day + 1), so the static side does not grow with the catalogue's history.
+    A batch is written under its own ``batch_id`` partition, overwritten if the
+    batch is replayed after a failure, so no row is lost or repeated.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            lo, hi = batch.agg(F.min("d"), F.max("d")).first()
+            if lo is None:
+                return
+            one = dt.timedelta(days=1)
+            days = products.where(F.col("d").between(F.lit(lo + one), F.lit(hi + one)))
+            out = enrich(batch, days).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("batch_id").parquet(output))
+        finally:
+            batch.unpersist()
+
     views = read_view_stream(spark, landing, max_files_per_trigger)
-    return stream_transform(views, lambda v: enrich(v, products), "parquet", output, checkpoint, every)
+    return (views.writeStream.option("checkpointLocation", checkpoint).trigger(processingTime=every)
+            .foreachBatch(write).start())
+
+
+def read_enriched(spark: SparkSession, output: str) -> DataFrame:
+    """All enriched rows written so far."""
+    return spark.read.schema(ENRICHED_SCHEMA + ", batch_id BIGINT").parquet(output).drop("batch_id")
 
 
 def flag_late(views: DataFrame) -> DataFrame:
