@@ -95,7 +95,9 @@ def train_booking_model(features: DataFrame, model_path: str, categorical=("grad
     Categorical columns are one-hot encoded (NULL and unseen values get their own
     slot); the other feature columns enter as numbers, NULL as 0 with an indicator
     for a known agent flag. L2 regularisation keeps the sparse city and tag columns
-    from overfitting. Returns the numeric feature columns scoring needs.
+    from overfitting. The training rows are persisted while the stages fit, so the
+    feature joins run once; a lost executor recomputes its part from the lineage.
+    Returns the numeric feature columns scoring needs.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
@@ -103,15 +105,19 @@ def train_booking_model(features: DataFrame, model_path: str, categorical=("grad
 
     categorical = list(categorical)
     numeric = [c for c in features.columns if c not in ("key", "d", "label", *categorical)]
-    prepared = _prepare(features, numeric)
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in categorical]
-    encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in categorical],
-                            outputCols=[f"{c}_oh" for c in categorical], handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in categorical] + numeric + ["agent_known"],
-                                outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param,
-                            elasticNetParam=elastic_net, maxIter=100)
-    model = Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(prepared.where(~is_test_sample()))
+    train = _prepare(features.where(~is_test_sample()), numeric).persist()
+    try:
+        indexer = StringIndexer(inputCols=categorical, outputCols=[f"{c}_ix" for c in categorical],
+                                handleInvalid="keep")
+        encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in categorical],
+                                outputCols=[f"{c}_oh" for c in categorical], handleInvalid="keep")
+        assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in categorical] + numeric + ["agent_known"],
+                                    outputCol="features")
+        lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param,
+                                elasticNetParam=elastic_net, maxIter=100)
+        model = Pipeline(stages=[indexer, encoder, assembler, lr]).fit(train)
+    finally:
+        train.unpersist()
     model.write().overwrite().save(model_path)
     return numeric
 
