@@ -42,6 +42,17 @@ def test_flagship_prunes_views_and_products(spark, sf001):
     plan = _formatted(jobs.preference_summary(spark, sf001))
     assert "GreaterThanOrEqual(d,2026-09-14), LessThanOrEqual(d,2026-09-29)" in plan
     assert "EqualTo(producttype,L)" in plan
+
+
+
+def test_order_scan_prunes_snapshot_and_status(spark, sf001):
+    from tourlens.config import AnalysisParams
+    from tourlens.plans import preference as pref
+    from tourlens.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    run = pref.Run(spark, ["2026-10-01"], AnalysisParams())
+    plan = _formatted(pref.segment_orders(t.order_detail, t.product_daily, run))
     assert "EqualTo(orderstatus,已成交)" in plan and "EqualTo(d,2026-09-30)" in plan
 
 

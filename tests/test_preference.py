@@ -3,7 +3,7 @@ import pytest
 from tourlens import jobs
 from tourlens.plans import preference_sql as ref
 
-from .conftest import assert_same
+from .conftest import assert_same, bag
 
 CASES = [
     (jobs.preference_view_distribution, ref.PATTERN_DISTRIBUTION_SQL),
@@ -43,3 +43,19 @@ def test_run_without_snapshot_reports_zero_orders(spark, odd):
     from tourlens.sources.tables import Tables
     row = pref.preference_summary(spark, Tables(spark, odd), ["2027-03-01"]).collect()[0]
     assert row.total_orders == 0 and row.share_ratio is None and row.top_ratio is None
+
+
+def test_shuffled_lookback_equals_broadcast(spark, odd):
+    import dataclasses
+
+    from tourlens.config import AnalysisParams
+    from tourlens.plans import preference as pref
+    from tourlens.sources.tables import Tables
+
+    t = Tables(spark, odd)
+    for attr, exclude in (("productpattern", True), ("productlevel", False)):
+        params = dataclasses.replace(AnalysisParams(), attr=attr, exclude_bought=exclude)
+        forced = dataclasses.replace(params, max_broadcast_buyers=0)
+        small = pref.view_distribution(spark, t, ["2026-10-01"], params).collect()
+        large = pref.view_distribution(spark, t, ["2026-10-01"], forced).collect()
+        assert bag(small) == bag(large)

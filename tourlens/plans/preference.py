@@ -29,13 +29,16 @@ from pyspark.sql import functions as F
 from ..config import LEVEL_CODES, AnalysisParams
 from ..functions.dates import run_table, span
 from ..operators.joins import (
+    broadcast_if_small,
     exclude_flagged_users,
     exclude_fraud_days,
     join_lookback,
     join_orders_to_snapshot,
+    materialize,
 )
 from ..operators.aggregates import top_with_ties
 from ..operators.segment import in_segment, segment_products
+from ..session import new_location
 from ..sources.tables import Tables, day, identified, scan_date_range
 from ..sources.writers import write_partitions
 
@@ -139,14 +142,28 @@ def lookback_counts(buyers: DataFrame, views: DataFrame, products: DataFrame, ru
     """Buyers' view counts per viewed product and day, with the viewed attribute.
 
     Columns: as_of, uid, orderdate, pkg, bought, productid, d, viewed, n.
+
+    The buyers are written to the shared folder first (one small table, lineage
+    cut) and counted. When there are at most ``max_broadcast_buyers`` of them they
+    are broadcast, so the view window is filtered in place and never shuffled by
+    user. Otherwise the views are first counted per (user, product, day), map-side
+    partial aggregation included, before the shuffle join on ``uid``: whatever a
+    hot account's traffic, its partition then holds at most one row per product
+    and day.
     """
     b = run.bounds
     v = (scan_date_range(views, b["view_start_min"], b["view_end_max"])
          .where(identified("uid") & F.col("productid").isNotNull())
          .select("uid", "productid", "d"))
-    looked = join_lookback(v, buyers, run.params.view_days, exclude_bought)
-    counts = looked.groupBy("as_of", "uid", "orderdate", "pkg", "bought", "productid", "d").agg(
-        F.count(F.lit(1)).alias("n"))
+    stored = materialize(buyers, new_location(buyers.sparkSession, "buyers"))
+    side, small = broadcast_if_small(stored, run.params.max_broadcast_buyers)
+    keys = ["as_of", "uid", "orderdate", "pkg", "bought", "productid", "d"]
+    if small:
+        looked = join_lookback(v, side, run.params.view_days, exclude_bought)
+        counts = looked.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    else:
+        per_day = v.groupBy("uid", "productid", "d").agg(F.count(F.lit(1)).alias("n"))
+        counts = join_lookback(per_day, side, run.params.view_days, exclude_bought).select(*keys, "n")
     p = run.segment(products).select(F.col("productid").alias("p_productid"), "effday",
                                      F.col(attr).alias("viewed"))
     return counts.join(p, (counts["productid"] == p["p_productid"]) & (counts["d"] == p["effday"])).drop(
