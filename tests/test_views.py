@@ -19,6 +19,7 @@ CASES = [
     (jobs.user_pattern_view_pivot, ref.USER_PATTERN_VIEW_PIVOT_SQL),
     (jobs.user_top_patterns, ref.USER_TOP_PATTERNS_SQL),
     (jobs.view_order_lag_histogram, ref.VIEW_ORDER_LAG_HISTOGRAM_SQL),
+    (jobs.peak_view_hour_per_product, ref.PEAK_VIEW_HOUR_PER_PRODUCT_SQL),
 ]
 
 

@@ -153,6 +153,11 @@ def views_per_user_quantiles_approx(spark: SparkSession, tables_dir: str) -> Dat
     return vw.views_per_user_quantiles_approx(Tables(spark, tables_dir).product_views)
 
 
+def peak_view_hour_per_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product, the hour of day with the most views."""
+    return vw.peak_view_hour_per_product(Tables(spark, tables_dir).product_views)
+
+
 def product_daily_view_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per product: total views, busiest day, active days, rows with a user."""
     return vw.product_daily_view_stats(Tables(spark, tables_dir).product_views)

@@ -93,6 +93,13 @@ def views_per_user_quantiles_approx(views: DataFrame, accuracy: int = 10_000) ->
                                       for i, n in enumerate(("p50", "p90", "p99"))))
 
 
+def peak_view_hour_per_product(views: DataFrame) -> DataFrame:
+    """Per product: the hour of day with the most views (ties to the earlier hour) and its views."""
+    per_hour = (views.where(F.col("productid").isNotNull())
+                .groupBy("productid", F.hour("vtime").alias("hour")).agg(F.count(F.lit(1)).alias("views")))
+    return argmax_row(per_hour, ["productid"], "views", "hour").select("productid", "hour", "views")
+
+
 def product_daily_view_stats(views: DataFrame) -> DataFrame:
     """Per product: total views, the busiest day's views, active days, rows with a user."""
     per_day = views.where(F.col("productid").isNotNull()).groupBy("productid", "d").agg(
@@ -150,15 +157,18 @@ def latest_views(views: DataFrame, n: int = 100) -> DataFrame:
 def segment_view_counts(views: DataFrame, products: DataFrame, start, end) -> DataFrame:
     """Identified views of segment products in ``start``..``end``, per (user, pattern).
 
-    Views are counted per (user, product, day) before the product join; a view that
+    The views meet the catalogue of their day first and are then counted per
+    (user, pattern); partial aggregation leaves at most six rows per user and
+    partition for the final shuffle. A hot (product, day) key can be split by the
+    adaptive skew-join rule because the aggregate reshuffles anyway. A view that
     matches two product rows counts twice.
     """
     v = (scan_date_range(views, start, end).where(identified("uid") & F.col("productid").isNotNull())
-         .groupBy("uid", "productid", "d").agg(F.count(F.lit(1)).alias("n")))
+         .select("uid", "productid", "d"))
     one = dt.timedelta(days=1)
     p = (segment_products(scan_date_range(products, day(start) + one, day(end) + one))
          .select("productid", F.col("effday").alias("d"), F.col("productpattern").alias("pattern")))
-    return v.join(p, ["productid", "d"]).groupBy("uid", "pattern").agg(F.sum("n").alias("views"))
+    return v.join(p, ["productid", "d"]).groupBy("uid", "pattern").agg(F.count(F.lit(1)).alias("views"))
 
 
 def user_pattern_view_pivot(counts: DataFrame, patterns: Iterable[str] = SEGMENT_PATTERNS) -> DataFrame:

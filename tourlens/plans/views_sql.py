@@ -96,3 +96,10 @@ SELECT CAST(o.orderdate - w.d AS INTEGER) AS lag, count(*) AS views, count(DISTI
 FROM single o JOIN vw w ON w.uid = o.uid AND w.d BETWEEN o.orderdate - 6 AND o.orderdate
   AND w.productid <> o.bought_id
 GROUP BY 1"""
+
+PEAK_VIEW_HOUR_PER_PRODUCT_SQL = """
+WITH h AS (SELECT productid, CAST(hour(vtime) AS INTEGER) AS hour, count(*) AS views FROM product_views
+           WHERE productid IS NOT NULL GROUP BY ALL)
+SELECT productid, hour, views FROM h h1
+WHERE NOT EXISTS (SELECT 1 FROM h h2 WHERE h2.productid = h1.productid
+  AND (h2.views > h1.views OR (h2.views = h1.views AND h2.hour < h1.hour)))"""
