@@ -41,3 +41,20 @@ def test_current_state_resumes_and_ignores_repeats(spark, odd):
     # An older snapshot merged again under a new tag never replaces newer rows.
     table.merge("replay-2026-09-28", od.snapshot_rows(orders, dt.date(2026, 9, 28)), od.upsert_snapshot)
     assert bag(table.read().collect()) == full
+
+
+def test_order_ingest_rerun_replaces_only_its_day(spark, odd):
+    orders = Tables(spark, odd).order_detail
+    table, bad = new_location(spark, "orders"), new_location(spark, "orders_bad")
+    first = od.ingest_order_snapshot(spark, orders, dt.date(2026, 9, 30), table, bad).count()
+    od.ingest_order_snapshot(spark, orders, dt.date(2026, 10, 1), table, bad)
+    again = od.ingest_order_snapshot(spark, orders, dt.date(2026, 10, 1), table, bad).count()
+    stored = spark.read.parquet(table)
+    assert stored.where("d = DATE'2026-09-30'").count() == first
+    assert stored.where("d = DATE'2026-10-01'").count() == again
+    quarantined = spark.read.parquet(bad)
+    reasons = {r.reason for r in quarantined.select("reason").distinct().collect()}
+    assert reasons and reasons <= {"missing orderid", "missing orderdate", "orderdate after snapshot",
+                                   "unknown orderstatus"}
+    raw = orders.where("d = DATE'2026-10-01'").count()
+    assert quarantined.where("d = DATE'2026-10-01'").count() + again <= raw
