@@ -50,6 +50,7 @@ def test_token_edge_cases(spark):
 
 
 def test_multi_hot_inline_sample(spark):
+    # Made-up keys and tag lists, including unknown codes, an empty list and NULL.
     df = spark.createDataFrame([("1", "1, 2, 3"), ("2", "1, 3"), ("3", "")], "key string, value string")
     df = df.selectExpr("key", "value", "date'2016-12-22' AS d")
     rows = ft.multi_hot(df, "value", ["1", "2", "3"]).orderBy("key").collect()

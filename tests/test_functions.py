@@ -53,7 +53,7 @@ def test_drop_right(spark):
 
 
 def test_xml_text_of_nested_titles(spark):
-    # A made-up feed document: a channel title and a nested item title.
+    # A made-up feed document (a channel title and a nested item title) and a truncated copy.
     rss = "<rss><channel><title>News</title><item><title>First &amp; last</title></item></channel></rss>"
     df = spark.createDataFrame([(rss,), ("<rss><channel><title>cut",)], "x string")
     p = parse(F.col("x"), "channel STRING")
