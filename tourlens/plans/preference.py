@@ -69,8 +69,10 @@ def segment_orders(orders: DataFrame, products: DataFrame, run: Run) -> DataFram
     One row per (run, order row, product row) match, with the seven order columns,
     the product's type, category, pattern and level, and ``effday``.
     """
+    b = run.bounds
     o = (orders.where(F.col("d").isin(run.snapshots))
-         .where(F.col("orderstatus") == F.lit(run.params.status)))
+         .where(F.col("orderstatus") == F.lit(run.params.status))
+         .where(F.col("orderdate").between(F.lit(b["order_start_min"]), F.lit(b["order_end_max"]))))
     r = run.table
     o = o.join(r, (o["d"] == r["snapshot"]) & o["orderdate"].between(r["order_start"], r["order_end"]))
     o = o.select("as_of", *ORDER_COLUMNS)
@@ -88,7 +90,9 @@ def fraud_days(fraud: DataFrame, run: Run, first_day_only: bool = True) -> DataF
     r = run.table
     f = fraud.where(in_segment(None, "productcategoryname", "productpatternname",
                                categories=run.params.categories, patterns=run.params.patterns))
-    f = f.where(F.col("uid").isNotNull())
+    b = run.bounds
+    f = f.where(F.col("uid").isNotNull() & F.col("d").isin(run.snapshots)
+                & F.col("orderdate").between(F.lit(b["order_start_min"]), F.lit(b["order_end_max"])))
     f = f.join(r, (f["d"] == r["snapshot"]) & f["orderdate"].between(r["order_start"], r["order_end"]))
     f = f.select("as_of", "uid", "orderdate")
     if first_day_only:
@@ -99,7 +103,7 @@ def fraud_days(fraud: DataFrame, run: Run, first_day_only: bool = True) -> DataF
 def agent_users(flags: DataFrame, run: Run, flag_value: str = "1") -> DataFrame:
     """Users flagged as travel agents in each run's snapshot: (as_of, uid)."""
     r = run.table
-    a = flags.where(F.col("value") == F.lit(flag_value))
+    a = flags.where((F.col("value") == F.lit(flag_value)) & F.col("d").isin(run.snapshots))
     a = a.join(r, a["d"] == r["snapshot"])
     return a.select("as_of", F.col("key").alias("uid")).distinct()
 
