@@ -40,13 +40,13 @@ def attribute_history(products: DataFrame) -> tuple[DataFrame, DataFrame]:
     and at every day whose attributes differ from the previous remaining day
     (NULL equals NULL); missing days do not split a version.
 
-    The rows are hash-partitioned by product once; the per-day aggregate, the
-    window over each product's days and the per-version aggregate all reuse that
-    partitioning, so the plan has a single shuffle.
+    Rows are first reduced to one per product-day (partial aggregation folds
+    repeated copies before the shuffle); only those rows, at most one per product
+    and day, are then partitioned by product for the window that numbers the
+    versions, and the per-version aggregate reuses that partitioning.
     """
     attrs = F.struct(*ATTRIBUTES)
-    by_product = products.select("productid", "d", *ATTRIBUTES).repartition("productid")
-    per_day = by_product.groupBy("productid", "d").agg(F.min(attrs).alias("lo"), F.max(attrs).alias("hi"))
+    per_day = products.groupBy("productid", "d").agg(F.min(attrs).alias("lo"), F.max(attrs).alias("hi"))
     conflict = ~F.col("lo").eqNullSafe(F.col("hi"))
     conflicts = per_day.where(conflict).select("productid", "d")
     days = per_day.where(~conflict).select("productid", "d", F.col("lo").alias("a"))

@@ -141,10 +141,16 @@ def user_view_span(views: DataFrame) -> DataFrame:
 
 
 def sorted_views(views: DataFrame) -> DataFrame:
-    """The whole view log in ascending (day, time, user, product) order, by a range-partitioned sort."""
+    """The whole view log in ascending (day, time, user, product) order, by a range-partitioned sort.
+
+    Rows equal in all four columns are interchangeable, so a row id is the last
+    sort key: range partitioning can then split even a run of identical rows (a
+    group of repeated copies) over several tasks instead of sorting it in one.
+    """
     order = [F.col("d").asc(), F.col("vtime").asc(), F.col("uid").asc_nulls_first(),
-             F.col("productid").asc_nulls_first()]
-    return views.select("uid", "productid", "d", "vtime").orderBy(*order)
+             F.col("productid").asc_nulls_first(), F.col("_row").asc()]
+    rows = views.select("uid", "productid", "d", "vtime", F.monotonically_increasing_id().alias("_row"))
+    return rows.orderBy(*order).drop("_row")
 
 
 def latest_views(views: DataFrame, n: int = 100) -> DataFrame:
