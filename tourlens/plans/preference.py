@@ -12,9 +12,10 @@ plan. For each run date:
 4. per user, the bought attribute's views give a share flag (share >= threshold)
    and a top flag (the bought attribute ties for the most views).
 
-Views are first reduced to the buyers' views by the ``uid`` join, so the large
-view table is scanned once with its date and user filters pushed into Parquet,
-and the product join only meets the few rows that survive.
+The view table is scanned with its date and user filters pushed into Parquet
+and first reduced to the buyers' views: the buyers are a small table, written
+once and broadcast behind a row-count check (see ``lookback_counts``), so the
+product join only meets the few view rows that survive.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ..config import LEVEL_CODES, AnalysisParams
+from ..config import AGENT_FLAG, LEVEL_CODES, AnalysisParams
 from ..functions.dates import run_table, span
 from ..operators.joins import (
     broadcast_if_small,
@@ -100,7 +101,7 @@ def fraud_days(fraud: DataFrame, run: Run, first_day_only: bool = True) -> DataF
     return f.distinct()
 
 
-def agent_users(flags: DataFrame, run: Run, flag_value: str = "1") -> DataFrame:
+def agent_users(flags: DataFrame, run: Run, flag_value: str = AGENT_FLAG) -> DataFrame:
     """Users flagged as travel agents in each run's snapshot: (as_of, uid)."""
     r = run.table
     a = flags.where((F.col("value") == F.lit(flag_value)) & F.col("d").isin(run.snapshots))
