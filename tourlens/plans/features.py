@@ -62,17 +62,34 @@ def multi_hot_per_key(df: DataFrame, value: str, vocab: Iterable[str], prefix: s
     return flags.groupBy(*keys).agg(*[F.max(f"{prefix}{v}").alias(f"{prefix}{v}") for v in vocab])
 
 
+# Most distinct sample days pushed into the feature scans as a partition filter.
+MAX_SAMPLE_DAYS = 3660
+
+
+def sample_days(samples: DataFrame, cap: int = MAX_SAMPLE_DAYS) -> list | None:
+    """The distinct days of the samples, or None when there are more than ``cap``.
+
+    Feature tables hold one snapshot per day; filtering them to the sample days
+    with literals lets the scans skip every other snapshot.
+    """
+    rows = samples.select("d").distinct().limit(cap + 1).collect()
+    return None if len(rows) > cap else [r.d for r in rows]
+
+
 def assemble_user_features(samples: DataFrame, profile: DataFrame, flags: DataFrame,
                            tags: DataFrame, tag_vocab: Iterable[str],
                            profile_cols: Iterable[str] = ("grade", "age_band", "city")) -> DataFrame:
     """Samples with single-value features (profile columns, agent flag) and multi-hot tags.
 
-    Features are taken from the snapshot of the sample's day. Each feature table
-    is first reduced to one row per (key, d), so the left joins never repeat a
-    sample. ``is_agent`` is 1 when any of the user's flags that day is '1', 0 when
+    Features are taken from the snapshot of the sample's day; the feature scans
+    read only those days. Each feature table is first reduced to one row per
+    (key, d), so the left joins never repeat a sample. ``is_agent`` is 1 when any of the user's flags that day is '1', 0 when
     flagged otherwise, NULL when absent.
     """
     tag_vocab = list(tag_vocab)
+    days = sample_days(samples)
+    if days is not None:
+        profile, flags, tags = (t.where(F.col("d").isin(days)) for t in (profile, flags, tags))
     prof = profile.select("key", "d", *profile_cols).groupBy("key", "d").agg(
         *[F.max(c).alias(c) for c in profile_cols])
     agent = flags.groupBy("key", "d").agg(
