@@ -63,3 +63,36 @@ def test_conversion_is_orders_over_views(spark, odd):
     assert conv.where("views + orders <= 0").count() == 0
     assert conv.where("views = 0 AND conversion IS NOT NULL").count() == 0
     assert conv.where("views > 0 AND abs(conversion - orders / views) > 1e-12").count() == 0
+
+
+class _Shuffled:
+    """The raw tables, each hash-partitioned into seven parts on a column unrelated to the keys."""
+
+    def __init__(self, tables):
+        self._tables = tables
+
+    def __getattr__(self, name):
+        df = getattr(self._tables, name)
+        return df.repartition(7, F.xxhash64(*df.columns))
+
+
+def test_repartitioned_input_changes_nothing(spark, odd):
+    from tourlens.config import RUN_DATE
+    from tourlens.plans import cleansing, features, orders, preference, views
+    from tourlens.sources.tables import Tables
+
+    from .conftest import bag
+
+    a = Tables(spark, odd)
+    b = _Shuffled(a)
+    pairs = [
+        (preference.preference_summary(spark, a, [RUN_DATE]), preference.preference_summary(spark, b, [RUN_DATE])),
+        (cleansing.clean_orders(spark, a), cleansing.clean_orders(spark, b)),
+        (views.user_day_viewed_products(a.product_views), views.user_day_viewed_products(b.product_views)),
+        (views.top_product_per_day(a.product_views), views.top_product_per_day(b.product_views)),
+        (orders.user_order_dates(a.order_detail, "2026-09-30"), orders.user_order_dates(b.order_detail, "2026-09-30")),
+        (features.concat_vectors(a.embeddings, "label", "embedding", "vec_id"),
+         features.concat_vectors(b.embeddings, "label", "embedding", "vec_id")),
+    ]
+    for left, right in pairs:
+        assert bag(left.collect()) == bag(right.collect())
