@@ -101,3 +101,27 @@ def test_user_tag_multi_hot_matches_brute_force(spark, odd):
         toks = set(jvm_tokens(r.value) or [])
         want.append((r.key, *[1 if c[len("tag_"):] in toks else 0 for c in cols], r.d))
     assert bag(got.collect()) == bag(want)
+
+
+def test_assemble_features_from_specs(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    # Made-up samples and feature tables: a renamed column, an expression, a list, a missing key.
+    day = dt.date(2026, 9, 30)
+    other = dt.date(2026, 9, 29)
+    samples = spark.createDataFrame([("u1", day, 1), ("u2", day, 0), ("u3", day, 0)], "key string, d date, label int")
+    profile = spark.createDataFrame([("u1", "金卡", day), ("u2", None, day), ("u1", "钻石", other)],
+                                    "key string, grade string, d date")
+    spend = spark.createDataFrame([("u1", 10.0, day), ("u1", 30.0, day)], "key string, amount double, d date")
+    tags = spark.createDataFrame([("u1", "a, b", day), ("u1", "c", day), ("u2", "", day), ("u3", "a", other)],
+                                 "key string, value string, d date")
+    out = ft.assemble_features(
+        samples,
+        single=[ft.SingleValues(profile, {"member_grade": "grade"}),
+                ft.SingleValues(spend, {"top_spend": F.col("amount") * 2})],
+        multi=[ft.MultiValues(tags, "value", ("a", "b", "c"), "t_")])
+    assert out.columns == ["key", "d", "label", "member_grade", "top_spend", "t_a", "t_b", "t_c"]
+    got = {r.key: tuple(r)[3:] for r in out.collect()}
+    assert got == {"u1": ("金卡", 60.0, 1, 1, 1), "u2": (None, None, 0, 0, 0), "u3": (None, None, 0, 0, 0)}

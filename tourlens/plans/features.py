@@ -9,6 +9,7 @@ is NULL and a missing multi-value feature is all zeros.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,28 +77,70 @@ def sample_days(samples: DataFrame, cap: int = MAX_SAMPLE_DAYS) -> list | None:
     return None if len(rows) > cap else [r.d for r in rows]
 
 
+@dataclass(frozen=True)
+class SingleValues:
+    """Single-value features of one table: output name -> column name or expression.
+
+    The table holds at most one value per key and day; if it holds more, the
+    greatest is taken.
+    """
+    table: DataFrame
+    columns: dict
+
+
+@dataclass(frozen=True)
+class MultiValues:
+    """A comma-separated list column of one table, encoded as ``prefix + entry`` 0/1 columns."""
+    table: DataFrame
+    column: str
+    vocab: tuple
+    prefix: str
+
+
+def assemble_features(samples: DataFrame, single: Iterable[SingleValues] = (),
+                      multi: Iterable[MultiValues] = (), keys: tuple = ("key", "d")) -> DataFrame:
+    """Attaches single-value and multi-hot features to every sample, by key and day.
+
+    Each feature table is read only for the sample days and reduced to one row
+    per key and day before its left join, so no sample is lost or repeated. A
+    missing single value is NULL; a missing list gives zeros.
+    """
+    keys = list(keys)
+    days = sample_days(samples) if "d" in keys else None
+
+    def scoped(t: DataFrame) -> DataFrame:
+        return t.where(F.col("d").isin(days)) if days is not None else t
+
+    out = samples
+    names: list[str] = []
+    for spec in single:
+        cols = {n: (F.col(c) if isinstance(c, str) else c) for n, c in spec.columns.items()}
+        per_key = scoped(spec.table).groupBy(*keys).agg(*[F.max(c).alias(n) for n, c in cols.items()])
+        out = out.join(per_key, keys, "left")
+        names += list(cols)
+    for spec in multi:
+        hot = multi_hot_per_key(scoped(spec.table), spec.column, spec.vocab, spec.prefix, keys)
+        out = out.join(hot, keys, "left")
+        flags = [f"{spec.prefix}{v}" for v in spec.vocab]
+        out = out.fillna(0, subset=flags)
+        names += flags
+    rest = [c for c in samples.columns if c not in keys]
+    return out.select(*keys, *rest, *names)
+
+
 def assemble_user_features(samples: DataFrame, profile: DataFrame, flags: DataFrame,
                            tags: DataFrame, tag_vocab: Iterable[str],
                            profile_cols: Iterable[str] = ("grade", "age_band", "city")) -> DataFrame:
-    """Samples with single-value features (profile columns, agent flag) and multi-hot tags.
+    """Samples with profile columns, the agent flag and multi-hot tags of the sample day.
 
-    Features are taken from the snapshot of the sample's day; the feature scans
-    read only those days. Each feature table is first reduced to one row per
-    (key, d), so the left joins never repeat a sample. ``is_agent`` is 1 when any of the user's flags that day is '1', 0 when
-    flagged otherwise, NULL when absent.
+    ``is_agent`` is 1 when any of the user's flags that day is '1', 0 when flagged
+    otherwise, NULL when absent; tags absent that day give zeros.
     """
-    tag_vocab = list(tag_vocab)
-    days = sample_days(samples)
-    if days is not None:
-        profile, flags, tags = (t.where(F.col("d").isin(days)) for t in (profile, flags, tags))
-    prof = profile.select("key", "d", *profile_cols).groupBy("key", "d").agg(
-        *[F.max(c).alias(c) for c in profile_cols])
-    agent = flags.groupBy("key", "d").agg(
-        F.max((F.col("value") == F.lit(AGENT_FLAG)).cast("int")).alias("is_agent"))
-    hot = multi_hot_per_key(tags, "value", tag_vocab, "tag_", ["key", "d"])
-    out = samples.join(prof, ["key", "d"], "left").join(agent, ["key", "d"], "left").join(hot, ["key", "d"], "left")
-    tag_cols = [F.coalesce(F.col(f"tag_{v}"), F.lit(0)).alias(f"tag_{v}") for v in tag_vocab]
-    return out.select("key", "d", "label", *profile_cols, "is_agent", *tag_cols)
+    agent = (F.col("value") == F.lit(AGENT_FLAG)).cast("int")
+    return assemble_features(
+        samples,
+        single=[SingleValues(profile, {c: c for c in profile_cols}), SingleValues(flags, {"is_agent": agent})],
+        multi=[MultiValues(tags, "value", tuple(tag_vocab), "tag_")])
 
 
 def is_test_sample(key: str = "key") -> F.Column:
