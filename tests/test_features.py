@@ -125,3 +125,37 @@ def test_assemble_features_from_specs(spark):
     assert out.columns == ["key", "d", "label", "member_grade", "top_spend", "t_a", "t_b", "t_c"]
     got = {r.key: tuple(r)[3:] for r in out.collect()}
     assert got == {"u1": ("金卡", 60.0, 1, 1, 1), "u2": (None, None, 0, 0, 0), "u3": (None, None, 0, 0, 0)}
+
+
+def test_assembled_features_match_brute_force(spark, odd):
+    from tourlens.sources.tables import Tables
+
+    t = Tables(spark, odd)
+    vocab = sorted((r.tag for r in t.tag_dictionary.collect()), key=int)
+    profile, flags, tags = {}, {}, {}
+    for r in t.user_profile.collect():
+        profile[(r.key, r.d)] = (r.grade, r.age_band, r.city)
+    for r in t.agent_flags.collect():
+        flags[(r.key, r.d)] = max(flags.get((r.key, r.d), 0), 1 if r.value == "1" else 0)
+    for r in t.user_tags.collect():
+        tags.setdefault((r.key, r.d), set()).update(jvm_tokens(r.value) or [])
+    want = []
+    for s in t.booking_samples.collect():
+        k = (s.key, s.d)
+        toks = tags.get(k, set())
+        want.append((s.key, s.d, s.label, *profile.get(k, (None, None, None)), flags.get(k),
+                     *[1 if v in toks else 0 for v in vocab]))
+    got = jobs.assemble_user_features(spark, odd)
+    assert [c[len("tag_"):] for c in got.columns if c.startswith("tag_")] == vocab
+    assert bag(got.collect()) == bag(want)
+
+
+def test_booking_model_held_out_auc(spark):
+    import os
+
+    rows = jobs.booking_model_train(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.1").collect()
+    pos = [r.score for r in rows if r.label == 1]
+    neg = [r.score for r in rows if r.label == 0]
+    wins = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg)
+    auc = wins / (len(pos) * len(neg))
+    assert len(rows) > 500 and auc >= 0.62
