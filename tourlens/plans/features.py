@@ -133,10 +133,11 @@ def assemble_user_features(samples: DataFrame, profile: DataFrame, flags: DataFr
                            profile_cols: Iterable[str] = ("grade", "age_band", "city")) -> DataFrame:
     """Samples with profile columns, the agent flag and multi-hot tags of the sample day.
 
-    ``is_agent`` is 1 when any of the user's flags that day is '1', 0 when flagged
-    otherwise, NULL when absent; tags absent that day give zeros.
+    ``is_agent`` is 1 when any of the user's flag rows that day holds exactly '1',
+    0 when the user has flag rows that day but none does (a NULL value included),
+    NULL when the user has no flag row that day; tags absent that day give zeros.
     """
-    agent = (F.col("value") == F.lit(AGENT_FLAG)).cast("int")
+    agent = F.coalesce(F.col("value") == F.lit(AGENT_FLAG), F.lit(False)).cast("int")
     return assemble_features(
         samples,
         single=[SingleValues(profile, {c: c for c in profile_cols}), SingleValues(flags, {"is_agent": agent})],
