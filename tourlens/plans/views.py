@@ -3,8 +3,10 @@
 The view log is the largest table and is skewed: one agent account holds about a
 tenth of the rows and one product a few percent. Every report here therefore
 aggregates with map-side partial aggregation before it shuffles (Spark does this
-for every ``groupBy``), and joins against a dimension only after the views are
-reduced to one row per join key and day.
+for every ``groupBy``). Joins on a user key meet views already counted per user
+and day; joins on a product-day key either meet counted views or are followed
+by an aggregate that reshuffles anyway, so adaptive execution may split a hot
+product-day without adding an exchange.
 """
 
 from __future__ import annotations
