@@ -81,7 +81,7 @@ _PROFILE = """,
 prof AS (
   SELECT uid, orderdate, pkg, bought,
     {cols},
-    {total} AS total_views,
+    CAST({total} AS BIGINT) AS total_views,
     CASE WHEN coalesce(sum(views) FILTER (WHERE viewed = bought), 0) / ({total}) >= 0.2
          THEN 1 ELSE 0 END AS share_flag,
     CASE WHEN coalesce(sum(views) FILTER (WHERE viewed = bought), 0) > 0
