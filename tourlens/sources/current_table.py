@@ -6,7 +6,8 @@ newest logged version. A batch whose tag is already logged is skipped, so
 applying a batch twice changes nothing and a stopped run resumes at the first
 batch that has no log record. A version folder without a log record (a merge that
 stopped before committing) is never read. Writing a version reads only the
-previous version's files, which also cuts the lineage between merges.
+previous version's files, which also cuts the lineage between merges. A table
+has one writer at a time (the scheduled job that owns it).
 """
 
 from __future__ import annotations
@@ -26,18 +27,24 @@ class CurrentTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self._log: list | None = None
 
     @property
     def _log_path(self) -> str:
         return f"{self.path}/_log"
 
     def log(self) -> list:
-        """Applied batches in order: rows of (seq, tag, version)."""
-        try:
-            rows = self.spark.read.schema(LOG_SCHEMA).json(self._log_path).collect()
-        except AnalysisException:
-            return []
-        return sorted(rows, key=lambda r: r.seq)
+        """Applied batches in order: rows of (seq, tag, version).
+
+        Read once from storage, then kept up to date by this object's own merges.
+        """
+        if self._log is None:
+            try:
+                rows = self.spark.read.schema(LOG_SCHEMA).json(self._log_path).collect()
+            except AnalysisException:
+                rows = []
+            self._log = sorted(rows, key=lambda r: r.seq)
+        return list(self._log)
 
     def applied(self) -> list[str]:
         return [r.tag for r in self.log()]
@@ -63,6 +70,7 @@ class CurrentTable:
         combine(self.read(), batch).write.mode("errorifexists").parquet(f"{self.path}/{version}")
         record = self.spark.createDataFrame([(seq, tag, version)], LOG_SCHEMA)
         record.coalesce(1).write.mode("append").json(self._log_path)
+        self._log = log + record.collect()
         return True
 
 
