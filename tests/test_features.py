@@ -159,3 +159,22 @@ def test_booking_model_held_out_auc(spark):
     wins = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg)
     auc = wins / (len(pos) * len(neg))
     assert len(rows) > 500 and auc >= 0.62
+
+
+def test_token_rows_equal_multi_hot(spark, odd):
+    from tourlens.sources.tables import Tables
+
+    t = Tables(spark, odd)
+    vocab = ft.vocabulary(t.tag_dictionary, "tag")
+    long_form = {(r.key, r.d, r.token) for r in ft.token_rows(t.user_tags).collect() if r.token in set(vocab)}
+    wide = ft.multi_hot_per_key(t.user_tags, "value", vocab, "tag_", ["key", "d"]).collect()
+    from_wide = {(r.key, r.d, v) for r in wide for v in vocab if r[f"tag_{v}"] == 1}
+    assert long_form == from_wide
+
+
+def test_vocabulary_cap_fails_clearly(spark):
+    import pytest
+
+    df = spark.range(20).selectExpr("cast(id AS string) AS tag")
+    with pytest.raises(ValueError, match="exceeds 10"):
+        ft.vocabulary(df, "tag", cap=10)

@@ -39,12 +39,25 @@ def vocabulary(df: DataFrame, col: str, cap: int = MAX_VOCABULARY) -> list[str]:
     return sorted((r[0] for r in rows), key=lambda v: (not v.isdigit(), int(v) if v.isdigit() else 0, v))
 
 
+def token_rows(df: DataFrame, value: str = "value", keys: Iterable[str] = ("key", "d")) -> DataFrame:
+    """Long form of a list column: one row per distinct (key..., token) with a token.
+
+    The form to use when the vocabulary is too large for one column per entry:
+    it needs no vocabulary on the driver, and joins to a lookup table on ``token``.
+    Empty tokens are dropped, repeats collapse.
+    """
+    keys = list(keys)
+    tokens = F.explode(split_list(F.col(value))).alias("token")
+    return df.select(*keys, tokens).where(F.col("token") != "").distinct()
+
+
 def multi_hot(df: DataFrame, value: str, vocab: Iterable[str], prefix: str = "v",
               key: str = "key") -> DataFrame:
     """One 0/1 column per vocabulary entry, between the key and the day.
 
     Matching is exact on the split tokens; unknown tokens are ignored, repeats
-    give 1 and an empty or NULL list gives all zeros.
+    give 1 and an empty or NULL list gives all zeros. For vocabularies beyond
+    ``MAX_VOCABULARY`` use ``token_rows``.
     """
     tokens = split_list(F.col(value))
     cols = [has_token(tokens, v).alias(f"{prefix}{v}") for v in vocab]
