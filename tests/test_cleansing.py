@@ -14,6 +14,7 @@ CASES = [
     (jobs.order_exclusion_reasons, ref.ORDER_EXCLUSION_REASONS_SQL),
     (jobs.daily_order_funnel, ref.DAILY_ORDER_FUNNEL_SQL),
     (jobs.pattern_alternatives_not_bought, ref.PATTERN_ALTERNATIVES_NOT_BOUGHT_SQL),
+    (jobs.agent_order_share_daily, ref.AGENT_ORDER_SHARE_DAILY_SQL),
 ]
 
 

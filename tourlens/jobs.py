@@ -115,6 +115,11 @@ def daily_order_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cln.daily_order_funnel(spark, Tables(spark, tables_dir), RUN_DATE)
 
 
+def agent_order_share_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per order day: segment orders and the share placed by flagged travel agents."""
+    return cln.agent_order_share_daily(spark, Tables(spark, tables_dir), RUN_DATE)
+
+
 def pattern_alternatives_not_bought(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each cleansed order paired with every segment pattern it did not buy."""
     return cln.pattern_alternatives(clean_orders(spark, tables_dir))

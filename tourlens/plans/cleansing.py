@@ -107,5 +107,14 @@ def daily_order_funnel(spark: SparkSession, tables: Tables, as_of=RUN_DATE,
         F.coalesce("clean", zero).alias("clean"))
 
 
+def agent_order_share_daily(spark: SparkSession, tables: Tables, as_of=RUN_DATE,
+                            params: AnalysisParams = CLEANSING) -> DataFrame:
+    """Per order day: segment order rows, those placed by flagged agents, and their share."""
+    reasons = exclusion_reasons(spark, tables, as_of, params)
+    daily = reasons.groupBy("orderdate").agg(F.count(F.lit(1)).alias("segment"),
+                                             F.sum("agent").cast("bigint").alias("agent_orders"))
+    return daily.withColumn("agent_share", F.try_divide(F.col("agent_orders").cast("double"), F.col("segment")))
+
+
 def with_params(**changes) -> AnalysisParams:
     return dataclasses.replace(CLEANSING, **changes)

@@ -68,3 +68,9 @@ pats AS (SELECT unnest(['跟团游', '私家团', '当地参团', '当地组团'
 SELECT c.orderid, c.uid, c.productpattern AS bought, p.alternative
 FROM clean c JOIN pats p ON p.alternative <> c.productpattern""")
 
+
+AGENT_ORDER_SHARE_DAILY_SQL = _BASE + f"""
+SELECT orderdate, count(*) AS segment,
+  count(*) FILTER (WHERE NOT {_NOT_AGENT}) AS agent_orders,
+  (count(*) FILTER (WHERE NOT {_NOT_AGENT}))::DOUBLE / count(*) AS agent_share
+FROM joined j GROUP BY orderdate"""
