@@ -12,6 +12,7 @@ CASES = [
     (jobs.level_view_distribution, ref.LEVEL_DISTRIBUTION_SQL),
     (jobs.top_level_tie_ratio, ref.TOP_LEVEL_TIE_RATIO_SQL),
     (jobs.clean_preference_summary, ref.CLEAN_PREFERENCE_SUMMARY_SQL),
+    (jobs.category_preference_summary, ref.CATEGORY_PREFERENCE_SUMMARY_SQL),
     (jobs.preference_backfill, ref.PREFERENCE_BACKFILL_SQL),
     (jobs.preference_report_history, ref.PREFERENCE_REPORT_HISTORY_SQL),
 ]

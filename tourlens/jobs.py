@@ -28,6 +28,7 @@ from .sources.tables import Tables
 
 PREFERENCE = AnalysisParams()
 LEVELS = dataclasses.replace(PREFERENCE, attr="productlevel", exclude_bought=False)
+CATEGORIES = dataclasses.replace(PREFERENCE, attr="productcategory")
 
 
 def preference_view_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,6 +47,11 @@ def preference_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pref.preference_summary(spark, Tables(spark, tables_dir), [RUN_DATE], PREFERENCE)
 
 
+def category_preference_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The preference report with product category as the compared attribute."""
+    return pref.preference_summary(spark, Tables(spark, tables_dir), [RUN_DATE], CATEGORIES)
+
+
 def clean_preference_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Preference metrics with fraud days and agents removed before the single-order test."""
     out = pref.preference_summary(spark, Tables(spark, tables_dir), [RUN_DATE], PREFERENCE,

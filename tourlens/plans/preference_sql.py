@@ -20,7 +20,7 @@ def _bounds(as_of: str) -> dict:
 
 _SEGMENT = """
 seg AS (
-  SELECT productid, productpattern, productlevel, d - 1 AS effday
+  SELECT productid, productcategory, productpattern, productlevel, d - 1 AS effday
   FROM product_daily
   WHERE d BETWEEN DATE '{p_start}' AND DATE '{p_end}'
     AND producttype = 'L'
@@ -90,10 +90,18 @@ prof AS (
   HAVING {total} > 0
 )"""
 _PATTERNS = ("跟团游", "私家团", "当地参团", "当地组团", "独立成团", "半自助游")
-_COLS = ",\n    ".join(
-    f"CAST(coalesce(sum(views) FILTER (WHERE viewed = '{p}'), 0) AS BIGINT) AS views_{i}"
-    for i, p in enumerate(_PATTERNS, start=1))
-_TOTAL = " + ".join(f"coalesce(sum(views) FILTER (WHERE viewed = '{p}'), 0)" for p in _PATTERNS)
+_CATEGORIES = ("国内旅游", "出境旅游", "境内N日游", "境外N日游")
+
+
+def _profile_parts(values) -> tuple[str, str]:
+    cols = ",\n    ".join(
+        f"CAST(coalesce(sum(views) FILTER (WHERE viewed = '{v}'), 0) AS BIGINT) AS views_{i}"
+        for i, v in enumerate(values, start=1))
+    total = " + ".join(f"coalesce(sum(views) FILTER (WHERE viewed = '{v}'), 0)" for v in values)
+    return cols, total
+
+
+_COLS, _TOTAL = _profile_parts(_PATTERNS)
 
 PREFERENCE_PROFILE_SQL = (PATTERN_DISTRIBUTION_SQL.replace("\nSELECT * FROM dist", "")
                           + _PROFILE.format(cols=_COLS, total=_TOTAL) + "\nSELECT * FROM prof")
@@ -112,9 +120,10 @@ SELECT DATE '{as_of}' AS as_of, DATE '{o_start}' AS order_start, DATE '{o_end}'
 """
 
 
-def summary_sql(as_of: str, clean: bool = False) -> str:
-    """The preference report for one run date, optionally on cleansed orders."""
-    return (_with("productpattern", True, as_of, clean) + _PROFILE.format(cols=_COLS, total=_TOTAL)
+def summary_sql(as_of: str, clean: bool = False, attr: str = "productpattern", values=_PATTERNS) -> str:
+    """The preference report for one run date and compared attribute, optionally on cleansed orders."""
+    cols, total = _profile_parts(values)
+    return (_with(attr, True, as_of, clean) + _PROFILE.format(cols=cols, total=total)
             + _SUMMARY.format(**_bounds(as_of)))
 
 
@@ -152,3 +161,5 @@ SELECT
   coalesce(sum(n) FILTER (WHERE n_top >= 2), 0)::DOUBLE / NULLIF(sum(n), 0) AS row_ratio
 FROM u
 """
+
+CATEGORY_PREFERENCE_SUMMARY_SQL = summary_sql("2026-10-01", attr="productcategory", values=_CATEGORIES)
