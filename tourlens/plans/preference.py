@@ -177,9 +177,9 @@ def lookback_counts(buyers: DataFrame, views: DataFrame, products: DataFrame, ru
 
 def buyer_view_counts(spark: SparkSession, tables: Tables, dates: Iterable,
                       params: AnalysisParams = AnalysisParams(),
-                      clean_scope: str | None = None) -> DataFrame:
+                      clean_scope: str | None = None, run: Run | None = None) -> DataFrame:
     """The buyers' counted views, per viewed product and day, for every run date."""
-    run = Run(spark, dates, params)
+    run = run or Run(spark, dates, params)
     joined = segment_orders(tables.order_detail, tables.product_daily, run)
     if clean_scope is not None:
         joined = clean(joined, tables.fraud_orders, tables.agent_flags, run, clean_scope)
@@ -196,13 +196,13 @@ def view_order_lag_histogram(counts: DataFrame) -> DataFrame:
 
 def view_distribution(spark: SparkSession, tables: Tables, dates: Iterable,
                       params: AnalysisParams = AnalysisParams(), clean_scope: str | None = None,
-                      with_run: bool = False) -> DataFrame:
+                      with_run: bool = False, run: Run | None = None) -> DataFrame:
     """Pre-order views per single-order buyer and viewed attribute value.
 
     Columns: [as_of,] uid, orderdate, pkg, bought, viewed, views. One row per
     (run, user, viewed value) with views > 0; repeated views count.
     """
-    counts = buyer_view_counts(spark, tables, dates, params, clean_scope)
+    counts = buyer_view_counts(spark, tables, dates, params, clean_scope, run)
     dist = counts.groupBy("as_of", "uid", "orderdate", "pkg", "bought", "viewed").agg(
         F.sum("n").alias("views"))
     return dist if with_run else dist.drop("as_of")
@@ -284,7 +284,7 @@ def preference_summary(spark: SparkSession, tables: Tables, dates: Iterable,
                        clean_scope: str | None = None) -> DataFrame:
     """The flagship report for every run date, each computed independently."""
     run = Run(spark, dates, params)
-    dist = view_distribution(spark, tables, run.dates, params, clean_scope, with_run=True)
+    dist = view_distribution(spark, tables, run.dates, params, clean_scope, with_run=True, run=run)
     prof = preference_profile(dist, attribute_values(params), params.threshold)
     return summarize(prof, view_totals(tables.product_views, run), run)
 
