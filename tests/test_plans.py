@@ -59,3 +59,9 @@ def test_order_scan_prunes_snapshot_and_status(spark, sf001):
 def test_view_window_scan_reads_three_columns(spark, sf001):
     plan = _formatted(jobs.preference_view_distribution(spark, sf001))
     assert "ReadSchema: struct<uid:string,productid:bigint,d:date>" in plan
+
+
+def test_view_window_is_not_shuffled_by_user(spark, sf001):
+    plan = _plan(jobs.preference_view_distribution(spark, sf001))
+    assert "BroadcastHashJoin [uid" in plan
+    assert "Exchange hashpartitioning(uid" not in plan
