@@ -69,3 +69,21 @@ def test_quantiles_within_rank_error(spark, sf001):
         for q, v in ((0.5, got[d].p50), (0.9, got[d].p90), (0.99, got[d].p99)):
             ranks = [i for i, c in enumerate(cs, start=1) if c == v]
             assert ranks and min(abs(r - q * n) for r in ranks) <= 0.01 * n + 1
+
+
+def test_stored_sketches_merge_over_days(spark, sf001):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from tourlens.plans import views as vw
+    from tourlens.sources.tables import Tables
+
+    views = Tables(spark, sf001).product_views
+    lo, hi = dt.date(2026, 9, 1), dt.date(2026, 9, 30)
+    merged = {r.productid: r.viewers for r in vw.viewers_over_days(vw.viewer_sketches(views), lo, hi).collect()}
+    exact = {r.productid: r.n for r in views.where(F.col("d").between(lo, hi))
+             .where("uid IS NOT NULL AND uid <> '' AND productid IS NOT NULL")
+             .groupBy("productid").agg(F.count_distinct("uid").alias("n")).collect()}
+    assert merged.keys() == exact.keys()
+    assert all(abs(merged[p] - n) <= 0.1 * n if n >= 10 else merged[p] == n for p, n in exact.items())

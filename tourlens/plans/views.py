@@ -82,6 +82,22 @@ def distinct_viewers_per_product_approx(views: DataFrame, lg_config_k: int = 12)
         F.hll_sketch_estimate(F.hll_sketch_agg("uid", lg_config_k)).alias("viewers"))
 
 
+def viewer_sketches(views: DataFrame, lg_config_k: int = 12) -> DataFrame:
+    """Per (day, product): an HLL sketch of its identified viewers (binary), for storing.
+
+    Stored daily, the sketches answer distinct-viewer questions over any span of
+    days with ``viewers_over_days`` without reading the views again.
+    """
+    return _identified_product_views(views).groupBy("d", "productid").agg(
+        F.hll_sketch_agg("uid", lg_config_k).alias("sketch"))
+
+
+def viewers_over_days(sketches: DataFrame, start, end) -> DataFrame:
+    """Approximate distinct identified viewers per product over ``start``..``end``, from stored sketches."""
+    span = scan_date_range(sketches, start, end)
+    return span.groupBy("productid").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("viewers"))
+
+
 def views_per_user_quantiles_approx(views: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per day: identified users and approximate 50th, 90th, 99th percentiles of their views.
 
