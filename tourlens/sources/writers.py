@@ -9,13 +9,14 @@ def write_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> Non
     """Writes ``df`` partitioned by ``partition_cols``, replacing only the partitions it holds.
 
     Dynamic partition overwrite leaves every other partition of the table as it
-    was, so rerunning one day rewrites that day alone. The rows are not shuffled
-    by the partition columns: a single day can hold a whole full snapshot, which
-    must stay spread over many tasks. Each task sorts its rows by the partition
-    columns and writes one file per value it holds; ``maxRecordsPerFile`` (the
-    session's ``spark.sql.files.maxRecordsPerFile``) bounds the file size.
+    was, so rerunning one day rewrites that day alone. The ``rebalance`` hint
+    clusters the rows by the partition columns, so each partition is written by
+    few tasks instead of one small file per input task, and adaptive execution
+    sizes those tasks: a partition value that holds a whole full snapshot is split
+    over several tasks, small ones are coalesced.
     """
-    (df.write.mode("overwrite")
+    (df.hint("rebalance", *partition_cols)
+     .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols)
      .parquet(path))
