@@ -10,7 +10,6 @@ adaptive execution broadcasts them when their measured size allows it.
 
 from __future__ import annotations
 
-import dataclasses
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -114,7 +113,3 @@ def agent_order_share_daily(spark: SparkSession, tables: Tables, as_of=RUN_DATE,
     daily = reasons.groupBy("orderdate").agg(F.count(F.lit(1)).alias("segment"),
                                              F.sum("agent").cast("bigint").alias("agent_orders"))
     return daily.withColumn("agent_share", F.try_divide(F.col("agent_orders").cast("double"), F.col("segment")))
-
-
-def with_params(**changes) -> AnalysisParams:
-    return dataclasses.replace(CLEANSING, **changes)

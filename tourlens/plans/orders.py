@@ -3,7 +3,6 @@ fraud attribution and per-user order-date lists."""
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -139,8 +138,3 @@ def user_order_dates(orders: DataFrame, snapshot, sep: str = DATE_LIST_SEPARATOR
     text = F.transform("days", lambda x: F.repeat(
         F.concat(F.date_format(x["orderdate"], "yyyy-MM-dd"), F.lit(sep)), x["n"].cast("int")))
     return per_user.select("uid", "orders", F.array_join(text, "").alias("orderdates"))
-
-
-def snapshots_between(first, last) -> list[dt.date]:
-    lo, hi = day(first), day(last)
-    return [lo + dt.timedelta(days=i) for i in range((hi - lo).days + 1)]

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ..operators.joins import join_views_to_snapshot
 from ..operators.segment import segment_products
 from ..sources.tables import SCHEMAS, identified
 
@@ -53,10 +54,8 @@ def enrich(views: DataFrame, products: DataFrame) -> DataFrame:
     matches two product rows appears twice. The catalogue side is a static table;
     the join is planned per micro-batch like any batch join.
     """
-    p = segment_products(products).select(F.col("productid").alias("p_productid"), "effday",
-                                          "productpattern", "productlevel")
-    v = views.where(identified("uid"))
-    j = v.join(p, (v["productid"] == p["p_productid"]) & (v["d"] == p["effday"]))
+    p = segment_products(products).select("productid", "effday", "productpattern", "productlevel")
+    j = join_views_to_snapshot(views.where(identified("uid")), p)
     return j.select("uid", "productid", "d", "vtime", "productpattern", "productlevel")
 
 
