@@ -181,8 +181,8 @@ def train(docs: DataFrame, per_language: int = TRAINING_DOCUMENTS) -> LanguageMo
 def _predict(model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = model.value
-        for part in text_slices(batches, size=4_000_000):
-            found = letter_runs(part["text"])
+        for part in text_slices(batches, "_text", 4_000_000):
+            found = letter_runs(part["_text"])
             share = np.zeros((part.num_rows, max(1, len(m.languages))))
             full = np.flatnonzero(found.counts())
             if len(full) and m.languages:
@@ -192,26 +192,30 @@ def _predict(model):
                 chance = forward_backward(scores, found.first[np.append(full, part.num_rows)], m.change.astype(np.float32))
                 share[full] = np.add.reduceat(chance, found.first[full], dtype=np.float64) / found.counts()[full, None]
             best = share.argmax(1)
-            letters = pc.fill_null(pc.match_substring_regex(part["text"], r"\p{L}"), False).to_numpy(zero_copy_only=False)
+            letters = pc.fill_null(pc.match_substring_regex(part["_text"], r"\p{L}"), False).to_numpy(zero_copy_only=False)
             known = letters & (share.max(1) > 0)
             languages = np.array([*m.languages, UNDETERMINED], object)
             yield pa.RecordBatch.from_arrays([
-                *[part[c] for c in part.schema.names if c != "text"],
+                *[part[c] for c in part.schema.names if c != "_text"],
                 pa.array(languages[np.where(known, best, len(m.languages))], pa.string()),
                 pa.array(np.where(known, np.minimum(share.max(1), 1), 0.0))],
-                [*[c for c in part.schema.names if c != "text"], "lang_pred", "score"])
+                [*[c for c in part.schema.names if c != "_text"], "lang_pred", "score"])
     return run
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """One row per document: ``doc_id, lang_pred, score``; only ``text`` is looked at.
+def identify_languages(docs: DataFrame, model: LanguageModel, keep: list[str] | None = None) -> DataFrame:
+    """One row per document: the columns ``keep`` (or ``doc_id``), ``lang_pred`` and ``score``.
+
+    Only ``text`` is looked at.
 
     ``score`` is the mean probability of the language over the words of the whole text. A text
     that is null or has no letter is ``UNDETERMINED`` with score 0. Rows may repeat.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-            .mapInArrow(_predict(shared), "doc_id long, lang_pred string, score double"))
+    keep = keep or ["doc_id"]
+    kinds = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
+    return (docs.select(*keep, F.col("text").alias("_text"))
+            .mapInArrow(_predict(shared), f"{kinds}, lang_pred string, score double"))
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from tourlens.llm.storage import stored
-from tourlens.llm.words import WORD_PATTERN
+from tourlens.llm.words import WORD_PATTERN, text_bytes, text_slices, words_of
 
 BLOCK_WORDS = 32
 # A source of n words is dealt to about sqrt(n / SHARD_UNIT) shards, so that neither the
@@ -98,6 +103,33 @@ def mix_sources(docs: DataFrame, weights: DataFrame, share: float = 1.5, most: i
                          F.when(F.col("size") > 0, taken).otherwise(0).cast("long").alias("taken"))
 
 
+def take_mix(docs: DataFrame, weights: DataFrame, **options) -> DataFrame:
+    """``docs`` as the mix of ``mix_sources`` takes them: whole copies, then a beginning for what is left.
+
+    A document that is taken more than once gives several rows. ``doc_id`` tells documents
+    apart; the whole words that a beginning holds keep the white space between them.
+    """
+    taken = mix_sources(docs, weights, **options).where("taken > 0").select("doc_id", F.struct("size", "taken").alias("_mix"))
+    part = F.col("_mix.taken") % F.col("_mix.size")
+    whole = F.array_repeat(F.lit(None).cast("long"), F.floor(F.col("_mix.taken") / F.col("_mix.size")).cast("int"))
+    copies = F.concat(whole, F.when(part > 0, F.array(part)).otherwise(F.array().cast("array<long>")))
+    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
+    return docs.join(taken, "doc_id").select(*docs.columns, F.explode(copies).alias("_words")).mapInArrow(_beginnings, kinds)
+
+
+def _beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut ``text`` after ``_words`` words where that is not null."""
+    for part in text_slices(batches):
+        found, wanted = words_of(part["text"]), part["_words"]
+        cut = np.flatnonzero(wanted.is_valid().to_numpy(zero_copy_only=False))
+        _, offsets = text_bytes(part["text"])
+        ends = found.end[found.first[cut] + wanted.drop_null().to_numpy() - 1]
+        texts = [found.data[a:b].tobytes().decode() for a, b in zip(offsets[cut], ends)]
+        texts = pc.replace_with_mask(part["text"], wanted.is_valid(), pa.array(texts, part["text"].type))
+        names = [n for n in part.schema.names if n != "_words"]
+        yield pa.RecordBatch.from_arrays([texts if n == "text" else part[n] for n in names], names)
+
+
 def cycled_weights(docs: DataFrame, cycle: tuple[int, ...] = (5, 2, 1)) -> DataFrame:
     """``source, weight``: the sources in code point order, null last, with repeating weights."""
     place = F.row_number().over(W.orderBy(F.col("source").asc_nulls_last())) - 1
