@@ -3,8 +3,8 @@
 Each permutation of the shingle hashes gives two signature values, the least and the
 greatest, so a signature takes half as many permutations as values. Bands of the
 signature bring similar documents together. Documents with equal sets are folded into
-one representative first; a bucket then links its members to its least one, and only
-members that are still in different components are compared with each other.
+one representative first; a bucket then compares its members with its least one, and only
+buckets whose members are still in different components are compared in full.
 """
 
 from __future__ import annotations
@@ -25,10 +25,8 @@ BANDS = 40
 ROWS = 2 * PERMUTATIONS // BANDS
 # At a similarity of 0.8 a pair misses all bands with probability (1 - 0.8**5)**40, about 1e-7.
 
-# Members of a bucket that are compared in one task; larger buckets are split into blocks.
-BLOCK = 1024
-# An estimate from 200 values lies this far below the true similarity with probability under 1e-6.
-ESTIMATE_SLACK = 0.14
+# Documents of a cluster that are compared with as many others in one task, and shingles at a time.
+BLOCK, COLUMNS = 512, 2048
 
 _SEEDS = np.random.Generator(np.random.PCG64(7)).integers(0, 2**32, PERMUTATIONS, dtype=np.uint32)
 
@@ -109,29 +107,37 @@ def _confirm(percent: int):
     return run
 
 
-def _similar_in_block(percent: int):
-    """Pairs of one bucket's block that lie in different components and may be similar enough."""
-    def run(group: pa.Table) -> pa.Table:
-        group = group.combine_chunks()
-        band = group["band"][0].as_py()
-        rows = {c: group[c].to_numpy() for c in ("id", "component", "n_shingles", "part")}
-        values = np.frombuffer(b"".join(group["signature"].to_pylist()), np.uint16).reshape(len(group), -1)
-        one, two = group["one"][0].as_py(), group["two"][0].as_py()
-        left, right = np.flatnonzero(rows["part"] == one), np.flatnonzero(rows["part"] == two)
-        found = []
-        for i in left:
-            j = right[(rows["component"][right] != rows["component"][i])
-                      & (100 * rows["n_shingles"][right] >= percent * rows["n_shingles"][i])
-                      & (100 * rows["n_shingles"][i] >= percent * rows["n_shingles"][right])]
-            if one == two:
-                j = j[j > i]
-            same = values[j] == values[i]
-            near = same.mean(1) >= percent / 100 - ESTIMATE_SLACK if len(j) else np.zeros(0, bool)
-            # A pair that meets in several bands is taken in the first.
-            first = same[near].reshape(-1, BANDS, ROWS).all(2).argmax(1)
-            found += [(rows["id"][i], x) for x in rows["id"][j[near][first == band]]]
-        pairs = np.array(found, np.int64).reshape(-1, 2)
-        return pa.table({"a": pairs.min(1) if len(pairs) else pairs[:, 0], "b": pairs.max(1) if len(pairs) else pairs[:, 1]})
+def _link_in_block(percent: int):
+    """Compare the full sets of all documents of a block; each is linked to the least one it reaches."""
+    def run(block: pa.Table) -> pa.Table:
+        block = block.sort_by("id")
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in block["shingles"]]
+        size = np.array([len(x) for x in sets], np.float32)
+        owner = np.repeat(np.arange(len(sets)), size.astype(np.int64))
+        _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        # Only shingles that documents share matter; they are numbered anew.
+        shared = count > 1
+        number = np.cumsum(shared) - 1
+        owner, column = owner[shared[column]], number[column[shared[column]]]
+        by = np.argsort(column, kind="stable")
+        owner, column = owner[by], column[by]
+        common = np.zeros((len(sets), len(sets)), np.float32)
+        for first in range(0, int(shared.sum()), COLUMNS):
+            a, b = np.searchsorted(column, (first, first + COLUMNS))
+            has = np.zeros((len(sets), COLUMNS), np.float32)
+            has[owner[a:b], column[a:b] - first] = 1
+            common += has @ has.T
+        linked = 100 * common >= percent * (size[:, None] + size - common)
+        np.fill_diagonal(linked, True)
+        root = np.arange(len(sets))
+        while True:  # each document takes the least root around it
+            now = np.where(linked, root, len(sets)).min(1)
+            now = now[now]
+            if (now == root).all():
+                break
+            root = now
+        ids = block["id"].to_numpy()
+        return pa.table({"a": ids, "b": ids[root]}).filter(pa.array(root != np.arange(len(sets))))
     return run
 
 
@@ -165,27 +171,22 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     met = buckets.select("id").distinct()
     sets = stored(texts.join(met, "id", "left_semi").mapInArrow(_sets(words), "id long, shingles binary"), "sets")
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        return (pairs.join(sets.toDF("b", "set_b"), "b").join(sets.toDF("a", "set_a"), "a")
-                .mapInArrow(_confirm(percent), "a long, b long"))
-
-    links = stored(confirmed(to_hub.distinct()), "links")
+    links = stored(to_hub.distinct().join(sets.toDF("b", "set_b"), "b").join(sets.toDF("a", "set_a"), "a")
+                   .mapInArrow(_confirm(percent), "a long, b long"), "links")
     parts = connected_components(links)
 
-    # Buckets whose members are still apart: compare these members with each other, in blocks.
-    labelled = (buckets.join(parts, "id", "left")
-                .withColumn("component", F.coalesce("component", "id")))
+    # Buckets whose members are still apart: the documents that such buckets hold together are
+    # compared exactly, each document once with each block of its cluster.
+    labelled = buckets.join(parts, "id", "left").withColumn("component", F.coalesce("component", "id"))
     apart = (labelled.groupBy("band", "key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low < high").select("band", "key"))
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    cells = (labelled.join(apart, ["band", "key"])
-             .withColumn("part", F.pmod(F.xxhash64("id"), blocks).cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-             .select("band", "key", "id", "component", "n_shingles", "part",
-                     F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two"))
-             .join(distinct.select("id", "signature"), "id"))
-    rest = cells.groupBy("band", "key", "one", "two").applyInArrow(_similar_in_block(percent), "a long, b long")
-    more = stored(confirmed(stored(rest, "pairs")), "links")
+    clusters = connected_components(buckets.join(apart, ["band", "key"]).select("id", F.col("hub.id").alias("hub")))
+    sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    cells = (clusters.join(sizes, "component").withColumn("part", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("id", F.col("component").alias("cluster"), F.least("part", "other").alias("one"),
+                     F.greatest("part", "other").alias("two")).join(sets, "id"))
+    more = stored(cells.groupBy("cluster", "one", "two").applyInArrow(_link_in_block(percent), "a long, b long"), "links")
     merged = connected_components(links.union(more))
 
     by_set = distinct.join(merged, "id", "left").select("key_a", "key_b", F.coalesce("component", "id").alias("component"))
