@@ -25,7 +25,7 @@ DIMENSIONS = 4
 BITS = 12
 
 # Distinct pieces of text whose ids a worker remembers; beyond it, it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 2_000_000
 
 _BYTE_VALUES = np.random.Generator(np.random.PCG64(99)).integers(1, 2**64, 256, dtype=np.uint64)
 
