@@ -196,12 +196,15 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
         "id long, tag long, start int, n int, anchor long, run long, windows array<long>"), "runs")
     # The same run in two places repeats all its windows. A run that is alone may still share
     # some windows with other runs of its anchor.
-    distinct = runs.groupBy("anchor", "run").agg((F.count("*") > 1).alias("whole"), F.first("windows").alias("windows"))
-    windows = stored(distinct.select("anchor", "run", "whole", F.posexplode("windows").alias("i", "words")), "windows")
+    distinct = stored(runs.groupBy("anchor", "run")
+                      .agg((F.count("*") > 1).alias("whole"), F.first("windows").alias("windows")), "distinct")
+    lone = distinct.where("NOT whole").select("anchor").distinct()
+    windows = (distinct.join(lone, "anchor", "left_semi")
+               .select("anchor", "run", "whole", F.posexplode("windows").alias("i", "words")))
     met = (windows.groupBy("anchor", "words").agg(F.count("*").alias("places"), F.max("whole").alias("whole"))
            .where("places > 1 OR whole").select("anchor", "words"))
     single = windows.where("NOT whole").join(met, ["anchor", "words"]).select("anchor", "run", "i", F.lit(1).alias("length"))
-    whole = windows.where("whole AND i = 0").select("anchor", "run", "i", F.lit(None).cast("int").alias("length"))
+    whole = distinct.where("whole").select("anchor", "run", F.lit(0).alias("i"), F.lit(None).cast("int").alias("length"))
     spans = (runs.drop("windows").join(single.union(whole), ["anchor", "run"])
              .groupBy("id", "tag").agg(F.collect_list(F.struct(
                  (F.col("start") + F.col("i")).alias("start"), F.coalesce("length", "n").alias("n"))).alias("spans")))
