@@ -87,3 +87,14 @@ def assert_same(df, tables_dir: str, sql: str):
     missing = want - got
     extra = got - want
     assert not missing and not extra, f"missing {list(missing.items())[:5]} extra {list(extra.items())[:5]}"
+
+
+def without_broadcast(spark, run):
+    """The result of ``run`` when every join is shuffled."""
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        return run()
+    finally:
+        spark.conf.set(key, old)

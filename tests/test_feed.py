@@ -1,3 +1,4 @@
+import datetime as dt
 import xml.etree.ElementTree as ET
 
 from tourlens import jobs
@@ -63,7 +64,41 @@ def test_latest_version_matches_sql(spark, sf001, odd):
 
 def test_latest_version_is_order_independent(spark, odd):
     feed = Tables(spark, odd).product_feed
-    batches = fd.monthly_batches(feed)
-    forward = fd.merge_latest_versions(spark, feed, new_location(spark, "f"), batches)
-    backward = fd.merge_latest_versions(spark, feed, new_location(spark, "b"), batches[::-1])
-    assert bag(forward.collect()) == bag(backward.collect())
+    parts = [feed.where(f"hash(xml) % 3 = {i}") for i in (-2, -1, 0, 1, 2)]
+    for name, order in (("f", parts), ("b", parts[::-1])):
+        path = new_location(spark, name)
+        for part in order:
+            merged = fd.merge_latest_versions(spark, part, path)
+        assert bag(merged.collect()) == bag(jobs.feed_latest_version(spark, odd).collect())
+
+
+def test_later_arrivals_of_a_merged_month_appear(spark):
+    rows = lambda *r: spark.createDataFrame([(i, dt.date(2026, 9, day), xml) for i, day, xml in r], fd.LATEST_SCHEMA)
+    path = new_location(spark, "feed")
+    fd.merge_latest_versions(spark, rows((1, 5, "old"), (2, 9, "kept")), path)
+    merged = fd.merge_latest_versions(spark, rows((1, 6, "new"), (2, 8, "late"), (3, 5, "first")), path)
+    assert {r.productid: r.xml for r in merged.collect()} == {1: "new", 2: "kept", 3: "first"}
+
+
+# Invented documents: (xml, titles, attributes, number of days); None for one that is not well-formed.
+DOCUMENTS = [
+    ("<product><title>a</title></product>trailing", None, None, 0),
+    ("<product><title>a</title></product><product/>", None, None, 0),
+    ("<product><title>a</title></product><more/>", None, None, 0),
+    ("<product><title>a</title>", None, None, 0),
+    ("<product><title>c<![CDATA[<x>]]>d</title></product>", "c<x>d", {}, 0),
+    ("<?xml version='1.0'?><product><title>a &amp; b</title><attrs><attr name='v'>  </attr><attr name='w'/></attrs></product>\n",
+     "a & b", {"v": "  ", "w": ""}, 0),
+    ("<product><title>t</title><itinerary><day n='1'><title>x</title></day></itinerary>"
+     "<itinerary><day n='2'><title>y</title></day></itinerary></product>", "txy", {}, 2),
+    ("<product/>", "", {}, 0),
+]
+
+
+def test_documents_beyond_the_usual_form(spark):
+    feed = spark.createDataFrame([(i, dt.date(2026, 9, 1), d[0]) for i, d in enumerate(DOCUMENTS)], fd.LATEST_SCHEMA)
+    titles = {r.productid: r.titles for r in fd.title_text(feed).collect()}
+    attrs = {r.productid: r.attrs for r in fd.attribute_map(feed).collect()}
+    days = [r.productid for r in fd.itinerary_days(feed).collect()]
+    for i, (xml, title, attributes, n) in enumerate(DOCUMENTS):
+        assert (titles[i], attrs[i], days.count(i)) == (title, attributes, n), xml

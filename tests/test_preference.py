@@ -3,7 +3,7 @@ import pytest
 from tourlens import jobs
 from tourlens.plans import preference_sql as ref
 
-from .conftest import assert_same, bag
+from .conftest import assert_same, bag, without_broadcast
 
 CASES = [
     (jobs.preference_view_distribution, ref.PATTERN_DISTRIBUTION_SQL),
@@ -56,7 +56,6 @@ def test_shuffled_lookback_equals_broadcast(spark, odd):
     t = Tables(spark, odd)
     for attr, exclude in (("productpattern", True), ("productlevel", False)):
         params = dataclasses.replace(AnalysisParams(), attr=attr, exclude_bought=exclude)
-        forced = dataclasses.replace(params, max_broadcast_buyers=0)
         small = pref.view_distribution(spark, t, ["2026-10-01"], params).collect()
-        large = pref.view_distribution(spark, t, ["2026-10-01"], forced).collect()
+        large = without_broadcast(spark, lambda: pref.view_distribution(spark, t, ["2026-10-01"], params).collect())
         assert bag(small) == bag(large)

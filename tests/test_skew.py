@@ -1,6 +1,5 @@
 """Hot keys: a third of the rows on one key or one repeated row."""
 
-import dataclasses
 import datetime as dt
 import tempfile
 
@@ -12,7 +11,7 @@ from tourlens.plans import preference
 from tourlens.plans.views import sorted_views
 from tourlens.sources.tables import SCHEMAS, Tables
 
-from .conftest import bag
+from .conftest import bag, without_broadcast
 
 
 @pytest.fixture()
@@ -60,8 +59,7 @@ def test_hot_buyer_same_counts_on_both_paths(spark):
     t = Tables(spark, base)
     params = AnalysisParams()
     small = preference.view_distribution(spark, t, ["2026-10-01"], params).collect()
-    large = preference.view_distribution(spark, t, ["2026-10-01"],
-                                         dataclasses.replace(params, max_broadcast_buyers=0)).collect()
+    large = without_broadcast(spark, lambda: preference.view_distribution(spark, t, ["2026-10-01"], params).collect())
     assert bag(small) == bag(large)
     hot = sum(r.views for r in small if r.uid == "hot")
     assert hot == sum(1 for v in views if v[0] == "hot" and v[1] != 1)

@@ -50,7 +50,4 @@ class AnalysisParams:
     segment_type: str = SEGMENT_TYPE
     categories: tuple[str, ...] = SEGMENT_CATEGORIES
     patterns: tuple[str, ...] = SEGMENT_PATTERNS
-    status: str = COMPLETED
-    # Most single-order buyers broadcast to the view scan; beyond it the views are
-    # pre-aggregated per (user, product, day) and joined by a shuffle.
-    max_broadcast_buyers: int = 1_000_000
+    statuses: tuple[str, ...] = (COMPLETED,)

@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import day
 
-# Largest number of run dates one plan carries; the run table is broadcast.
-MAX_RUNS = 10_000
-
 
 def analysis_windows(as_of: Column, order_days: int, view_days: int) -> list[Column]:
     """The date bounds of a run with date T, N order days and V view days.
@@ -47,16 +44,12 @@ def window_bounds(as_of: dt.date, order_days: int, view_days: int) -> dict[str,
 
 
 def run_table(spark: SparkSession, dates: Iterable, order_days: int, view_days: int) -> DataFrame:
-    """One row per run date with its window bounds.
-
-    The table holds one row per requested date, so its size is fixed by the caller
-    (at most MAX_RUNS rows) and it is broadcast to every join that uses it.
-    """
+    """One row per run date with its window bounds."""
     runs = sorted({day(x) for x in dates})
-    if not runs or len(runs) > MAX_RUNS:
-        raise ValueError(f"between 1 and {MAX_RUNS} run dates are needed, got {len(runs)}")
+    if not runs:
+        raise ValueError("a run date is needed")
     df = spark.createDataFrame([(x,) for x in runs], "as_of DATE")
-    return F.broadcast(df.select("as_of", *analysis_windows(F.col("as_of"), order_days, view_days)))
+    return df.select("as_of", *analysis_windows(F.col("as_of"), order_days, view_days))
 
 
 def span(dates: Iterable, order_days: int, view_days: int) -> dict[str, dt.date]:

@@ -1,45 +1,53 @@
 """XML documents held in a string column.
 
-Documents are parsed with ``from_xml`` in permissive mode, which marks a document
-that is not well-formed in the corrupt-record field instead of failing the job;
-every other function here reads that flag first.
+The built-in parser reads the first element it finds and ignores what follows, and it
+drops text that is only white space. Documents are therefore parsed inside an
+element of their own, which shows everything beside the root, and a mark keeps white
+space that is data.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CORRUPT = "_corrupt_record"
 OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "ignoreSurroundingSpaces": "false"}
+# A private-use character that stands before white space which is an element's whole text.
+MARK = "\ue000"
 
 
-def parse(xml: Column, schema: str) -> Column:
-    """The document as a struct of ``schema`` plus the corrupt-record field (set when malformed).
+def parse(xml: Column, root: str, schema: str, text_elements: Iterable[str] = ()) -> Column:
+    """The root element as a value of ``schema``, or NULL when the document is not well-formed.
 
-    Attributes are fields prefixed with ``_``; an element's own text is ``_VALUE``.
+    Well-formed means that the document is one ``root`` element with nothing but white
+    space, comments and an XML declaration around it. Attributes are fields prefixed with
+    ``_``; an element's own text is ``_VALUE``. Read texts with ``text``: in
+    ``text_elements`` white space is kept even where there is nothing else.
     """
-    return F.from_xml(xml, f"{schema}, {CORRUPT} STRING", OPTIONS)
-
-
-def well_formed(parsed: Column) -> Column:
-    return parsed[CORRUPT].isNull()
+    body = F.regexp_replace(xml, r"^<\?xml\s[^>]*\?>", "")
+    names = "|".join(text_elements)
+    if names:
+        body = F.regexp_replace(body, rf"(<(?:{names})(?:\s[^<>]*)?(?<!/)>)(\s+)(</)", f"$1{MARK}$2$3")
+    whole = F.from_xml(F.concat(F.lit("<document>"), body, F.lit("</document>")),
+                       f"{root} ARRAY<{schema}>, _VALUE STRING, xs_any ARRAY<STRING>, {CORRUPT} STRING", OPTIONS)
+    alone = (whole[CORRUPT].isNull() & (F.size(whole[root]) == 1) & whole["xs_any"].isNull()
+             & (F.trim(F.coalesce(F.regexp_replace(whole["_VALUE"], r"\s", ""), F.lit(""))) == ""))
+    return F.when(alone, whole[root][0])
 
 
-def xml_text(xml: Column, element: str, ok: Column) -> Column:
-    """Concatenated text, in document order, of every ``element`` at any depth.
-
-    Entities are decoded and no separator is added. NULL when ``ok`` is false, in
-    which case the XPath is not evaluated at all.
-    """
-    return F.when(ok, F.array_join(F.xpath(xml, F.lit(f"//{element}//text()")), ""))
+def text(value: Column) -> Column:
+    """A parsed text without the mark of ``parse``."""
+    return F.replace(value, F.lit(MARK), F.lit(""))
 
 
 def entries_to_map(entries: Column, key: str, value: str) -> Column:
     """Map from an array of structs; a key that repeats keeps its last value, and
     entries without a key are skipped. An empty value is ''."""
     pairs = F.filter(
-        F.transform(entries, lambda x: F.struct(x[key].alias("key"), F.coalesce(x[value], F.lit("")).alias("value"))),
+        F.transform(entries, lambda x: F.struct(x[key].alias("key"), F.coalesce(text(x[value]), F.lit("")).alias("value"))),
         lambda x: x["key"].isNotNull())
     last = F.filter(pairs, lambda x, i: ~F.exists(F.slice(pairs, i + 2, F.size(pairs) + 1),
                                                    lambda y: y["key"] == x["key"]))

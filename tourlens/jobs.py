@@ -317,10 +317,8 @@ def feed_attribute_map(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_latest_version(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current table of the newest description per product, merged month by month."""
-    feed = Tables(spark, tables_dir).product_feed
-    months = fd.monthly_batches(feed)
-    return fd.merge_latest_versions(spark, feed, new_location(spark, "feed_latest"), months)
+    """Current table of the newest description per product."""
+    return fd.merge_latest_versions(spark, Tables(spark, tables_dir).product_feed, new_location(spark, "feed_latest"))
 
 
 def tag_token_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

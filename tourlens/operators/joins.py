@@ -89,14 +89,3 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     row count becomes cheap (Parquet footers)."""
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
-    """``df`` with a broadcast hint when it has at most ``max_rows`` rows, else unchanged.
-
-    The count is the proof of the size bound; callers choose another plan when the
-    side is too large. Count a materialized table, not a plan, to avoid computing it twice.
-    """
-    if df.count() <= max_rows:
-        return F.broadcast(df), True
-    return df, False

@@ -93,7 +93,7 @@ def daily_order_funnel(spark: SparkSession, tables: Tables, as_of=RUN_DATE,
     b = run.bounds
     completed = (tables.order_detail
                  .where(F.col("d").isin(run.snapshots))
-                 .where(F.col("orderstatus") == F.lit(params.status))
+                 .where(F.col("orderstatus").isin(*params.statuses))
                  .where(F.col("orderdate").between(F.lit(b["order_start_min"]), F.lit(b["order_end_max"])))
                  .groupBy("orderdate").agg(F.count(F.lit(1)).alias("completed")))
     reasons = exclusion_reasons(spark, tables, as_of, params)

@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 from ..config import AGENT_FLAG
 from ..functions.text import has_token, split_list, token_count_and_first
 
-# Most vocabulary entries a multi-hot encoding turns into columns.
-MAX_VOCABULARY = 1000
-
 
 def token_stats(df: DataFrame, key: str = "key", value: str = "value") -> DataFrame:
     """Per row: number of tokens of the list and its first token."""
@@ -27,15 +24,12 @@ def token_stats(df: DataFrame, key: str = "key", value: str = "value") -> DataFr
     return df.select(key, "d", n.alias("n_tokens"), first.alias("first_token"))
 
 
-def vocabulary(df: DataFrame, col: str, cap: int = MAX_VOCABULARY) -> list[str]:
-    """The distinct values of ``col`` (numbers in numeric order first); fails beyond ``cap``.
+def vocabulary(df: DataFrame, col: str) -> list[str]:
+    """The distinct values of ``col``, a lookup table's key (numbers in numeric order first).
 
-    The vocabulary names output columns, so it must be known when the plan is
-    built; the cap bounds what reaches the driver.
+    Its values name output columns, so they must be known when the plan is built.
     """
-    rows = df.select(col).where(F.col(col).isNotNull()).distinct().limit(cap + 1).collect()
-    if len(rows) > cap:
-        raise ValueError(f"vocabulary of {col} exceeds {cap} entries")
+    rows = df.select(col).where(F.col(col).isNotNull()).distinct().collect()
     return sorted((r[0] for r in rows), key=lambda v: (not v.isdigit(), int(v) if v.isdigit() else 0, v))
 
 
@@ -56,8 +50,8 @@ def multi_hot(df: DataFrame, value: str, vocab: Iterable[str], prefix: str = "v"
     """One 0/1 column per vocabulary entry, between the key and the day.
 
     Matching is exact on the split tokens; unknown tokens are ignored, repeats
-    give 1 and an empty or NULL list gives all zeros. For vocabularies beyond
-    ``MAX_VOCABULARY`` use ``token_rows``.
+    give 1 and an empty or NULL list gives all zeros. For vocabularies too
+    large for columns use ``token_rows``.
     """
     tokens = split_list(F.col(value))
     cols = [has_token(tokens, v).alias(f"{prefix}{v}") for v in vocab]
@@ -76,20 +70,6 @@ def multi_hot_per_key(df: DataFrame, value: str, vocab: Iterable[str], prefix: s
     return flags.groupBy(*keys).agg(*[F.max(f"{prefix}{v}").alias(f"{prefix}{v}") for v in vocab])
 
 
-# Most distinct sample days pushed into the feature scans as a partition filter.
-MAX_SAMPLE_DAYS = 3660
-
-
-def sample_days(samples: DataFrame, cap: int = MAX_SAMPLE_DAYS) -> list | None:
-    """The distinct days of the samples, or None when there are more than ``cap``.
-
-    Feature tables hold one snapshot per day; filtering them to the sample days
-    with literals lets the scans skip every other snapshot.
-    """
-    rows = samples.select("d").distinct().limit(cap + 1).collect()
-    return None if len(rows) > cap else [r.d for r in rows]
-
-
 @dataclass(frozen=True)
 class SingleValues:
     """Single-value features of one table: output name -> column name or expression.
@@ -114,15 +94,15 @@ def assemble_features(samples: DataFrame, single: Iterable[SingleValues] = (),
                       multi: Iterable[MultiValues] = (), keys: tuple = ("key", "d")) -> DataFrame:
     """Attaches single-value and multi-hot features to every sample, by key and day.
 
-    Each feature table is read only for the sample days and reduced to one row
+    Each feature table is read only from the first to the last sample day and reduced to one row
     per key and day before its left join, so no sample is lost or repeated. A
     missing single value is NULL; a missing list gives zeros.
     """
     keys = list(keys)
-    days = sample_days(samples) if "d" in keys else None
+    first, last = samples.agg(F.min("d"), F.max("d")).first() if "d" in keys else (None, None)
 
     def scoped(t: DataFrame) -> DataFrame:
-        return t.where(F.col("d").isin(days)) if days is not None else t
+        return t.where(F.col("d").between(F.lit(first), F.lit(last))) if "d" in keys else t
 
     out = samples
     names: list[str] = []

@@ -2,44 +2,52 @@
 
 from __future__ import annotations
 
-import datetime as dt
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.xml import entries_to_map, parse, well_formed, xml_text
+from ..functions.xml import entries_to_map, parse, text
 from ..sources.current_table import CurrentTable, keep_newest
 
-FEED_SCHEMA = ("title STRING, "
-               "itinerary STRUCT<day: ARRAY<STRUCT<_n: STRING, title: STRING, desc: STRING>>>, "
-               "attrs STRUCT<attr: ARRAY<STRUCT<_name: STRING, _VALUE: STRING>>>")
+PRODUCT_SCHEMA = ("STRUCT<title: ARRAY<STRING>, "
+                  "itinerary: ARRAY<STRUCT<day: ARRAY<STRUCT<_n: STRING, title: STRING, desc: STRING>>>>, "
+                  "attrs: ARRAY<STRUCT<attr: ARRAY<STRUCT<_name: STRING, _VALUE: STRING>>>>>")
+# Elements whose text is data even where it is only white space.
+TEXT_ELEMENTS = ("title", "desc", "attr")
 LATEST_SCHEMA = "productid BIGINT, d DATE, xml STRING"
 
 
 def _parsed(feed: DataFrame) -> DataFrame:
-    return feed.select("productid", "d", "xml", parse(F.col("xml"), FEED_SCHEMA).alias("p"))
+    """The feed with ``p``, the product element, which is NULL when the document is not well-formed."""
+    return feed.select("productid", "d", parse(F.col("xml"), "product", PRODUCT_SCHEMA, TEXT_ELEMENTS).alias("p"))
+
+
+def _days(p: Column) -> Column:
+    """The day elements of every itinerary, in document order."""
+    return F.flatten(F.transform(F.coalesce(p["itinerary"], F.array()), lambda i: F.coalesce(i["day"], F.array())))
 
 
 def title_text(feed: DataFrame) -> DataFrame:
-    """Per description: the text of every title element concatenated in document order."""
-    p = _parsed(feed)
-    return p.select("productid", "d", xml_text(F.col("xml"), "title", well_formed(F.col("p"))).alias("titles"))
+    """Per description: the text of the product's title and of every day's, in document order."""
+    p = F.col("p")
+    titles = F.concat(F.coalesce(p["title"], F.array()), F.transform(_days(p), lambda x: x["title"]))
+    return _parsed(feed).select("productid", "d", F.when(p.isNotNull(), text(F.array_join(titles, ""))).alias("titles"))
 
 
 def itinerary_days(feed: DataFrame) -> DataFrame:
     """One row per itinerary day of each well-formed description, with its position."""
-    p = _parsed(feed).where(well_formed(F.col("p")))
-    days = p.select("productid", "d", F.posexplode("p.itinerary.day").alias("i", "day"))
+    days = _parsed(feed).where("p IS NOT NULL").select("productid", "d", F.posexplode(_days(F.col("p"))).alias("i", "day"))
     return days.select("productid", "d", (F.col("i") + 1).cast("int").alias("pos"),
-                       F.col("day._n").alias("n"), F.col("day.title").alias("title"),
-                       F.col("day.desc").alias("description"))
+                       F.col("day._n").alias("n"), text(F.col("day.title")).alias("title"),
+                       text(F.col("day.desc")).alias("description"))
 
 
 def attribute_map(feed: DataFrame) -> DataFrame:
     """Per description: attribute name to text; the last repeat wins; NULL when malformed."""
-    p = _parsed(feed)
-    m = F.when(well_formed(F.col("p")), entries_to_map(F.col("p.attrs.attr"), "_name", "_VALUE"))
-    return p.select("productid", "d", m.alias("attrs"))
+    p = F.col("p")
+    entries = F.flatten(F.transform(F.coalesce(p["attrs"], F.array()), lambda a: F.coalesce(a["attr"], F.array())))
+    return _parsed(feed).select("productid", "d", F.when(p.isNotNull(), entries_to_map(entries, "_name", "_VALUE")).alias("attrs"))
 
 
 def newest_per_product(feed: DataFrame) -> DataFrame:
@@ -48,29 +56,14 @@ def newest_per_product(feed: DataFrame) -> DataFrame:
     return feed.groupBy("productid").agg(best.alias("r")).select("productid", "r.d", "r.xml")
 
 
-def merge_latest_versions(spark: SparkSession, feed: DataFrame, path: str, batches) -> DataFrame:
-    """Upserts the descriptions into the current table at ``path`` one batch of days at a time.
+def merge_latest_versions(spark: SparkSession, feed: DataFrame, path: str, arrival: str | None = None) -> DataFrame:
+    """Upserts arriving descriptions into the current table at ``path``.
 
-    ``batches`` is a list of (tag, first day, last day). Each batch is reduced to its
-    newest row per product and merged by keeping the greater (d, xml), so an older
-    version never replaces a newer one and the merge order does not matter.
+    The arrival is reduced to its newest row per product and merged by keeping the
+    greater (d, xml), so an older version never replaces a newer one, the merge order
+    does not matter, and merging rows again changes nothing. ``arrival`` names the
+    batch for a run that may be resumed; without it every call merges.
     """
     table = CurrentTable(spark, path, LATEST_SCHEMA)
-    for tag, lo, hi in batches:
-        batch = newest_per_product(feed.where(F.col("d").between(F.lit(lo), F.lit(hi))))
-        table.merge(tag, batch, keep_newest("productid", ["d", "xml"]))
+    table.merge(arrival or uuid.uuid4().hex, newest_per_product(feed), keep_newest("productid", ["d", "xml"]))
     return table.read()
-
-
-def monthly_batches(feed: DataFrame) -> list[tuple[str, dt.date, dt.date]]:
-    """(tag, first day, last day) of every calendar month between the feed's first and last day."""
-    lo, hi = feed.agg(F.min("d"), F.max("d")).first()
-    out = []
-    if lo is None:
-        return out
-    cur = lo.replace(day=1)
-    while cur <= hi:
-        nxt = (cur.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
-        out.append((cur.strftime("%Y-%m"), cur, nxt - dt.timedelta(days=1)))
-        cur = nxt
-    return out

@@ -12,7 +12,7 @@ from ..config import DATE_LIST_SEPARATOR, ORDER_STATUSES
 from ..operators.joins import join_fallback_key
 from ..sources.current_table import CurrentTable
 from ..sources.tables import SCHEMAS, day, scan_snapshot
-from ..sources.writers import read_partitioned, write_partitions
+from ..sources.writers import read_partitioned, write_day
 
 ORDER_COLUMNS = ["orderid", "pkg", "serverfrom", "uid", "orderdate", "orderstatus", "d"]
 CURRENT_SCHEMA = ("orderid BIGINT, pkg STRING, serverfrom STRING, uid STRING, orderdate DATE, "
@@ -41,8 +41,8 @@ def ingest_order_snapshot(spark: SparkSession, orders: DataFrame, d, table: str,
     reason to ``quarantine`` (partitioned by d, replacing that day only), and returns
     the written partition."""
     valid, bad = validate_order_snapshot(scan_snapshot(orders, d))
-    write_partitions(valid, table, ["d"])
-    write_partitions(bad, quarantine, ["d"])
+    write_day(valid, table, day(d))
+    write_day(bad, quarantine, day(d))
     return scan_snapshot(read_partitioned(spark, table, SCHEMAS["order_detail"]), d).select(*ORDER_COLUMNS)
 
 

@@ -14,7 +14,7 @@ plan. For each run date:
 
 The view table is scanned with its date and user filters pushed into Parquet
 and first reduced to the buyers' views: the buyers are a small table, written
-once and broadcast behind a row-count check (see ``lookback_counts``), so the
+once (see ``lookback_counts``), so the
 product join only meets the few view rows that survive.
 """
 
@@ -30,7 +30,6 @@ from pyspark.sql import functions as F
 from ..config import AGENT_FLAG, LEVEL_CODES, AnalysisParams
 from ..functions.dates import run_table, span
 from ..operators.joins import (
-    broadcast_if_small,
     exclude_flagged_users,
     exclude_fraud_days,
     join_lookback,
@@ -65,14 +64,14 @@ class Run:
 
 
 def segment_orders(orders: DataFrame, products: DataFrame, run: Run) -> DataFrame:
-    """Completed orders of each run's snapshot and order window, joined to segment products.
+    """Orders of each run's statuses, snapshot and order window, joined to segment products.
 
     One row per (run, order row, product row) match, with the seven order columns,
     the product's type, category, pattern and level, and ``effday``.
     """
     b = run.bounds
     o = (orders.where(F.col("d").isin(run.snapshots))
-         .where(F.col("orderstatus") == F.lit(run.params.status))
+         .where(F.col("orderstatus").isin(*run.params.statuses))
          .where(F.col("orderdate").between(F.lit(b["order_start_min"]), F.lit(b["order_end_max"]))))
     r = run.table
     o = o.join(r, (o["d"] == r["snapshot"]) & o["orderdate"].between(r["order_start"], r["order_end"]))
@@ -148,27 +147,17 @@ def lookback_counts(buyers: DataFrame, views: DataFrame, products: DataFrame, ru
 
     Columns: as_of, uid, orderdate, pkg, bought, productid, d, viewed, n.
 
-    The buyers are written to the shared folder first (one small table, lineage
-    cut) and counted. When there are at most ``max_broadcast_buyers`` of them they
-    are broadcast, so the view window is filtered in place and never shuffled by
-    user. Otherwise the views are first counted per (user, product, day), map-side
-    partial aggregation included, before the shuffle join on ``uid``: whatever a
-    hot account's traffic, its partition then holds at most one row per product
-    and day.
+    The buyers are written to the shared folder first: one small table, computed once.
+    Spark then joins the view window by the stored table's size, broadcasting the buyers
+    where they are few and splitting a busy user's partition where they are not.
     """
     b = run.bounds
     v = (scan_date_range(views, b["view_start_min"], b["view_end_max"])
          .where(identified("uid") & F.col("productid").isNotNull())
          .select("uid", "productid", "d"))
     stored = materialize(buyers, new_location(buyers.sparkSession, "buyers"))
-    side, small = broadcast_if_small(stored, run.params.max_broadcast_buyers)
-    keys = ["as_of", "uid", "orderdate", "pkg", "bought", "productid", "d"]
-    if small:
-        looked = join_lookback(v, side, run.params.view_days, exclude_bought)
-        counts = looked.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    else:
-        per_day = v.groupBy("uid", "productid", "d").agg(F.count(F.lit(1)).alias("n"))
-        counts = join_lookback(per_day, side, run.params.view_days, exclude_bought).select(*keys, "n")
+    counts = (join_lookback(v, stored, run.params.view_days, exclude_bought)
+              .groupBy("as_of", "uid", "orderdate", "pkg", "bought", "productid", "d").agg(F.count(F.lit(1)).alias("n")))
     p = run.segment(products).select(F.col("productid").alias("p_productid"), "effday",
                                      F.col(attr).alias("viewed"))
     return counts.join(p, (counts["productid"] == p["p_productid"]) & (counts["d"] == p["effday"])).drop(

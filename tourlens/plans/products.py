@@ -13,7 +13,7 @@ from ..functions.levels import decode_level, indicator_below
 from ..functions.text import drop_right
 from ..operators.segment import segment_products
 from ..sources.tables import SCHEMAS, day, identified, scan_date_range, scan_snapshot
-from ..sources.writers import read_partitioned, write_partitions
+from ..sources.writers import read_partitioned, write_day, write_partitions
 
 ATTRIBUTES = ["producttype", "productcategory", "productpattern", "productlevel"]
 SEGMENT_DAYS_SCHEMA = ("productid BIGINT, productcategory STRING, productpattern STRING, "
@@ -140,6 +140,6 @@ def ingest_product_snapshot(spark: SparkSession, products: DataFrame, d, table:
     ``quarantine`` (both partitioned by d, replacing only that day), and returns the
     written partition."""
     clean, bad = validate_product_snapshot(scan_snapshot(products, d))
-    write_partitions(clean, table, ["d"])
-    write_partitions(bad, quarantine, ["d"])
+    write_day(clean, table, day(d))
+    write_day(bad, quarantine, day(d))
     return scan_snapshot(read_partitioned(spark, table, SCHEMAS["product_daily"]), d).select(*PRODUCT_COLUMNS)

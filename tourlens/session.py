@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -12,7 +11,7 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide checkpoint folder named by ``spark.checkpoint.dir``.
 
     Tables a job writes (ingested partitions, current tables, stream output) go
-    below it. A local session without the setting gets a fresh temporary folder;
+    below it. A local session without the setting uses the warehouse folder;
     a cluster session without it is a configuration error, because a machine-local
     folder is not visible to the executors.
     """
@@ -26,8 +25,7 @@ def shared_dir(spark: SparkSession) -> str:
         return path.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the whole cluster")
-    path = tempfile.mkdtemp(prefix="tourlens-")
-    sc.setCheckpointDir(path)
+    sc.setCheckpointDir(spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_work")
     return sc.getCheckpointDir().rstrip("/")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -22,6 +24,11 @@ def write_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> Non
      .parquet(path))
 
 
+def write_day(df: DataFrame, path: str, d: dt.date) -> None:
+    """Writes ``df`` as the partition ``d`` of the table at ``path``, replacing it even when ``df`` is empty."""
+    df.drop("d").hint("rebalance").write.mode("overwrite").parquet(f"{path}/d={d.isoformat()}")
+
+
 def read_partitioned(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Reads a table written by ``write_partitions`` with its declared schema."""
     return spark.read.schema(schema).parquet(path)
