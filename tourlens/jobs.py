@@ -14,7 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .config import RUN_DATE, AnalysisParams
+from .config import ORDER_STATUSES, RUN_DATE, AnalysisParams
 from .plans import cleansing as cln
 from .plans import feed as fd
 from .plans import features as ft
@@ -86,6 +86,27 @@ def top_level_tie_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pref.top_tie_ratio(dist)
 
 
+def preference_by_order_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The preference metrics per order status, cancelled and refunded orders included."""
+    params = dataclasses.replace(PREFERENCE, statuses=ORDER_STATUSES)
+    return pref.preference_by_status(spark, Tables(spark, tables_dir), RUN_DATE, params)
+
+
+def browsed_bought_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much likelier buyers are to book a pattern for each pattern they browsed most."""
+    return pref.browsed_bought_lift(preference_view_distribution(spark, tables_dir))
+
+
+def view_to_order_conversion_by_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of viewed segment products that the same user ordered, by days since the first view."""
+    return pref.conversion_by_lag(Tables(spark, tables_dir), RUN_DATE, PREFERENCE)
+
+
+def fraud_user_view_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Views per day of click-farming users on their fraud days and on other days."""
+    return pref.fraud_user_views(Tables(spark, tables_dir), pref.Run(spark, [RUN_DATE], cln.CLEANSING))
+
+
 def clean_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Completed segment orders of 90 days minus each fraud user's earliest fraud day and agents."""
     return cln.clean_orders(spark, Tables(spark, tables_dir), RUN_DATE, "first_day")

@@ -28,7 +28,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ..config import AGENT_FLAG, LEVEL_CODES, AnalysisParams
-from ..functions.dates import run_table, span
+from ..functions.dates import run_table, span, window_bounds
 from ..operators.joins import (
     exclude_flagged_users,
     exclude_fraud_days,
@@ -328,3 +328,75 @@ def store_report(summary: DataFrame, path: str, params: AnalysisParams) -> None:
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(REPORT_SCHEMA).parquet(path).select(*SUMMARY_COLUMNS, "attr", "order_days")
+
+
+def preference_by_status(spark: SparkSession, tables: Tables, as_of, params: AnalysisParams) -> DataFrame:
+    """The preference metrics for each order status of ``params``: do orders that differ from
+    what the buyer browsed fall through more often?
+
+    A buyer has one order over all statuses together, so each profile has one status.
+    """
+    run = Run(spark, [as_of], params)
+    orders = segment_orders(tables.order_detail, tables.product_daily, run).select("as_of", "uid", "orderstatus")
+    dist = view_distribution(spark, tables, run.dates, params, with_run=True, run=run)
+    profile = preference_profile(dist, attribute_values(params), params.threshold).join(orders, ["as_of", "uid"])
+    out = profile.groupBy("orderstatus").agg(F.count("*").alias("total_orders"), F.sum("share_flag").alias("share_orders"),
+                                             F.sum("top_flag").alias("top_orders"))
+    ratio = lambda part: F.col(part) / F.col("total_orders")
+    return out.select("orderstatus", "total_orders", "share_orders", ratio("share_orders").alias("share_ratio"),
+                      "top_orders", ratio("top_orders").alias("top_ratio"))
+
+
+def browsed_bought_lift(distribution: DataFrame) -> DataFrame:
+    """Per most-browsed value and bought value: how much likelier such users are to buy it than all users.
+
+    A user with tied favourites appears under each of them, and once in the base share.
+    """
+    buyers = distribution.groupBy("bought").agg(F.count_distinct("uid").alias("buyers"))
+    base = buyers.select("bought", (F.col("buyers") / F.sum("buyers").over(Window.partitionBy())).alias("base_share"))
+    pairs = (top_with_ties(distribution, ["uid"], "views").groupBy(F.col("viewed").alias("browsed"), "bought")
+             .agg(F.count("*").alias("users")))
+    shares = (pairs.withColumn("browsed_users", F.sum("users").over(Window.partitionBy("browsed")))
+              .withColumn("share", F.col("users") / F.col("browsed_users")))
+    return (shares.join(base, "bought").withColumn("lift", F.col("share") / F.col("base_share"))
+            .select("browsed", "bought", "users", "browsed_users", "share", "base_share", "lift"))
+
+
+def conversion_by_lag(tables: Tables, as_of, params: AnalysisParams) -> DataFrame:
+    """Of the (user, product) pairs viewed, the share then ordered, by days from first view to the order window.
+
+    A first view inside the window has lag 0. An order counts when it is placed in the window, on
+    or after the first view.
+    """
+    b = window_bounds(as_of, params.order_days, params.view_days)
+    start, end = F.lit(b["order_start"]), F.lit(b["order_end"])
+    viewed = (tables.product_views.where((F.col("d") <= end) & identified("uid") & F.col("productid").isNotNull())
+              .select("uid", "productid", F.col("d").alias("effday")).distinct())
+    segment = segment_products(tables.product_daily, segment_type=params.segment_type, categories=params.categories,
+                               patterns=params.patterns).select("productid", "effday").distinct()
+    pairs = viewed.join(segment, ["productid", "effday"]).groupBy("uid", "productid").agg(F.min("effday").alias("first_view"))
+    bought = (tables.order_detail.where((F.col("d") == F.lit(b["snapshot"])) & F.col("orderstatus").isin(*params.statuses)
+                                        & F.col("orderdate").between(start, end))
+              .groupBy("uid", "pkg").agg(F.max("orderdate").alias("ordered")))
+    out = (pairs.withColumn("pkg", F.col("productid").cast("string")).join(bought, ["uid", "pkg"], "left")
+           .groupBy(F.greatest(F.lit(0), F.datediff(start, "first_view")).alias("lag"))
+           .agg(F.count("*").alias("pairs"), F.count_if(F.col("ordered") >= F.col("first_view")).alias("converted")))
+    return out.withColumn("share", F.col("converted") / F.col("pairs"))
+
+
+def fraud_user_views(tables: Tables, run: Run) -> DataFrame:
+    """Per click-farming user: identified views per day on fraud days and on the other days of the order window."""
+    b = run.bounds
+    days = (b["order_end_max"] - b["order_start_min"]).days + 1
+    fraud = fraud_days(tables.fraud_orders, run, first_day_only=False).where(identified("uid")).select("uid", "orderdate")
+    users = fraud.groupBy("uid").agg(F.count("*").alias("fraud_days"))
+    views = (scan_date_range(tables.product_views, b["order_start_min"], b["order_end_max"]).where(identified("uid"))
+             .groupBy("uid", "d").agg(F.count("*").alias("n")))
+    marked = views.join(fraud.toDF("uid", "d").withColumn("fraud", F.lit(True)), ["uid", "d"], "left")
+    seen = marked.groupBy("uid").agg(F.sum(F.when(F.col("fraud"), F.col("n"))).alias("on"),
+                                     F.sum(F.when(F.col("fraud").isNull(), F.col("n"))).alias("off"))
+    return (users.join(seen, "uid", "left").fillna(0, ["on", "off"])
+            .withColumn("other_days", F.lit(days) - F.col("fraud_days"))
+            .select("uid", "fraud_days", "other_days", F.col("on").alias("fraud_day_views"), F.col("off").alias("other_day_views"),
+                    (F.col("on") / F.col("fraud_days")).alias("fraud_daily_views"),
+                    F.try_divide("off", "other_days").alias("other_daily_views")))

@@ -163,3 +163,77 @@ FROM u
 """
 
 CATEGORY_PREFERENCE_SUMMARY_SQL = summary_sql("2026-10-01", attr="productcategory", values=_CATEGORIES)
+
+
+_ANY_STATUS = """'处理中', '未提交', '已成交(部分退订)', '待处理', '已成交(全部退订)', '已成交', '已取消', '已收款'"""
+
+PREFERENCE_BY_ORDER_STATUS_SQL = f"""
+WITH seg AS (
+  SELECT productid, productpattern, d - 1 AS effday FROM product_daily
+  WHERE producttype = 'L' AND productcategory IN ('国内旅游', '出境旅游', '境内N日游', '境外N日游')
+    AND productpattern IN ('跟团游', '私家团', '当地参团', '当地组团', '独立成团', '半自助游')
+), ord AS (
+  SELECT o.uid, o.orderdate, o.orderstatus, s.productid, s.productpattern AS bought
+  FROM order_detail o JOIN seg s ON o.pkg = CAST(s.productid AS VARCHAR) AND o.orderdate = s.effday
+  WHERE o.d = DATE '2026-09-30' AND o.orderdate BETWEEN DATE '2026-09-20' AND DATE '2026-09-29'
+    AND o.orderstatus IN ({_ANY_STATUS})
+), single AS (SELECT * FROM ord WHERE uid IN (SELECT uid FROM ord GROUP BY uid HAVING count(*) = 1)),
+seen AS (
+  SELECT o.uid, o.orderstatus, o.bought, s.productpattern AS viewed, count(*) AS n
+  FROM single o JOIN product_views v ON v.uid = o.uid AND v.uid <> '' AND v.productid <> o.productid
+    AND v.d BETWEEN o.orderdate - 6 AND o.orderdate
+  JOIN seg s ON s.productid = v.productid AND s.effday = v.d GROUP BY ALL
+), prof AS (
+  SELECT uid, orderstatus, sum(n) AS total, max(n) AS top, coalesce(sum(n) FILTER (viewed = bought), 0) AS own
+  FROM seen GROUP BY uid, orderstatus
+)
+SELECT orderstatus, count(*) AS total_orders, count(*) FILTER (own / total >= 0.2) AS share_orders,
+  share_orders / total_orders AS share_ratio, count(*) FILTER (own = top) AS top_orders, top_orders / total_orders AS top_ratio
+FROM prof GROUP BY orderstatus
+"""
+
+BROWSED_BOUGHT_LIFT_SQL = f"""
+WITH dist AS ({PATTERN_DISTRIBUTION_SQL}),
+fav AS (SELECT * FROM dist d WHERE views = (SELECT max(views) FROM dist e WHERE e.uid = d.uid)),
+users AS (SELECT count(DISTINCT uid) AS n FROM dist),
+base AS (SELECT bought, count(DISTINCT uid) / (SELECT n FROM users) AS base_share FROM dist GROUP BY bought),
+pair AS (SELECT viewed AS browsed, bought, count(*) AS users FROM fav GROUP BY ALL),
+all_of AS (SELECT viewed AS browsed, count(*) AS browsed_users FROM fav GROUP BY ALL)
+SELECT browsed, bought, users, browsed_users, users / browsed_users AS share, base_share, share / base_share AS lift
+FROM pair JOIN all_of USING (browsed) JOIN base USING (bought)
+"""
+
+CONVERSION_BY_LAG_SQL = """
+WITH first AS (
+  SELECT v.uid, v.productid, min(v.d) AS first_view FROM product_views v
+  WHERE v.d <= DATE '2026-09-29' AND v.uid <> '' AND EXISTS (
+    SELECT 1 FROM product_daily p WHERE p.productid = v.productid AND p.d - 1 = v.d AND p.producttype = 'L'
+      AND p.productcategory IN ('国内旅游', '出境旅游', '境内N日游', '境外N日游')
+      AND p.productpattern IN ('跟团游', '私家团', '当地参团', '当地组团', '独立成团', '半自助游'))
+  GROUP BY ALL
+), marked AS (
+  SELECT CAST(greatest(0, DATE '2026-09-20' - first_view) AS INTEGER) AS lag, EXISTS (
+    SELECT 1 FROM order_detail o WHERE o.d = DATE '2026-09-30' AND o.uid = f.uid AND o.orderstatus = '已成交'
+      AND o.pkg = CAST(f.productid AS VARCHAR) AND o.orderdate BETWEEN DATE '2026-09-20' AND DATE '2026-09-29'
+      AND o.orderdate >= f.first_view) AS hit
+  FROM first f
+)
+SELECT lag, count(*) AS pairs, count(*) FILTER (hit) AS converted, converted / pairs AS share FROM marked GROUP BY lag
+"""
+
+FRAUD_USER_VIEWS_SQL = """
+WITH fraud AS (
+  SELECT DISTINCT uid, orderdate FROM fraud_orders
+  WHERE d = DATE '2026-09-30' AND uid <> '' AND orderdate BETWEEN DATE '2026-07-02' AND DATE '2026-09-29'
+    AND productcategoryname IN ('国内旅游', '出境旅游', '境内N日游', '境外N日游')
+    AND productpatternname IN ('跟团游', '私家团', '当地参团', '当地组团', '独立成团', '半自助游')
+), days AS (SELECT uid, count(*) AS fraud_days FROM fraud GROUP BY uid),
+seen AS (
+  SELECT v.uid, count(*) FILTER (f.uid IS NOT NULL) AS hot, count(*) FILTER (f.uid IS NULL) AS cold
+  FROM product_views v LEFT JOIN fraud f ON f.uid = v.uid AND f.orderdate = v.d
+  WHERE v.d BETWEEN DATE '2026-07-02' AND DATE '2026-09-29' GROUP BY v.uid
+)
+SELECT uid, fraud_days, 90 - fraud_days AS other_days, coalesce(hot, 0) AS fraud_day_views, coalesce(cold, 0) AS other_day_views,
+  coalesce(hot, 0) / fraud_days AS fraud_daily_views, coalesce(cold, 0) / nullif(90 - fraud_days, 0) AS other_daily_views
+FROM days LEFT JOIN seen USING (uid)
+"""
