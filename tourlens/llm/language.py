@@ -111,15 +111,36 @@ def forward_backward(scores: np.ndarray, first: np.ndarray, change: np.ndarray)
     return forward / forward.sum(1, keepdims=True)
 
 
+def _learned_words(texts: list[str], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The words of all texts as numbers, the features of each number and where they start, and each word's label."""
+    known, words, features, counts, owner = np.zeros(0, np.uint64), [], [], [], []
+    rows = pa.RecordBatch.from_arrays([pa.array(texts, pa.string()), pa.array(labels)], ["text", "label"])
+    for part in text_slices([rows], size=500_000):
+        found = letter_runs(part["text"])
+        hashes = run_hashes(_BYTE_VALUES[found.data], found.start, found.end)
+        distinct, sample = np.unique(hashes, return_index=True)
+        new = ~np.isin(distinct, known)
+        if new.any():
+            numbers, at = word_features(found.data, found.start[sample[new]], found.end[sample[new]])
+            features.append(numbers.astype(np.int32))
+            counts.append(np.diff(np.append(at, len(numbers))))
+            known = np.concatenate((known, distinct[new]))
+        words.append(hashes)
+        owner.append(np.repeat(part["label"].to_numpy(), found.counts()))
+    if not len(known):
+        none = np.zeros(0, np.int64)
+        return none, none, none, none
+    order = np.argsort(known)
+    number = order[np.searchsorted(known, np.concatenate(words), sorter=order)].astype(np.int32)
+    counts = np.concatenate(counts)
+    return number, np.concatenate(features), np.cumsum(counts) - counts, np.concatenate(owner)
+
+
 def fit(texts: list[str], labels: list[str], seed: int = 3) -> LanguageModel:
     """Maximize the conditional likelihood of spliced sequences by adaptive gradient steps."""
     languages = sorted(set(labels))
-    found = letter_runs(pa.array(texts, pa.large_string()))
-    hashes = run_hashes(_BYTE_VALUES[found.data], found.start, found.end)
-    _, sample, word = np.unique(hashes, return_index=True, return_inverse=True)
-    features, at = word_features(found.data, found.start[sample], found.end[sample])
+    words, features, at, owner = _learned_words(texts, np.searchsorted(languages, labels))
     n_features = np.diff(np.append(at, len(features)))
-    owner = np.repeat(np.searchsorted(languages, labels), found.counts())
     streams = [np.flatnonzero(owner == k) for k in range(len(languages))]
     usable = np.array([k for k, s in enumerate(streams) if len(s)])
     model = LanguageModel(languages, np.zeros((len(languages), 1 << FEATURE_BITS), np.float32),
@@ -139,7 +160,7 @@ def fit(texts: list[str], labels: list[str], seed: int = 3) -> LanguageModel:
         place = (rng.random(stretch[-1] + 1)[stretch] * sizes).astype(np.int64) + np.arange(len(stretch))
         items = np.empty(len(stretch), np.int64)
         for k in usable:
-            items[label == k] = word[streams[k][place[label == k] % len(streams[k])]]
+            items[label == k] = words[streams[k][place[label == k] % len(streams[k])]]
 
         distinct, which = np.unique(items, return_inverse=True)
         n = n_features[distinct]
