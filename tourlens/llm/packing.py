@@ -28,6 +28,10 @@ BITS = 12
 REMEMBERED = 2_000_000
 
 _BYTE_VALUES = np.random.Generator(np.random.PCG64(99)).integers(1, 2**64, 256, dtype=np.uint64)
+_LETTER, _MARK = np.zeros(256, bool), np.zeros(256, bool)
+_LETTER[65:91] = _LETTER[97:123] = True
+_MARK[33:127] = ~_LETTER[33:127]
+_MARK[48:58] = False
 
 
 def hilbert_keys(points: np.ndarray, bits: int) -> np.ndarray:
@@ -69,8 +73,9 @@ def curve_keys(texts: pa.Array) -> np.ndarray:
 class PieceEncoder:
     """Token ids of many texts by a byte-level BPE tokenizer, each distinct piece encoded once.
 
-    Such a tokenizer always starts a new pre-token at a space that a visible character follows, so
-    the ids of a text are those of its pieces from one such space to the next.
+    Such a tokenizer always starts a new pre-token at a space that a visible character follows, and
+    at a punctuation mark after a letter, so the ids of a text are those of its pieces between
+    such places.
     """
 
     def __init__(self, path_or_json: str):
@@ -80,6 +85,7 @@ class PieceEncoder:
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         for token, i in vocabulary.items():
             self.token_bytes[i] = len(token)  # one character stands for each byte
+        self.letter = len(self.tokenizer.encode(" a").ids)
         self.forget()
 
     def forget(self) -> None:
@@ -88,16 +94,23 @@ class PieceEncoder:
         self.ids = np.zeros(0, np.uint16 if len(self.token_bytes) <= 1 << 16 else np.uint32)
 
     def _learn(self, hashes: np.ndarray, pieces: list[bytes]) -> None:
-        """Pieces that start with a space are encoded as one text; its tokens end where they end."""
-        spaced = np.array([p[:1] == b" " for p in pieces], bool)
-        order = np.concatenate((np.flatnonzero(spaced), np.flatnonzero(~spaced)))
-        lead = int(spaced.sum())
-        texts = [b"".join(pieces[i] for i in order[a:a + 2000][:max(0, lead - a)]).decode() for a in range(0, lead, 2000)]
-        encoded = self.tokenizer.encode_batch_fast(texts + [pieces[i].decode() for i in order[lead:]], add_special_tokens=False)
+        """Many pieces are encoded as one text; its tokens end where they end.
+
+        A piece that starts with a mark follows a letter there, which is then passed over. One that
+        starts otherwise begins a text, and is encoded alone.
+        """
+        first = np.array([p[0] for p in pieces], np.uint8)
+        joined = (first == 32) | _MARK[first]
+        order = np.concatenate((np.flatnonzero(joined), np.flatnonzero(~joined)))
+        lead = int(joined.sum())
+        before = _MARK[first[order]] & (np.arange(len(order)) < lead)
+        parts = [(b" a" if mark else b"") + pieces[i] for i, mark in zip(order, before)]
+        texts = [b"".join(parts[a:min(a + 2000, lead)]).decode() for a in range(0, lead, 2000)]
+        encoded = self.tokenizer.encode_batch_fast(texts + [p.decode() for p in parts[lead:]], add_special_tokens=False)
         ids = np.concatenate([np.array(e.ids, np.int64) for e in encoded])
         ends = np.cumsum(self.token_bytes[ids])
-        stops = np.searchsorted(ends, np.cumsum([len(pieces[i]) for i in order])) + 1
-        starts = np.concatenate(([0], stops[:-1]))
+        stops = np.searchsorted(ends, np.cumsum([len(p) for p in parts])) + 1
+        starts = np.concatenate(([0], stops[:-1])) + before * self.letter
         known = np.concatenate((self.known, hashes[order]))
         at, n = np.concatenate((self.at, starts + len(self.ids))), np.concatenate((self.n, stops - starts))
         by = np.argsort(known)
@@ -114,6 +127,7 @@ class PieceEncoder:
         # 0xC2 and 0xE1 to 0xE3 may start a wide white space character.
         opens[:-1] = (data[:-1] == 32) & (after > 32) & (after != 0xC2) & ((after < 0xE1) | (after > 0xE3))
         opens[offsets[1:-1][offsets[1:-1] > 0] - 1] = False
+        opens[1:] |= _MARK[after] & _LETTER[data[:-1]]
         opens[offsets[:-1][offsets[:-1] < len(data)]] = True
         start = np.flatnonzero(opens)
         end = np.append(start[1:], len(data))
