@@ -25,7 +25,7 @@ DIMENSIONS = 4
 BITS = 12
 
 # Distinct pieces of text whose ids a worker remembers; beyond it, it starts afresh.
-REMEMBERED = 2_000_000
+REMEMBERED = 600_000
 
 _BYTE_VALUES = np.random.Generator(np.random.PCG64(99)).integers(1, 2**64, 256, dtype=np.uint64)
 _LETTER, _MARK = np.zeros(256, bool), np.zeros(256, bool)
@@ -90,7 +90,7 @@ class PieceEncoder:
 
     def forget(self) -> None:
         self.known = np.zeros(0, np.uint64)
-        self.at, self.n = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.at, self.n = np.zeros(0, np.int32), np.zeros(0, np.int32)
         self.ids = np.zeros(0, np.uint16 if len(self.token_bytes) <= 1 << 16 else np.uint32)
 
     def _learn(self, hashes: np.ndarray, pieces: list[bytes]) -> None:
@@ -112,7 +112,8 @@ class PieceEncoder:
         stops = np.searchsorted(ends, np.cumsum([len(p) for p in parts])) + 1
         starts = np.concatenate(([0], stops[:-1])) + before * self.letter
         known = np.concatenate((self.known, hashes[order]))
-        at, n = np.concatenate((self.at, starts + len(self.ids))), np.concatenate((self.n, stops - starts))
+        at = np.concatenate((self.at, (starts + len(self.ids)).astype(np.int32)))
+        n = np.concatenate((self.n, (stops - starts).astype(np.int32)))
         by = np.argsort(known)
         self.known, self.at, self.n = known[by], at[by], n[by]
         self.ids = np.concatenate((self.ids, ids.astype(self.ids.dtype)))
@@ -141,7 +142,7 @@ class PieceEncoder:
             self._learn(distinct[new], [raw[start[i]:end[i]] for i in first[new]])
         row = np.searchsorted(self.known, distinct)[which]
         n = self.n[row]
-        total = np.concatenate(([0], np.cumsum(n)))
+        total = np.concatenate(([0], np.cumsum(n, dtype=np.int64)))
         ids = self.ids[np.repeat(self.at[row] - total[:-1], n) + np.arange(total[-1])]
         return ids, total[np.searchsorted(start, offsets)]
 
@@ -152,7 +153,7 @@ _encoders: dict[int, PieceEncoder] = {}
 def _tokenize(tokenizer):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoders.get(hash(tokenizer.value)) or _encoders.setdefault(hash(tokenizer.value), PieceEncoder(tokenizer.value))
-        for part in text_slices(batches):
+        for part in text_slices(batches, size=1_000_000):
             ids, at = encoder.encode(part["text"])
             rows = [ids[a:b].tobytes() for a, b in zip(at, at[1:])]
             yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(curve_keys(part["text"])), pa.array(rows, pa.binary())],
