@@ -23,6 +23,12 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return least.toDF("a", "b").union(moved).distinct()
 
 
+def _settled(stars: DataFrame) -> bool:
+    """Whether every node is either a root or linked to one root only."""
+    ends = stars.select(F.col("a").alias("node"), F.lit(1).alias("up")).union(stars.select("b", F.lit(0)))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.count("*").alias("n")).where("up > 0 AND n > 1").count() == 0
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Columns ``id`` and ``component`` (the least id reachable) for every node with an edge.
 
@@ -34,12 +40,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     a, b = edges.columns
     stars = stored(edges.where(F.col(a) != F.col(b))
                    .select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct(), "links")
-    state = None
-    while True:
-        now = stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state or not now[0]:
-            break
-        state = now
+    while not _settled(stars):
         stars = stored(_small_star(_large_star(stars)), "links")
     roots = stars.select(F.col("b").alias("a"), "b").distinct()
     return stars.union(roots).toDF("id", "component")

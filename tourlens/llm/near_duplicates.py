@@ -187,7 +187,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
              .select("id", F.col("component").alias("cluster"), F.least("part", "other").alias("one"),
                      F.greatest("part", "other").alias("two")).join(sets, "id"))
     more = stored(cells.groupBy("cluster", "one", "two").applyInArrow(_link_in_block(percent), "a long, b long"), "links")
-    merged = connected_components(links.union(more))
+    merged = connected_components(parts.union(more))
 
     by_set = distinct.join(merged, "id", "left").select("key_a", "key_b", F.coalesce("component", "id").alias("component"))
     return (sketch.drop("signature").join(by_set, ["key_a", "key_b"], "left")
