@@ -67,6 +67,19 @@ def test_ingest_lands_each_row_once_and_flags_late(spark):
     assert os.path.isdir(os.path.join(out, "d=2026-09-01"))
 
 
+def test_ingest_writes_few_files_per_day(spark):
+    base = tempfile.mkdtemp(prefix="tourlens-stream-test-")
+    landing, out, ckpt = (os.path.join(base, x) for x in ("landing", "out", "checkpoint"))
+    # Made-up views of two days, mixed in twelve files.
+    rows = [(f"u{i}", i, f"2026-09-0{1 + i % 2}", f"2026-09-0{1 + i % 2} 10:00:00") for i in range(240)]
+    _views(spark, rows).repartition(12).write.parquet(landing)
+    sv.run_until_idle(sv.start_ingest(spark, landing, out, ckpt, every="1 second", files_per_day=2))
+    for day in ("2026-09-01", "2026-09-02"):
+        files = [f for f in os.listdir(os.path.join(out, f"d={day}")) if f.endswith(".parquet")]
+        assert 1 <= len(files) <= 2
+    assert sv.read_output(spark, out, sv.LANDED_SCHEMA).count() == 240
+
+
 def test_enrich_equals_batch(spark):
     products = _products(spark)
     out = _run(spark, lambda landing, o, c: sv.start_enrich(spark, landing, products, o, c, every="1 second",

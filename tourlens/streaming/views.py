@@ -98,10 +98,18 @@ def flag_late(views: DataFrame) -> DataFrame:
 
 
 def start_ingest(spark: SparkSession, landing: str, table: str, checkpoint: str, every: str = "5 seconds",
-                 max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Lands raw views in a views table partitioned by ``d``, late rows flagged and kept."""
+                 max_files_per_trigger: int | None = None, files_per_day: int = 8) -> StreamingQuery:
+    """Lands raw views in a views table partitioned by ``d``, late rows flagged and kept.
+
+    A micro-batch writes at most ``files_per_day`` files for each day it holds, and a
+    busy day is spread over as many tasks.
+    """
+    def by_day(views: DataFrame) -> DataFrame:
+        part = F.pmod(F.xxhash64("uid", "productid", "vtime"), F.lit(files_per_day))
+        return flag_late(views).repartition("d", part)
+
     views = read_view_stream(spark, landing, max_files_per_trigger)
-    return stream_transform(views, flag_late, "parquet", table, checkpoint, every, partition_by=["d"])
+    return stream_transform(views, by_day, "parquet", table, checkpoint, every, partition_by=["d"])
 
 
 def running_counts(views: DataFrame) -> DataFrame:
