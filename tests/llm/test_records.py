@@ -44,6 +44,15 @@ def test_pseudonyms_keep_format_and_link_equal_values(spark):
     assert replaced(spark, ["118.65.158.3"], "other") != replaced(spark, ["118.65.158.3"])
 
 
+@pytest.mark.parametrize("value, form", {
+    "+1 (017) 555-7713": r"\+1 \(0\d\d\) \d{3}-\d{4}", "(212) 555-0142": r"\(2\d\d\) \d{3}-\d{4}",
+    "112-555-0142": r"1\d\d-\d{3}-\d{4}", "1-800-555-0142": r"1-8\d\d-\d{3}-\d{4}", "2125550142": r"2\d{9}"}.items())
+def test_phone_numbers_with_any_area_code_and_without_country_code(spark, value, form):
+    # Invented numbers.
+    (text, n), = replaced(spark, [f"call {value}."])
+    assert re.fullmatch(f"call {form}\\.", text) and n == 1 and value not in text
+
+
 def test_pseudonyms_are_distinct(spark):
     addresses = [f"10.0.{i}.{j}" for i in range(8) for j in range(50)]
     dates = [f"20{i:02}-{j:02}-01" for i in range(30) for j in range(1, 13)]

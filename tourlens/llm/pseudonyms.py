@@ -20,7 +20,11 @@ ROUNDS = 10
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9](?:[A-Za-z0-9-]*+\.)++[A-Za-z]{2,}+",
     "secret": r"(?i:(?<![a-z])(?:password|passwd|secret|token|api_?key)\s{0,3}[=:]\s{0,3}[\"']?[A-Za-z0-9+/_-]{8,}+)",
-    "phone": r"(?<![\w+])\+1[ .-]?(?:\([2-9]\d{2}\)|[2-9]\d{2})[ .-]?\d{3}[ .-]?\d{4}(?!\d)",
+    # With +1, with an area code set apart, or as bare digits; those are most often other numbers,
+    # so only area codes and exchanges in use count there. Other countries' numbers are left out.
+    "phone": r"(?:(?<![\w+])|(?=\())(?:\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\d)"
+             r"|(?<!\d[.-]|\+\d{1,3}[ .-]?)(?:(?:1[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]?\d{4}(?!\d|-\d)"
+             r"|1?[2-9]\d{2}[2-9]\d{6}(?!\w|[.-]\d)))",
     "address": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\d|\.\d)",
     "social": r"(?<![\d-])(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?![\d-])",
     "date": r"(?<![\d-])(?:19|20)\d{2}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\d-])",
@@ -114,8 +118,8 @@ def pseudonym(value: Column, key: str) -> Column:
     card = _let(body, lambda d: F.filter(
         F.transform(F.sequence(F.lit(0), F.lit(9)), lambda c: F.concat(d, c.cast("string"))), _luhn)[0])
 
-    # Country code and the first digit of the area code keep a phone number dialable.
-    phone = F.concat(F.substring(digits, 1, 2), _digits(F.substring(digits, 3, 9), tweak("phone")))
+    # The country code, if any, and the first digit of the area code stay.
+    phone = F.concat(F.substring(digits, F.lit(1), F.length(digits) - 9), _digits(F.substring(digits, -9, 9), tweak("phone")))
     social = F.concat(F.substring(digits, 1, 1), _digits(F.substring(digits, 2, 8), tweak("social")))
     refilled = lambda characters: _let(characters, lambda c: _refill(value, c))
     name = F.regexp_extract(value, r"^(.*?@|.*?[=:]\s*[\"']?)(.*)$", 1)
