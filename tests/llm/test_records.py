@@ -53,6 +53,13 @@ def test_phone_numbers_with_any_area_code_and_without_country_code(spark, value,
     assert re.fullmatch(f"call {form}\\.", text) and n == 1 and value not in text
 
 
+def test_addresses_before_a_full_stop(spark):
+    # Invented addresses; the last has more labels than a host name can.
+    got = replaced(spark, ["write to ann@mail.example.com.", "ann@mail.example.com.2 of them", "bo@" + "a." * 50_000 + "com."])
+    assert re.fullmatch(r"write to [a-z]{3}@mail\.example\.com\.", got[0][0]) and "ann" not in got[0][0] + got[1][0]
+    assert [n for _, n in got] == [1, 1, 0]
+
+
 def test_pseudonyms_are_distinct(spark):
     addresses = [f"10.0.{i}.{j}" for i in range(8) for j in range(50)]
     dates = [f"20{i:02}-{j:02}-01" for i in range(30) for j in range(1, 13)]

@@ -18,7 +18,7 @@ ROUNDS = 10
 # What is looked for. Lookbehinds keep a match from starting inside a longer run, which also
 # keeps the search linear on very long words.
 PATTERNS = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9](?:[A-Za-z0-9-]*+\.)++[A-Za-z]{2,}+",
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@(?=[A-Za-z0-9])(?:[A-Za-z0-9-]++\.){1,127}[A-Za-z]{2,}+",
     "secret": r"(?i:(?<![a-z])(?:password|passwd|secret|token|api_?key)\s{0,3}[=:]\s{0,3}[\"']?[A-Za-z0-9+/_-]{8,}+)",
     # With +1, with an area code set apart, or as bare digits; those are most often other numbers,
     # so only area codes and exchanges in use count there. Other countries' numbers are left out.
