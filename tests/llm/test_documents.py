@@ -88,6 +88,13 @@ def test_taken_texts_hold_the_taken_words(docs):
     assert got == taken
 
 
+def test_rows_without_an_id_of_their_own_are_taken_each(spark):
+    texts = [" ".join(f"{i}w{k}" for k in range(32 * (i % 3 + 1))) for i in range(9)]
+    rows = spark.createDataFrame([([None, 7, i][i // 3], t, "a") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    got = take_mix(rows, cycled_weights(rows), share=2.0).collect()
+    assert collections.Counter((r["doc_id"], r["text"]) for r in got) == {([None, 7, i][i // 3], t): 2 for i, t in enumerate(texts)}
+
+
 def test_packing_is_a_round_trip_without_padding(docs, texts):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
         json = f.read()

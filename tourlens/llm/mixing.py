@@ -62,8 +62,9 @@ def apportion(parties: DataFrame, group: list[str], key: list[str], votes: str,
             .select(*parties.columns, (F.col("sure") + F.col("more")).alias("quota")))
 
 
-def mix_sources(docs: DataFrame, weights: DataFrame, share: float = 1.5, most: int = 2, seed: int = 17) -> DataFrame:
-    """One row per document: ``doc_id, source, size, source_size, target, taken``.
+def mix_sources(docs: DataFrame, weights: DataFrame, share: float = 1.5, most: int = 2, seed: int = 17,
+                keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per document: ``doc_id, source, size, source_size, target, taken``, and the columns ``keep``.
 
     ``weights`` has one row per source: ``source`` and a positive ``weight``. ``target`` is what
     the mix should take from the document's source (see ``source_targets``), ``taken`` the
@@ -75,10 +76,10 @@ def mix_sources(docs: DataFrame, weights: DataFrame, share: float = 1.5, most: i
     up. The same input and seed give the same mix.
 
     A null text has size 0; a null source is a source like others, and one that ``weights``
-    lacks takes part with weight 1. Rows may repeat.
+    lacks takes part with weight 1. Rows may repeat; ``keep`` orders those of one doc_id and size.
     """
     sized = stored(docs.select(
-        "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long").alias("size"))
+        *keep, "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long").alias("size"))
         .withColumn("order", F.xxhash64(F.lit(seed), "doc_id", "size")), "sizes")
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     sources = totals.join(weights.toDF("name", "weight"), F.col("source").eqNullSafe(F.col("name")), "left").drop("name")
@@ -94,27 +95,33 @@ def mix_sources(docs: DataFrame, weights: DataFrame, share: float = 1.5, most: i
     quotas = (apportion(shards, ["source"], ["shard"], "shard_size", F.col("blocks"))
               .select(F.col("source").alias("name"), F.col("shard").alias("part"), "shard_size",
                       F.least(F.col("quota") * BLOCK_WORDS, F.col("shard_size") * most).alias("words")))
-    line = W.partitionBy("source", "shard").orderBy("order", "doc_id", "size").rowsBetween(W.unboundedPreceding, -1)
+    line = W.partitionBy("source", "shard").orderBy("order", "doc_id", "size", *keep).rowsBetween(W.unboundedPreceding, -1)
     placed = (dealt.withColumn("start", F.coalesce(F.sum("size").over(line), F.lit(0)))
               .join(quotas, own & (F.col("shard") == F.col("part"))))
     rest = F.col("words") % F.col("shard_size") - F.col("start")
     taken = F.floor(F.col("words") / F.col("shard_size")) * F.col("size") + F.greatest(F.lit(0), F.least("size", rest))
     return placed.select("doc_id", "source", "size", "source_size", "target",
-                         F.when(F.col("size") > 0, taken).otherwise(0).cast("long").alias("taken"))
+                         F.when(F.col("size") > 0, taken).otherwise(0).cast("long").alias("taken"), *keep)
 
 
 def take_mix(docs: DataFrame, weights: DataFrame, **options) -> DataFrame:
     """``docs`` as the mix of ``mix_sources`` takes them: whole copies, then a beginning for what is left.
 
-    A document that is taken more than once gives several rows. ``doc_id`` tells documents
-    apart; the whole words that a beginning holds keep the white space between them.
+    A document that is taken more than once gives several rows. Every row is a document of its
+    own, also where ``doc_id`` is null or repeats; the whole words that a beginning holds keep
+    the white space between them.
     """
-    taken = mix_sources(docs, weights, **options).where("taken > 0").select("doc_id", F.struct("size", "taken").alias("_mix"))
+    # Rows are told apart by a number that is stored once. It depends on how they are dealt to
+    # partitions, so a hash of their content comes before it in the order of the mix.
+    content = [f.name for f in docs.schema if "map<" not in f.dataType.simpleString()]
+    rows = stored(docs.withColumns({"_content": F.xxhash64(*content), "_row": F.monotonically_increasing_id()}), "rows")
+    taken = (mix_sources(rows, weights, keep=("_content", "_row"), **options).where("taken > 0")
+             .select("_row", F.struct("size", "taken").alias("_mix")))
     part = F.col("_mix.taken") % F.col("_mix.size")
     whole = F.array_repeat(F.lit(None).cast("long"), F.floor(F.col("_mix.taken") / F.col("_mix.size")).cast("int"))
     copies = F.concat(whole, F.when(part > 0, F.array(part)).otherwise(F.array().cast("array<long>")))
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.join(taken, "doc_id").select(*docs.columns, F.explode(copies).alias("_words")).mapInArrow(_beginnings, kinds)
+    return rows.join(taken, "_row").select(*docs.columns, F.explode(copies).alias("_words")).mapInArrow(_beginnings, kinds)
 
 
 def _beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
