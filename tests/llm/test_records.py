@@ -145,3 +145,17 @@ def test_vector_links_match_all_pairs(vectors):
     want = {i: (int(linked[i].sum()) - 1, int(root[i]), bool(root[i] == i)) for i in range(len(live))}
     assert got == want | {r[0]: (0, r[0], True) for r in rows if r[0] >= 1000}
     assert vector_duplicates(df.where("false")).count() == 0
+
+
+def test_links_of_a_large_label_match_all_pairs(spark, monkeypatch):
+    """A label that is cut into many blocks, without any clusters that would keep near vectors together."""
+    monkeypatch.setattr("tourlens.llm.vector_duplicates.GRAPH", 100)
+    monkeypatch.setattr("tourlens.llm.vector_duplicates.BLOCK_NUMBERS", 6_400)
+    rng = np.random.default_rng(8)
+    base = rng.normal(size=(1000, 64))
+    data = np.concatenate([base, base + 0.36 * rng.normal(size=base.shape)])
+    unit = data / np.linalg.norm(data, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.93).sum(1) - 1
+    df = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(data)], "vec_id long, embedding array<double>, label int")
+    got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in vector_duplicates(df).collect()}
+    assert got == {i: (n, i % 1000 if n else i) for i, n in enumerate(links)} and 500 < links.sum() < 2000

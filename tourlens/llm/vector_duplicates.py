@@ -1,11 +1,12 @@
 """Near-duplicate vectors through flat neighbour graphs.
 
-Vectors are dealt to overlapping shards around pivots. Each shard gets a graph in which a
-vector keeps near neighbours in different directions (robust pruning). A greedy search from
-the shard's medoid and from the vector's own place finds where its neighbours lie, and
-expands from neighbour to neighbour for as long as they are within range. An audit compares
-a part of every shard with an exact search; a shard in which a link was missed is searched
-exactly.
+Vectors of one label and length are compared with each other. Up to a few thousand get a graph
+in which a vector keeps near neighbours in different directions (robust pruning). A greedy
+search from the medoid and from the vector's own place finds where its neighbours lie, and
+expands from neighbour to neighbour for as long as they are within range. An audit compares a
+part of them with an exact search; where a link was missed, all are searched exactly. More
+vectors are cut into blocks, and every pair of blocks is compared exactly, so that no pair
+is left out.
 """
 
 from __future__ import annotations
@@ -19,14 +20,14 @@ from tourlens.llm.components import connected_components
 from tourlens.llm.storage import stored
 from tourlens.llm.vectors import matrix, usable
 
-# Vectors around one pivot on average, and vectors of a larger shard that meet in one task.
-SHARD, BLOCK = 4_000, 3_000
-# Shards in which a vector takes part; most pivots at all (a sample that is sent to all tasks).
-OVERLAP, PIVOTS = 4, 4_096
+# Most vectors that a graph is made for, and numbers in the vectors of one block beyond that.
+GRAPH, BLOCK_NUMBERS = 4_000, 2_000_000
 
 DEGREE, CONSIDERED, SPREAD = 24, 48, 1.2
 BEAM, HOPS = 16, 24
 AUDITED = 128
+# Pairs that an exact comparison looks at in one step.
+PAIRS = 4_000_000
 
 
 def robust_pruned_graph(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -117,46 +118,47 @@ def _roots(n: int, pairs: np.ndarray) -> np.ndarray:
         root = now
 
 
+def block_links(unit: np.ndarray, copies: np.ndarray, least: float, one: np.ndarray, two: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links of each row and its root, by all pairs of a row in ``one`` and a row in ``two``.
+
+    The two hold the same rows or none in common. Pairs are used up step by step, so that
+    memory stays bounded where nearly all are linked.
+    """
+    n, same = len(unit), np.array_equal(one, two)
+    links, root = np.zeros(n), np.arange(n)
+    others = unit[two].T
+    step = max(1, PAIRS // max(1, len(two)))
+    for a in range(0, len(one), step):
+        x, y = np.nonzero(unit[one[a:a + step]] @ others >= least)
+        x, y = one[a + x], two[y]
+        x, y = x[x != y], y[x != y]
+        links += np.bincount(x, copies[y], n)
+        if not same:
+            links += np.bincount(y, copies[x], n)
+        x, y = np.divmod(np.unique(root[x] * n + root[y]), n)
+        if (x != y).any():
+            root = _roots(n, np.stack([np.append(x, y), np.append(y, x)], 1))[root]
+    return links, root
+
+
 def _link(least: float):
     def run(cell: pa.Table) -> pa.Table:
         cell = cell.sort_by("id").combine_chunks()
-        vectors = matrix(cell["vector"])
-        unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        unit = matrix(cell["vector"])
+        unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+        ids, copies, part, one, two = (cell[c].to_numpy() for c in ("id", "copies", "part", "one", "two"))
         every = np.arange(len(unit))
-        pairs = range_search(unit, robust_pruned_graph(unit), least, every)
-        audited = every[::max(1, len(every) // AUDITED)]
-        if len(exact_search(unit, least, audited)) > np.isin(pairs[:, 0], audited).sum():
-            pairs = exact_search(unit, least, every)
-
-        # A pair that meets in several shards or blocks counts in the first.
-        homes = np.array(cell["shards"].to_pylist())
-        part, one, two = (cell[c].to_numpy() for c in ("part", "one", "two"))
-        common = np.full(len(pairs), np.iinfo(np.int64).max)
-        for i in range(homes.shape[1]):
-            mine = homes[pairs[:, 0], i]
-            shared = (mine >= 0) & (homes[pairs[:, 1]] == mine[:, None]).any(1)
-            common = np.where(shared, np.minimum(common, mine), common)
-        across = np.minimum(part[pairs[:, 0]], part[pairs[:, 1]]) == one[0]
-        across &= np.maximum(part[pairs[:, 0]], part[pairs[:, 1]]) == two[0]
-        counted = pairs[(common == cell["shard"][0].as_py()) & across]
-        links = np.bincount(counted[:, 0], cell["copies"].to_numpy()[counted[:, 1]], len(unit)).astype(np.int64)
-        ids = cell["id"].to_numpy()
-        return pa.table({"id": ids, "links": links, "root": ids[_roots(len(unit), pairs)]})
-    return run
-
-
-def _nearest_pivots(pivots):
-    def run(batches):
-        for batch in batches:
-            by_label = pivots.value
-            vectors, labels = batch["vector"].to_pylist(), batch["label"].to_pylist()
-            out = []
-            for vector, label in zip(vectors, labels):
-                numbers, points = by_label[label, len(vector)]
-                near = np.argsort(-(points @ np.asarray(vector)), kind="stable")[:OVERLAP]
-                out.append([int(numbers[i]) for i in near] + [-1] * (OVERLAP - len(near)))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(out, pa.list_(pa.int64()))],
-                                             [*batch.schema.names, "shards"])
+        missed = True
+        if cell["blocks"][0].as_py() == 1 and len(unit) <= GRAPH:
+            pairs = range_search(unit, robust_pruned_graph(unit), least, every)
+            audited = every[::max(1, len(every) // AUDITED)]
+            missed = len(exact_search(unit, least, audited)) > np.isin(pairs[:, 0], audited).sum()
+        if missed:
+            links, root = block_links(unit, copies, least, every[part == one[0]], every[part == two[0]])
+        else:
+            links, root = np.bincount(pairs[:, 0], copies[pairs[:, 1]], len(unit)), _roots(len(unit), pairs)
+        linked = links > 0
+        return pa.table({"id": ids[linked], "links": links[linked].astype(np.int64), "root": ids[root[linked]]})
     return run
 
 
@@ -177,35 +179,21 @@ def vector_duplicates(vectors: DataFrame, least: float = 0.93) -> DataFrame:
         F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector"), F.first("label").alias("label")),
         "vectors")
 
-    # Pivots: a sample of bounded size, at least one for each label and length.
-    group = ["label", F.size("vector").alias("width")]
-    sizes = distinct.groupBy(*group).count()
-    total = max(1, distinct.count())
-    wanted = F.greatest(F.lit(1), F.least(F.ceil(F.col("count") / SHARD), F.floor(F.col("count") * PIVOTS / total)))
-    chance = distinct.withColumn("width", F.size("vector")).join(sizes, ["label", "width"]).withColumn(
-        "draw", F.xxhash64("id").bitwiseAND(F.lit((1 << 40) - 1)) / (1 << 40))
-    first = distinct.groupBy(*group).agg(F.min_by("vector", "id").alias("vector")).select("label", "vector")
-    drawn = chance.where((wanted > 1) & (F.col("draw") < wanted / F.col("count"))).select("label", "vector")
-    by_label: dict = {}
-    for number, r in enumerate(first.union(drawn).collect()):
-        by_label.setdefault((r["label"], len(r["vector"])), []).append((number, np.array(r["vector"])))
-    pivots = vectors.sparkSession.sparkContext.broadcast(
-        {k: (np.array([n for n, _ in v]), np.stack([p / np.linalg.norm(p) for _, p in v])) for k, v in by_label.items()})
-
-    kind = distinct.schema["label"].dataType.simpleString()
-    dealt = stored(distinct.select("id", "copies", "vector", "label").mapInArrow(
-        _nearest_pivots(pivots), f"id long, copies long, vector array<double>, label {kind}, shards array<long>"), "dealt")
-    members = dealt.withColumn("shard", F.explode(F.filter("shards", lambda s: s >= 0)))
-    blocks = members.groupBy("shard").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    cells = (members.join(blocks, "shard").withColumn("part", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    # A label's vectors of one length make as many blocks as their number asks for; each pair of
+    # blocks, and each block with itself, is a cell.
+    group = ["label", "width"]
+    sized = distinct.select("id", "copies", "vector", "label", F.size("vector").alias("width"))
+    most = F.greatest(F.lit(GRAPH), F.floor(F.lit(BLOCK_NUMBERS) / F.col("width")))
+    blocks = sized.groupBy(*group).agg(F.count("*").alias("n")).select(*group, F.ceil(F.col("n") / most).cast("int").alias("blocks"))
+    cells = (sized.join(blocks, group).withColumn("part", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("id", "copies", "vector", "shards", "shard", "part",
+             .select("id", "copies", "vector", *group, "blocks", "part",
                      F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two")))
-    found = stored(cells.groupBy("shard", "one", "two").applyInArrow(_link(least), "id long, links long, root long"), "links")
+    found = stored(cells.groupBy(*group, "one", "two").applyInArrow(_link(least), "id long, links long, root long"), "links")
     parts = connected_components(found.select("id", "root"))
 
-    linked = (distinct.select("key_a", "key_b", "id", "copies").join(found.groupBy("id").agg(F.sum("links").alias("links")), "id")
-              .join(parts, "id", "left").select("key_a", "key_b", (F.col("links") + F.col("copies") - 1).alias("links"),
+    linked = (distinct.select("key_a", "key_b", "id", "copies").join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
+              .join(parts, "id", "left").select("key_a", "key_b", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"),
                                                 F.coalesce("component", "id").alias("component")))
     same = (keyed["key_a"] == linked["key_a"]) & (keyed["key_b"] == linked["key_b"]) & keyed["able"]
     return (keyed.join(linked, same, "left")
