@@ -132,6 +132,17 @@ def test_neighbours_match_brute_force(vectors):
     assert hits >= 0.9 * 10 * len(got) and len(got) == (ids % 20 == 0).sum()
 
 
+@pytest.mark.parametrize("rows, copies", [(2, 0), (11, 0), (33, 0), (300, 5), (1100, 9)])
+def test_small_tables_give_all_neighbours(spark, rows, copies):
+    data = np.random.default_rng(rows).normal(size=(rows, 16))
+    data[1:copies] = data[0]
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "vec_id long, embedding array<double>")
+    got = nearest_neighbours(df, df.where("vec_id = 0")).orderBy("rank").collect()
+    far = np.sqrt(((data - data[0]) ** 2).sum(1))
+    want = [i for i in np.lexsort((np.arange(rows), far)) if i][:10]
+    assert len(got) == len(want) and (rows > 1000 or [r["vec_id"] for r in got] == want)
+
+
 def test_vector_links_match_all_pairs(vectors):
     df, rows = vectors
     live = [r for r in rows if r[0] < 1000]

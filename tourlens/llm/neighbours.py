@@ -8,6 +8,8 @@ entries share it. Those that do in most trees are compared exactly.
 
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,6 +25,8 @@ SHARD, QUERIES = 20_000, 5_000
 # The search ascends until the trees together offer this many times the forest's rows, and
 # compares this share of them. Both suit vectors without any structure; clustered ones need less.
 OFFERED, COMPARED = 4.0, 0.25
+# Rows that are compared at least; a forest that has no more is compared as a whole.
+LEAST = 1_000
 
 
 class HashForest:
@@ -40,8 +44,8 @@ class HashForest:
     def _strings(vectors: np.ndarray, planes: np.ndarray) -> np.ndarray:
         return (vectors @ planes > 0) @ (1 << np.arange(BITS - 1, -1, -1, dtype=np.int64))
 
-    def candidates(self, queries: np.ndarray):
-        """For each query in turn, the rows to compare with it."""
+    def candidates(self, queries: np.ndarray, own: np.ndarray):
+        """For each query in turn, the rows to compare with it, besides its ``own`` number of rows."""
         strings = [self._strings(queries, p) for p in self.planes]
         low, high = (np.zeros((TREES, len(queries)), np.int64) for _ in range(2))
         rising = np.arange(len(queries))
@@ -50,13 +54,14 @@ class HashForest:
                 prefix = strings[t][rising] >> free << free
                 low[t, rising] = np.searchsorted(self.keys[t], prefix)
                 high[t, rising] = np.searchsorted(self.keys[t], prefix + (1 << free))
-            rising = rising[(high - low)[:, rising].sum(0) < OFFERED * len(self.vectors)]
+            offered = (high - low)[:, rising].sum(0) - TREES * own[rising]
+            rising = rising[offered < OFFERED * len(self.vectors)]
             if not len(rising):
                 break
         for q in range(len(queries)):
             trees = np.bincount(np.concatenate([o[a:b] for o, a, b in zip(self.order, low[:, q], high[:, q])]),
                                 minlength=len(self.vectors))
-            least = len(trees) - max(int(COMPARED * len(trees)), min(len(trees), 1000))
+            least = len(trees) - max(int(COMPARED * len(trees)), min(len(trees), LEAST))
             yield np.flatnonzero(trees >= max(1, np.partition(trees, least)[least]))
 
 
@@ -66,10 +71,14 @@ def _search(k: int):
         if len(rows) and len(queries):
             rows = rows.sort_by("vec_id")
             ids, query_ids = rows["vec_id"].to_numpy(), queries["vec_id"].to_numpy()
-            forest, wanted = HashForest(matrix(rows["vector"])), matrix(queries["vector"])
-            for query_id, query, near in zip(query_ids, wanted, forest.candidates(wanted)):
+            vectors, wanted, every = matrix(rows["vector"]), matrix(queries["vector"]), np.arange(len(ids))
+            own = np.searchsorted(ids, query_ids, "right") - np.searchsorted(ids, query_ids)
+            found = HashForest(vectors).candidates(wanted, own) if len(ids) > LEAST else itertools.repeat(every)
+            for query_id, query, near in zip(query_ids, wanted, found):
                 near = near[ids[near] != query_id]
-                score = np.sqrt(((forest.vectors[near] - query) ** 2).sum(1))
+                if len(near) < k:
+                    near = every[ids != query_id]
+                score = np.sqrt(((vectors[near] - query) ** 2).sum(1))
                 best = np.argsort(score, kind="stable")[:k]  # rows are in the order of their ids
                 out["query_id"] += [query_id] * len(best)
                 out["vec_id"] += ids[near[best]].tolist()
