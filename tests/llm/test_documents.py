@@ -7,13 +7,14 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from tourlens.llm.language import UNDETERMINED, fit, forward_backward, identify_languages, train
 from tourlens.llm.mixing import BLOCK_WORDS, cycled_weights, mix_sources, take_mix
 from tourlens.llm.near_duplicates import near_duplicates
-from tourlens.llm.packing import hilbert_keys, pack_documents
+from tourlens.llm.packing import PieceEncoder, hilbert_keys, pack_documents
 from tourlens.llm.repeated_passages import remove_repeated_passages
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -99,7 +100,6 @@ def test_packing_is_a_round_trip_without_padding(docs, texts):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
         json = f.read()
     tokenizer = Tokenizer.from_str(json)
-    tokenizer.encode_special_tokens = True
     pieces, sequences = collections.defaultdict(list), collections.defaultdict(list)
     for r in pack_documents(docs, json).collect():
         assert len(r["ids"]) == 4 * r["length"]
@@ -118,6 +118,16 @@ def test_packing_is_a_round_trip_without_padding(docs, texts):
         assert end <= 2048 and end & (end - 1) == 0
 
 
+def test_added_tokens_keep_their_ids():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        json = f.read()
+    end = "<|endoftext|>"
+    texts = [f"one{end}two", f"one  {end} two,{end}{end}\n", end, f"{end}'s é", "a <|endof", "text|> b", "", None, f"x <{end}> 1{end}2", "one two"]
+    ids, at = PieceEncoder(json).encode(pa.array(texts))
+    tokenizer = Tokenizer.from_str(json)
+    assert [ids[a:b].tolist() for a, b in zip(at, at[1:])] == [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
 def test_hilbert_neighbours_touch():
     grid = np.stack(np.meshgrid(*[np.arange(8)] * 3), -1).reshape(-1, 3)
     keys = hilbert_keys(grid, 3)

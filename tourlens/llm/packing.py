@@ -7,6 +7,7 @@ documents in that order.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -80,11 +81,16 @@ class PieceEncoder:
 
     def __init__(self, path_or_json: str):
         self.tokenizer = Tokenizer.from_str(path_or_json)
-        self.tokenizer.encode_special_tokens = True
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         for token, i in vocabulary.items():
             self.token_bytes[i] = len(token)  # one character stands for each byte
+        # Added tokens, such as an end of text, are found in a text before it is cut into words.
+        added = {i: t.content.encode() for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+        for i, token in added.items():
+            self.token_bytes[i] = len(token)
+        longest_first = sorted(added.values(), key=len, reverse=True)
+        self.added = re.compile(b"|".join(map(re.escape, longest_first))) if added else None
         self.letter = len(self.tokenizer.encode(" a").ids)
         self.forget()
 
@@ -118,17 +124,30 @@ class PieceEncoder:
         self.known, self.at, self.n = known[by], at[by], n[by]
         self.ids = np.concatenate((self.ids, ids.astype(self.ids.dtype)))
 
+    def _added_tokens(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Bounds (start, end) of the added tokens in the texts."""
+        raw = data.tobytes()
+        if self.added is None or not self.added.search(raw):
+            return np.zeros((0, 2), np.int64)
+        found = [m.span() for a, b in zip(offsets.tolist(), offsets[1:].tolist()) for m in self.added.finditer(raw, a, b)]
+        return np.array(found, np.int64).reshape(-1, 2)
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and len(texts) + 1 offsets into them."""
-        data, offsets = text_bytes(texts)
+        data, text_offsets = text_bytes(texts)
         if not len(data):
-            return self.ids[:0], np.zeros(len(offsets), np.int64)
+            return self.ids[:0], np.zeros(len(text_offsets), np.int64)
+        # What stands before, between and after added tokens is encoded like texts of their own.
+        added = self._added_tokens(data, text_offsets)
+        offsets = np.sort(np.concatenate((text_offsets, added.ravel()))) if len(added) else text_offsets
         opens = np.zeros(len(data), bool)
         after = data[1:]
         # 0xC2 and 0xE1 to 0xE3 may start a wide white space character.
         opens[:-1] = (data[:-1] == 32) & (after > 32) & (after != 0xC2) & ((after < 0xE1) | (after > 0xE3))
         opens[offsets[1:-1][offsets[1:-1] > 0] - 1] = False
         opens[1:] |= _MARK[after] & _LETTER[data[:-1]]
+        for a, b in added:
+            opens[a:b] = False
         opens[offsets[:-1][offsets[:-1] < len(data)]] = True
         start = np.flatnonzero(opens)
         end = np.append(start[1:], len(data))
@@ -144,7 +163,7 @@ class PieceEncoder:
         n = self.n[row]
         total = np.concatenate(([0], np.cumsum(n, dtype=np.int64)))
         ids = self.ids[np.repeat(self.at[row] - total[:-1], n) + np.arange(total[-1])]
-        return ids, total[np.searchsorted(start, offsets)]
+        return ids, total[np.searchsorted(start, text_offsets)]
 
 
 _encoders: dict[int, PieceEncoder] = {}
