@@ -91,7 +91,15 @@ DOCUMENTS = [
      "a & b", {"v": "  ", "w": ""}, 0),
     ("<product><title>t</title><itinerary><day n='1'><title>x</title></day></itinerary>"
      "<itinerary><day n='2'><title>y</title></day></itinerary></product>", "txy", {}, 2),
+    ("<product><!-- <![CDATA[ --><title>a<![CDATA[&]]> b<![CDATA[ ]]></title></product>", "a& b ", {}, 0),
     ("<product/>", "", {}, 0),
+    ("<product><title>A</title><itinerary><day n='1'/></itinerary><title>P</title></product>", "AP", {}, 1),
+    ("<product><info><title>deep <b>er</b></title></info></product>", "deep er", {}, 0),
+    ("<!DOCTYPE product><product><title>a</title><attrs><attr name='v'>1</attr></attrs></product>", "a", {"v": "1"}, 0),
+    ("<?xml version='1.0'?>\n<!-- > --><!DOCTYPE product SYSTEM \"a>b.dtd\" [<!ELEMENT product ANY>]>\n"
+     "<product><itinerary><day n='1'><title>x</title></day></itinerary></product>", "x", {}, 1),
+    ("<!DOCTYPE product [<!ENTITY e 'x'>]><product><title>&e;</title></product>", None, None, 0),
+    ("<product><title>a</title><!DOCTYPE product></product>", None, None, 0),
 ]
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tourlens.functions.dates import analysis_windows, days_between, elapsed_units, shift_day, window_bounds
 from tourlens.functions.levels import decode_level, indicator_below
 from tourlens.functions.text import drop_right
-from tourlens.functions.xml import entries_to_map, parse, well_formed, xml_text
+from tourlens.functions.xml import entries_to_map, xml_text
 from tourlens.operators.aggregates import argmax_row, collect_sorted, top_with_ties
 from tourlens.plans.features import concat_vectors
 
@@ -56,8 +56,7 @@ def test_xml_text_of_nested_titles(spark):
     # A made-up feed document (a channel title and a nested item title) and a truncated copy.
     rss = "<rss><channel><title>News</title><item><title>First &amp; last</title></item></channel></rss>"
     df = spark.createDataFrame([(rss,), ("<rss><channel><title>cut",)], "x string")
-    p = parse(F.col("x"), "channel STRING")
-    got = [r[0] for r in df.select(xml_text(F.col("x"), "title", well_formed(p))).collect()]
+    got = [r[0] for r in df.select(xml_text(F.col("x"), "title", "rss")).collect()]
     assert got == ["NewsFirst & last", None]
 
 

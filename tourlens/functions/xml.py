@@ -19,23 +19,69 @@ OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "ignoreSu
 MARK = "\ue000"
 
 
-def parse(xml: Column, root: str, schema: str, text_elements: Iterable[str] = ()) -> Column:
-    """The root element as a value of ``schema``, or NULL when the document is not well-formed.
+# What may stand before the root element, up to the end of a DOCTYPE.
+PROLOG = r"(?s)^((?:\s++|<!--.*?-->|<\?.*?\?>)*+)<!DOCTYPE(?:[^\[>\"']|\"[^\"]*\"|'[^']*')*+(?:\[.*?\]\s*+)?>"
+
+
+# A comment, a processing instruction or a CDATA section, whichever comes first.
+SECTIONS = r"(?s)(<!--.*?-->|<\?.*?\?>)|(<!\[CDATA\[.*?\]\]>)"
+
 
-    Well-formed means that the document is one ``root`` element with nothing but white
-    space, comments and an XML declaration around it. Attributes are fields prefixed with
-    ``_``; an element's own text is ``_VALUE``. Read texts with ``text``: in
-    ``text_elements`` white space is kept even where there is nothing else.
+def body(xml: Column) -> Column:
+    """The document without its XML declaration and DOCTYPE.
+
+    Entities that a DOCTYPE declares are not read: a document that uses one is not
+    well-formed here, so none can expand into a huge text.
     """
-    body = F.regexp_replace(xml, r"^<\?xml\s[^>]*\?>", "")
-    names = "|".join(text_elements)
-    if names:
-        body = F.regexp_replace(body, rf"(<(?:{names})(?:\s[^<>]*)?(?<!/)>)(\s+)(</)", f"$1{MARK}$2$3")
-    whole = F.from_xml(F.concat(F.lit("<document>"), body, F.lit("</document>")),
+    return F.regexp_replace(F.regexp_replace(xml, r"^<\?xml\s[^>]*\?>", ""), PROLOG, "$1")
+
+
+def _read(xml: Column, root: str, schema: str) -> tuple[Column, Column]:
+    """The root element as a value of ``schema``, and whether the document is well-formed."""
+    whole = F.from_xml(F.concat(F.lit("<document>"), xml, F.lit("</document>")),
                        f"{root} ARRAY<{schema}>, _VALUE STRING, xs_any ARRAY<STRING>, {CORRUPT} STRING", OPTIONS)
     alone = (whole[CORRUPT].isNull() & (F.size(whole[root]) == 1) & whole["xs_any"].isNull()
              & (F.trim(F.coalesce(F.regexp_replace(whole["_VALUE"], r"\s", ""), F.lit(""))) == ""))
-    return F.when(alone, whole[root][0])
+    return whole[root][0], alone
+
+
+def well_formed(xml: Column, root: str) -> Column:
+    """Whether the document is one ``root`` element with nothing but white space, comments,
+    an XML declaration and a DOCTYPE around it; false for NULL."""
+    return F.coalesce(_read(body(xml), root, "STRING")[1], F.lit(False))
+
+
+def parse(xml: Column, root: str, schema: str, text_elements: Iterable[str] = ()) -> Column:
+    """The root element as a value of ``schema``, or NULL when the document is not ``well_formed``.
+
+    Attributes are fields prefixed with ``_``; an element's own text is ``_VALUE``. Read texts
+    with ``text``: in ``text_elements`` white space is kept even where there is nothing else.
+    """
+    inner = body(xml)
+    names = "|".join(text_elements)
+    if names:
+        inner = F.regexp_replace(inner, rf"(<(?:{names})(?:\s[^<>]*)?(?<!/)>)(\s+)(</)", f"$1{MARK}$2$3")
+    value, alone = _read(inner, root, schema)
+    return F.when(alone, value)
+
+
+def xml_text(xml: Column, name: str, root: str) -> Column:
+    """The text in all ``name`` elements at any depth, in document order and without markup.
+
+    Text in an element that lies in another of the same name counts once. NULL when the
+    document is not ``well_formed``.
+    """
+    # XPath gives only the first part of a text that a CDATA section interrupts; empty comments part them.
+    parted = F.regexp_replace(body(xml), SECTIONS, "$1<!---->$2<!---->")
+    return F.when(well_formed(xml, root), F.array_join(F.xpath(parted, F.lit(f"//{name}//text()")), ""))
+
+
+def last_text(xml: Column, path: str, root: str) -> Column:
+    """The text of the last element that the XPath ``path`` finds, '' when it finds none.
+
+    NULL when the document is not ``well_formed``.
+    """
+    return F.when(well_formed(xml, root), F.xpath_string(body(xml), F.lit(f"({path})[last()]")))
 
 
 def text(value: Column) -> Column:

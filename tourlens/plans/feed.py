@@ -7,11 +7,10 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.xml import entries_to_map, parse, text
+from ..functions.xml import entries_to_map, last_text, parse, text, xml_text
 from ..sources.current_table import CurrentTable, keep_newest
 
-PRODUCT_SCHEMA = ("STRUCT<title: ARRAY<STRING>, "
-                  "itinerary: ARRAY<STRUCT<day: ARRAY<STRUCT<_n: STRING, title: STRING, desc: STRING>>>>, "
+PRODUCT_SCHEMA = ("STRUCT<itinerary: ARRAY<STRUCT<day: ARRAY<STRUCT<_n: STRING, title: STRING, desc: STRING>>>>, "
                   "attrs: ARRAY<STRUCT<attr: ARRAY<STRUCT<_name: STRING, _VALUE: STRING>>>>>")
 # Elements whose text is data even where it is only white space.
 TEXT_ELEMENTS = ("title", "desc", "attr")
@@ -29,10 +28,8 @@ def _days(p: Column) -> Column:
 
 
 def title_text(feed: DataFrame) -> DataFrame:
-    """Per description: the text of the product's title and of every day's, in document order."""
-    p = F.col("p")
-    titles = F.concat(F.coalesce(p["title"], F.array()), F.transform(_days(p), lambda x: x["title"]))
-    return _parsed(feed).select("productid", "d", F.when(p.isNotNull(), text(F.array_join(titles, ""))).alias("titles"))
+    """Per description: the text of every title at any depth, in document order."""
+    return feed.select("productid", "d", xml_text(F.col("xml"), "title", "product").alias("titles"))
 
 
 def itinerary_days(feed: DataFrame) -> DataFrame:
@@ -50,6 +47,17 @@ def attribute_map(feed: DataFrame) -> DataFrame:
     return _parsed(feed).select("productid", "d", F.when(p.isNotNull(), entries_to_map(entries, "_name", "_VALUE")).alias("attrs"))
 
 
+def price_versions(feed: DataFrame) -> DataFrame:
+    """The usable prices: ``productid``, ``d`` and the highest ``price`` published that day.
+
+    A description's price is the text of its last ``price`` attribute. It is usable when it
+    is one to nine digits and nothing else. Only this number leaves the scan, not the XML.
+    """
+    text = last_text(F.col("xml"), "//attr[@name='price']", "product")
+    usable = feed.select("productid", "d", text.alias("price")).where(F.col("price").rlike(r"\A[0-9]{1,9}\z"))
+    return usable.groupBy("productid", "d").agg(F.max(F.col("price").cast("bigint")).alias("price"))
+
+
 def newest_per_product(feed: DataFrame) -> DataFrame:
     """Per product, the description with the greatest day, then the greatest text."""
     best = F.max_by(F.struct("d", "xml"), F.struct("d", "xml"))
