@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 
 RAW_TABLES = ["product_daily", "order_detail", "product_views", "fraud_orders", "agent_flags",
               "user_tags", "user_profile", "tag_dictionary", "booking_samples", "product_feed",
-              "embeddings"]
+              "page_visits", "embeddings"]
 
 
 def data_root() -> str:

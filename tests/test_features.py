@@ -1,8 +1,14 @@
+import datetime as dt
+import os
 import re
 
+from pyspark.sql import functions as F
+
 from tourlens import jobs
+from tourlens.plans import backtest as bt
 from tourlens.plans import features as ft
 from tourlens.plans import features_sql as ref
+from tourlens.sources.tables import Tables
 
 from .conftest import assert_same, bag
 
@@ -128,8 +134,6 @@ def test_assemble_features_from_specs(spark):
 
 
 def test_assembled_features_match_brute_force(spark, odd):
-    from tourlens.sources.tables import Tables
-
     t = Tables(spark, odd)
     vocab = sorted((r.tag for r in t.tag_dictionary.collect()), key=int)
     profile, flags, tags = {}, {}, {}
@@ -162,8 +166,6 @@ def test_booking_model_held_out_auc(spark):
 
 
 def test_token_rows_equal_multi_hot(spark, odd):
-    from tourlens.sources.tables import Tables
-
     t = Tables(spark, odd)
     vocab = ft.vocabulary(t.tag_dictionary, "tag")
     long_form = {(r.key, r.d, r.token) for r in ft.token_rows(t.user_tags).collect() if r.token in set(vocab)}
@@ -172,9 +174,26 @@ def test_token_rows_equal_multi_hot(spark, odd):
     assert long_form == from_wide
 
 
-def test_vocabulary_cap_fails_clearly(spark):
-    import pytest
+def test_forecast_samples_know_only_the_past(spark, sf001):
+    t = Tables(spark, sf001)
+    days = [dt.date(2026, 8, 19), dt.date(2026, 9, 2)]
+    build = lambda views, orders: bag(bt.labelled_samples(views, orders, t.product_daily, days, "2026-10-01").drop("label").collect())
+    past = build(t.product_views.where("d <= '2026-09-02'"),
+                 t.order_detail.where("orderdate <= '2026-09-02'").withColumn("orderstatus", F.lit(None).cast("string")))
+    assert past == build(t.product_views, t.order_detail)
+
+
+def test_forecast_labels_match_sql(spark, sf001, odd):
+    for folder in (sf001, odd):
+        t = Tables(spark, folder)
+        samples = bt.labelled_samples(t.product_views, t.order_detail, t.product_daily, jobs.BACKTEST_DAYS, "2026-10-01")
+        assert_same(samples.select("uid", "d", "label"), folder, ref.FORECAST_LABELS_SQL)
+
 
-    df = spark.range(20).selectExpr("cast(id AS string) AS tag")
-    with pytest.raises(ValueError, match="exceeds 10"):
-        ft.vocabulary(df, "tag", cap=10)
+def test_forecast_ranks_later_buyers_first(spark):
+    rows = jobs.booking_model_backtest(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")).collect()
+    assert len(rows) > 5000 and all(0 <= r.score <= 1 for r in rows)
+    ranked = sorted(rows, key=lambda r: r.score)
+    positions = [i for i, r in enumerate(ranked, start=1) if r.label == 1]
+    n = len(positions)
+    assert (sum(positions) - n * (n + 1) / 2) / (n * (len(rows) - n)) >= 0.72

@@ -6,7 +6,11 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from tourlens.sources.stream_table import StreamTable
+from tourlens.sources.tables import SCHEMAS
 from tourlens.streaming import views as sv
+from tourlens.streaming import visits as vs
+from tourlens.streaming.views import run_until_idle
 
 from .conftest import bag
 
@@ -98,3 +102,22 @@ def test_running_counts_survive_restart(spark):
     want = bag(sv.running_counts(_views(spark, WAVE_1 + WAVE_2)).collect())
     assert got == want
     assert got[(dt.date(2026, 9, 1), 1, 3, 2)] == 1
+
+
+def test_abandoned_bookings_in_any_order_of_arrival(spark):
+    # Made-up visits: (session, user, page type, product, minute).
+    rows = [(1, "ann", "order", 7, 1), (1, "ann", "order", 7, 1), (1, "bob", "order", 7, 0), (1, "bob", "order", 8, 2),
+            (1, None, "pay", 8, 1), (2, "", "order", 7, 3), (3, None, "order", 9, 4), (3, "carl", "order", 9, 2),
+            (4, "dora", "ORDER", 7, 1), (4, "dora", "pay", 7, 1), (5, "eve", "order", None, 1), (6, " ", "order", 7, 5),
+            (7, "fay", "order", 1, 9), (7, "fay", "pay", 1, 1)]
+    at = lambda minute: dt.datetime(2026, 9, 1, 10, minute)
+    visits = [(s, u, kind, p, None, dt.date(2026, 9, 1), at(m)) for s, u, kind, p, m in rows]
+    want = {(1, 7, "bob", at(1)), (3, 9, "carl", at(4)), (6, 7, " ", at(5))}
+    for order in (visits, visits[::-1]):
+        base = tempfile.mkdtemp(prefix="tourlens-stream-test-")
+        landing, out, ckpt = (os.path.join(base, x) for x in ("landing", "out", "checkpoint"))
+        for i in range(0, len(order), 5):  # a restart for every wave, and merges in between
+            spark.createDataFrame(order[i:i + 5], SCHEMAS["page_visits"]).repartition(2).write.mode("append").parquet(landing)
+            run_until_idle(vs.start_abandoned_bookings(spark, landing, out, ckpt, "1 second", 1, merge_every=2))
+        assert {tuple(r) for r in vs.abandoned_bookings(spark, out).collect()} == want
+        assert StreamTable(spark, out, vs.FORMS_SCHEMA, ["sessionid", "productid"]).base.applied()

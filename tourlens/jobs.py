@@ -13,15 +13,21 @@ import dataclasses
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .config import ORDER_STATUSES, RUN_DATE, AnalysisParams
+from .operators.joins import materialize
+from .plans import backtest as bt
 from .plans import cleansing as cln
 from .plans import feed as fd
 from .plans import features as ft
 from .plans import orders as od
+from .plans import pairs as pa
 from .plans import products as pr
 from .plans import preference as pref
 from .plans import views as vw
+from .plans import visits as vs
+from .plans.cleansing_sql import ORDER_CHANNEL_REPORT
 from .session import new_location
 from .sources.current_table import CurrentTable
 from .sources.tables import Tables
@@ -152,6 +158,33 @@ def pattern_alternatives_not_bought(spark: SparkSession, tables_dir: str) -> Dat
     return cln.pattern_alternatives(clean_orders(spark, tables_dir))
 
 
+def booking_value_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and pattern, the value of cleansed orders at the supplier price valid that day."""
+    return cln.booking_value_daily(clean_orders(spark, tables_dir), Tables(spark, tables_dir).product_feed)
+
+
+def order_channel_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleansed orders and buyers per sales channel and pattern with subtotals, from SQL text."""
+    return cln.sql_report(ORDER_CHANNEL_REPORT, orders=clean_orders(spark, tables_dir))
+
+
+def booking_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per order form: what the visitor viewed before in the session, the channel, and whether they paid."""
+    return vs.booking_paths(Tables(spark, tables_dir).page_visits)
+
+
+def co_viewed_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product, the ten products most often viewed by the same users on the same day."""
+    t = Tables(spark, tables_dir)
+    return pa.co_viewed_products(t.product_views, t.agent_flags, LATEST_SNAPSHOT)
+
+
+def interest_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which interests of travellers go together more often than chance."""
+    t = Tables(spark, tables_dir)
+    return pa.interest_pairs(t.user_tags, t.tag_dictionary, LATEST_SNAPSHOT)
+
+
 def view_order_lag_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Views and users per lag day between a buyer's views and the order."""
     counts = pref.buyer_view_counts(spark, Tables(spark, tables_dir), [RUN_DATE], PREFERENCE)
@@ -368,6 +401,19 @@ def booking_model_train(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ft.score_booking_model(features, path, numeric)
 
 
+BACKTEST_DAYS = (dt.date(2026, 8, 19), dt.date(2026, 9, 2), dt.date(2026, 9, 16))
+
+
+def booking_model_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trains a booking forecast on samples of the earlier days and scores those of the latest."""
+    t = Tables(spark, tables_dir)
+    samples = bt.labelled_samples(t.product_views, t.order_detail, t.product_daily, BACKTEST_DAYS, INGEST_DAY)
+    samples = materialize(samples, new_location(spark, "booking_samples"))
+    model = new_location(spark, "booking_forecast")
+    bt.train_forecast(samples.where(F.col("d") < F.lit(BACKTEST_DAYS[-1])), model)
+    return bt.score_forecast(samples.where(F.col("d") == F.lit(BACKTEST_DAYS[-1])), model)
+
+
 def embedding_label_concat(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per label, the embeddings of its rows appended in id order."""
     return ft.concat_vectors(Tables(spark, tables_dir).embeddings, "label", "embedding", "vec_id")

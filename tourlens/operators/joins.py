@@ -9,7 +9,7 @@ is split by the adaptive skew-join rule.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -84,6 +84,35 @@ def join_fallback_key(left: DataFrame, right: DataFrame, key: tuple[str, str],
     return first.unionByName(second)
 
 
+def join_as_of(df: DataFrame, versions: DataFrame, key: str, at: str, valid_from: str, value: str) -> DataFrame:
+    """Each row with the ``value`` of the newest version of its ``key`` at or before ``at``.
+
+    ``versions`` holds one row per (``key``, ``valid_from``); a row without an earlier
+    version gets NULL. Rows and versions form one time line per key, so the cost is that
+    of sorting them, however many versions a key has. A key's time line lies in one task:
+    count rows that are alike first, so that a busy key holds few.
+    """
+    cols = [F.col(c) for c in df.columns]
+    lines = df.select(F.col(key).alias("_key"), F.col(at).alias("_at"), F.lit(1).alias("_side"),
+                      F.struct(*cols).alias("_row"))
+    news = versions.select(F.col(key).alias("_key"), F.col(valid_from).alias("_at"), F.lit(0).alias("_side"),
+                           F.col(value).alias("_value"))
+    w = Window.partitionBy("_key").orderBy("_at", "_side").rowsBetween(Window.unboundedPreceding, 0)
+    both = lines.unionByName(news, allowMissingColumns=True)
+    found = both.withColumn("_value", F.last("_value", ignorenulls=True).over(w)).where("_side = 1")
+    return found.select("_row.*", F.col("_value").alias(value))
+
+
+def join_compare(df: DataFrame, lookup: DataFrame, condition: Column, broadcast_rows: int = 100_000) -> DataFrame:
+    """Inner join on a condition without equal keys, such as ``<`` or ``!=``.
+
+    A ``lookup`` of at most ``broadcast_rows`` rows goes to every executor; a larger one
+    meets ``df`` partition by partition.
+    """
+    small = lookup.limit(broadcast_rows + 1).count() <= broadcast_rows
+    return df.join(lookup.hint("broadcast" if small else "shuffle_replicate_nl"), condition)
+
+
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Writes ``df`` to ``path`` and reads it back: computed once, lineage cut, and the
     row count becomes cheap (Parquet footers)."""

@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import RUN_DATE, SEGMENT_PATTERNS, AnalysisParams
-from ..operators.joins import flag_matches
+from ..operators.joins import flag_matches, join_as_of
 from ..sources.tables import Tables
 from . import preference as pref
+from .feed import price_versions
 
 CLEANSING = AnalysisParams(order_days=90, view_days=1)
 CLEAN_COLUMNS = pref.ORDER_COLUMNS + pref.PRODUCT_COLUMNS + ["effday"]
@@ -113,3 +114,27 @@ def agent_order_share_daily(spark: SparkSession, tables: Tables, as_of=RUN_DATE,
     daily = reasons.groupBy("orderdate").agg(F.count(F.lit(1)).alias("segment"),
                                              F.sum("agent").cast("bigint").alias("agent_orders"))
     return daily.withColumn("agent_share", F.try_divide(F.col("agent_orders").cast("double"), F.col("segment")))
+
+
+def booking_value_daily(clean: DataFrame, feed: DataFrame) -> DataFrame:
+    """Per order day and pattern: clean orders, those with a supplier price, and their value.
+
+    An order has the newest usable price published for its product up to the order day.
+    Orders are counted per product, day and pattern first, so a best-seller adds a few
+    rows a day to its product's time line.
+    """
+    counted = clean.groupBy("productid", "orderdate", "productpattern").agg(F.count(F.lit(1)).alias("n"))
+    priced = join_as_of(counted, price_versions(feed), "productid", "orderdate", "d", "price")
+    has_price = F.col("price").isNotNull()
+    return priced.groupBy("orderdate", "productpattern").agg(
+        F.sum("n").alias("orders"),
+        F.sum(F.when(has_price, F.col("n")).otherwise(0)).alias("priced_orders"),
+        F.sum(F.when(has_price, F.col("n") * F.col("price")).otherwise(0)).alias("booked_value"))
+
+
+def sql_report(query: str, **tables: DataFrame) -> DataFrame:
+    """The result of SQL text over DataFrames, which the text names in braces: ``FROM {orders}``.
+
+    The names hold for this one statement; none stays in the session.
+    """
+    return next(iter(tables.values())).sparkSession.sql(query, **tables)

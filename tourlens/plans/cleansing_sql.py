@@ -74,3 +74,15 @@ SELECT orderdate, count(*) AS segment,
   count(*) FILTER (WHERE NOT {_NOT_AGENT}) AS agent_orders,
   (count(*) FILTER (WHERE NOT {_NOT_AGENT}))::DOUBLE / count(*) AS agent_share
 FROM joined j GROUP BY orderdate"""
+
+# The channel report in the form that analysts pass to ``sql_report``; it runs in either dialect.
+ORDER_CHANNEL_REPORT = """
+SELECT CASE grouping(serverfrom) * 2 + grouping(productpattern)
+         WHEN 0 THEN 'both' WHEN 1 THEN 'serverfrom' WHEN 2 THEN 'productpattern' ELSE 'all' END AS level,
+       serverfrom, productpattern, count(*) AS orders,
+       count(DISTINCT CASE WHEN uid <> '' THEN uid END) AS buyers
+FROM {orders}
+GROUP BY GROUPING SETS ((serverfrom, productpattern), (serverfrom), (productpattern), ())
+HAVING count(*) > 0"""
+
+ORDER_CHANNEL_REPORT_SQL = CLEAN_ORDERS_SQL.replace("\nSELECT * FROM clean", ORDER_CHANNEL_REPORT.format(orders="clean"))

@@ -34,6 +34,10 @@ SCHEMAS = {
     "tag_dictionary": "tag STRING, tagname STRING, tagtype STRING",
     "booking_samples": "key STRING, d DATE, label INT",
     "product_feed": "productid BIGINT, d DATE, xml STRING",
+    "page_visits": (
+        "sessionid BIGINT, uid STRING, pagetype STRING, productid BIGINT, referrer STRING, d DATE, "
+        "vtime TIMESTAMP_NTZ"
+    ),
     "embeddings": "vec_id BIGINT, embedding ARRAY<FLOAT>, label INT",
 }
 

@@ -19,13 +19,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.joins import join_views_to_snapshot
 from ..operators.segment import segment_products
+from ..sources.stream_table import StreamTable
 from ..sources.tables import SCHEMAS, identified
 
 VIEW_SCHEMA = SCHEMAS["product_views"]
 ENRICHED_SCHEMA = ("uid STRING, productid BIGINT, d DATE, vtime TIMESTAMP_NTZ, productpattern STRING, "
                    "productlevel STRING")
 LANDED_SCHEMA = VIEW_SCHEMA + ", late INT"
-COUNTS_SCHEMA = "d DATE, productid BIGINT, views BIGINT, identified BIGINT, batch_id BIGINT"
+COUNTS_SCHEMA = "d DATE, productid BIGINT, views BIGINT, identified BIGINT"
 
 
 def read_view_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -119,31 +120,22 @@ def running_counts(views: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("views"), F.count_if(identified("uid")).alias("identified"))
 
 
-def start_daily_counts(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                       every: str = "5 seconds", max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Maintains running counts; each micro-batch writes the keys it updated.
+def _counts_table(spark: SparkSession, path: str) -> StreamTable:
+    return StreamTable(spark, path, COUNTS_SCHEMA, ["d", "productid"])
 
-    Update mode emits only changed keys with their new totals. Each batch goes to
-    its own ``batch_id`` partition, overwritten if the batch is replayed after a
-    failure, so the sink is idempotent; ``read_daily_counts`` takes each key's row
-    from its latest batch.
-    """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        out = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(table))
 
+def start_daily_counts(spark: SparkSession, landing: str, table: str, checkpoint: str,
+                       every: str = "5 seconds", max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Maintains running counts; each micro-batch writes the keys it changed with their new totals."""
     views = read_view_stream(spark, landing, max_files_per_trigger)
     return (running_counts(views).writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint).trigger(processingTime=every)
-            .foreachBatch(write).start())
+            .foreachBatch(_counts_table(spark, table).write).start())
 
 
 def read_daily_counts(spark: SparkSession, table: str) -> DataFrame:
-    """The current running counts: per key, the row of its latest batch."""
-    rows = spark.read.schema(COUNTS_SCHEMA).parquet(table)
-    latest = F.max_by(F.struct("views", "identified"), "batch_id")
-    return rows.groupBy("d", "productid").agg(latest.alias("r")).select("d", "productid", "r.views", "r.identified")
+    """The current running counts."""
+    return _counts_table(spark, table).read()
 
 
 def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
