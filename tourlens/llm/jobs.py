@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tourlens.llm.best_fit import pack_whole_documents
 from tourlens.llm.conversations import render_conversations
 from tourlens.llm.language import held_out, identify_languages, train
 from tourlens.llm.mixing import cycled_weights, mix_sources
@@ -20,15 +21,16 @@ from tourlens.llm.web_archive import read_records, write_archive
 from tourlens.session import new_location
 
 TOKENIZER = "byte_bpe_50k.json"
+LOWER_CASE_TOKENIZER = "word_bpe_49k.json"
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def tokenizer_json() -> str:
-    """The tokenizer's file in the folder that TOKENIZER_DIR names."""
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), encoding="utf-8") as file:
+def tokenizer_json(name: str = TOKENIZER) -> str:
+    """A tokenizer's file in the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
         return file.read()
 
 
@@ -87,6 +89,13 @@ def with_checksums(packed: DataFrame) -> DataFrame:
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def whole_documents_packed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in as few sequences of 2,048 tokens as possible, cut only where one is longer."""
+    packed = pack_whole_documents(_table(spark, tables_dir, "documents"), tokenizer_json(LOWER_CASE_TOKENIZER))
+    return packed.select("doc_id", "piece", "start", F.col("length").cast("long").alias("length"),
+                         F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
 def private_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with pseudonyms in place of personal data."""
     return pseudonymize(_table(spark, tables_dir, "documents"), pseudonym_key()).select("doc_id", "text", "n_replaced")

@@ -7,6 +7,7 @@ documents in that order.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 
@@ -27,6 +28,7 @@ BITS = 12
 
 # Distinct pieces of text whose ids a worker remembers; beyond it, it starts afresh.
 REMEMBERED = 600_000
+SLICE_BYTES = 500_000
 
 _BYTE_VALUES = np.random.Generator(np.random.PCG64(99)).integers(1, 2**64, 256, dtype=np.uint64)
 _LETTER, _MARK = np.zeros(256, bool), np.zeros(256, bool)
@@ -80,6 +82,7 @@ class PieceEncoder:
     """
 
     def __init__(self, path_or_json: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use every core
         self.tokenizer = Tokenizer.from_str(path_or_json)
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
@@ -166,17 +169,17 @@ class PieceEncoder:
         return ids, total[np.searchsorted(start, text_offsets)]
 
 
-_encoders: dict[int, PieceEncoder] = {}
-
-
 def _tokenize(tokenizer):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoders.get(hash(tokenizer.value)) or _encoders.setdefault(hash(tokenizer.value), PieceEncoder(tokenizer.value))
-        for part in text_slices(batches, size=1_000_000):
-            ids, at = encoder.encode(part["text"])
-            rows = [ids[a:b].tobytes() for a, b in zip(at, at[1:])]
-            yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(curve_keys(part["text"])), pa.array(rows, pa.binary())],
-                                             ["doc_id", "curve", "ids"])
+        # The encoder goes with the task: Spark keeps the worker process for later ones.
+        encoder = PieceEncoder(tokenizer.value)
+        for batch in batches:
+            for part in text_slices([batch], size=SLICE_BYTES):
+                ids, at = encoder.encode(part["text"])
+                rows = [ids[a:b].tobytes() for a, b in zip(at, at[1:])]
+                yield pa.RecordBatch.from_arrays(
+                    [part["doc_id"], pa.array(curve_keys(part["text"])), pa.array(rows, pa.binary())], ["doc_id", "curve", "ids"])
+            pa.default_memory_pool().release_unused()
     return run
 
 

@@ -18,10 +18,10 @@ SLICE_BYTES = 2_000_000
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+SPACE = np.zeros(256, dtype=bool)
+SPACE[[9, 10, 11, 12, 13, 32]] = True
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 _BYTE_VALUES = np.random.Generator(np.random.PCG64(20_011)).integers(1, 2**64, 256, dtype=np.uint64)
 
 # An odd number and its inverse modulo 2**64: powers of both turn differences of
@@ -42,13 +42,14 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def powers(base: int, n: int) -> np.ndarray:
-    """``base**0 .. base**(n-1)`` modulo 2**64; the longest array made so far is kept."""
+    """``base**0 .. base**(n-1)`` modulo 2**64; what a usual slice of text needs is kept."""
     have = _powers.get(base)
     if have is None or len(have) < n:
         have = np.full(max(n, 1024), base, dtype=np.uint64)
         have[0] = 1
         np.multiply.accumulate(have, out=have)
-        _powers[base] = have
+        if n <= SLICE_BYTES + 1:
+            _powers[base] = have
     return have[:n]
 
 
@@ -102,7 +103,7 @@ def runs(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> Words:
 def words_of(texts: pa.Array, lower: bool = False) -> Words:
     """The words of each text; ``lower`` maps A-Z to a-z first."""
     data, offsets = text_bytes(texts)
-    return runs(_LOWER[data] if lower else data, offsets, ~_SPACE[data])
+    return runs(LOWER[data] if lower else data, offsets, ~SPACE[data])
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
