@@ -14,6 +14,7 @@ from tourlens.llm.mixing import cycled_weights, mix_sources
 from tourlens.llm.near_duplicates import near_duplicates
 from tourlens.llm.neighbours import nearest_neighbours
 from tourlens.llm.packing import pack_documents
+from tourlens.llm.periodic_runs import collapse_runs
 from tourlens.llm.pseudonyms import pseudonymize
 from tourlens.llm.repeated_passages import remove_repeated_passages
 from tourlens.llm.vector_duplicates import vector_duplicates
@@ -96,6 +97,17 @@ def whole_documents_packed(spark: SparkSession, tables_dir: str) -> DataFrame:
                          F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
+def collapsed_documents(docs: DataFrame) -> DataFrame:
+    """What repeats itself within each document: the most repetitive run, and digests of all runs and of the rest."""
+    best = F.reduce("runs", F.lit(None).cast("struct<start: long, length: long, period: long>"), lambda best, run: F.when(
+        best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"]), run).otherwise(best))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return collapse_runs(docs).withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"))
+
+
 def private_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with pseudonyms in place of personal data."""
     return pseudonymize(_table(spark, tables_dir, "documents"), pseudonym_key()).select("doc_id", "text", "n_replaced")

@@ -26,8 +26,8 @@ _BYTE_VALUES = np.random.Generator(np.random.PCG64(20_011)).integers(1, 2**64, 2
 
 # An odd number and its inverse modulo 2**64: powers of both turn differences of
 # running sums into hashes that don't depend on where a run of items stands.
-_BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 2**64)
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 2**64)
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -56,8 +56,8 @@ def powers(base: int, n: int) -> np.ndarray:
 def run_hashes(items: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A hash of ``items[start:end]`` for each pair of bounds; equal runs get equal hashes."""
     total = np.zeros(len(items) + 1, dtype=np.uint64)
-    np.cumsum(items * powers(_BASE, len(items)), out=total[1:])
-    return mix((total[ends] - total[starts]) * powers(_INVERSE, len(items) + 1)[starts])
+    np.cumsum(items * powers(BASE, len(items)), out=total[1:])
+    return mix((total[ends] - total[starts]) * powers(INVERSE, len(items) + 1)[starts])
 
 
 @dataclass
