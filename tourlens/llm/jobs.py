@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tourlens.llm.best_fit import pack_whole_documents
+from tourlens.llm.collocations import collocations
 from tourlens.llm.conversations import render_conversations
 from tourlens.llm.language import held_out, identify_languages, train
 from tourlens.llm.mixing import cycled_weights, mix_sources
@@ -108,6 +109,11 @@ def collapsed_documents(docs: DataFrame) -> DataFrame:
         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"))
 
 
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words attract each other most."""
+    return collocations(_table(spark, tables_dir, "documents"))
+
+
 def private_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with pseudonyms in place of personal data."""
     return pseudonymize(_table(spark, tables_dir, "documents"), pseudonym_key()).select("doc_id", "text", "n_replaced")
