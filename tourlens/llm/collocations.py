@@ -30,7 +30,7 @@ from tourlens.session import new_location
 # with tens of millions of frequent phrases.
 CELL_BITS = 24
 NEVER = 255
-SHARDS = 3
+SHARDS = 2
 
 _STOPS = np.zeros(256, bool)
 _STOPS[list(b".,;:!?\n\x0b\x0c\r")] = True
@@ -62,6 +62,16 @@ def _cells(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - CELL_BITS)).astype(np.int64)
 
 
+def _phrases(found: Words, raw: bytes, place: np.ndarray, k: int) -> pa.Array:
+    """The ``k`` words from each place on, joined by single spaces."""
+    begin, end = found.start[place], found.end[place + k - 1]
+    letters = np.concatenate(([0], np.cumsum(found.end - found.start)))
+    phrases = [raw[a:b] for a, b in zip(begin.tolist(), end.tolist())]
+    for i in np.flatnonzero(end - begin > letters[place + k] - letters[place] + k - 1).tolist():
+        phrases[i] = b" ".join(phrases[i].split())
+    return pa.array(phrases, pa.binary()).cast(pa.string())
+
+
 def _count(known, scan: int, shards: int, longest: int):
     """Occurrences of the phrases that are active in this scan, with the scan in which they became so."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,8 +83,7 @@ def _count(known, scan: int, shards: int, longest: int):
             hashes = found.hashes()
             doc = np.repeat(np.arange(part.num_rows), found.counts())
             salt = _salts(part["lang"])[doc]
-            raw = found.data.tobytes()
-            words = [raw[a:b] for a, b in zip(found.start.tolist(), found.end.tolist())]
+            raw = found.data.tobytes().replace(b"\t", b" ")
             at, start = np.arange(len(piece)), np.zeros(len(piece), np.uint8)
             for k in range(1, longest + 1):
                 grams = run_hashes(hashes, at, at + k) ^ salt[at]
@@ -82,10 +91,8 @@ def _count(known, scan: int, shards: int, longest: int):
                 _, first, counts = np.unique(grams[now], return_index=True, return_counts=True)
                 if len(first):
                     place = at[now[first]]
-                    phrases = [words[i] for i in place.tolist()] if k == 1 else [b" ".join(words[i:i + k]) for i in place.tolist()]
                     yield pa.RecordBatch.from_arrays(
-                        [part["lang"].take(pa.array(doc[place])), pa.array(phrases, pa.binary()).cast(pa.string()),
-                         pa.array(start[now[first]].astype(np.int16)), pa.array(counts)], ["lang", "phrase", "start", "n"])
+                        [part["lang"].take(pa.array(doc[place])), _phrases(found, raw, place, k), pa.array(start[now[first]].astype(np.int16)), pa.array(counts)], ["lang", "phrase", "start", "n"])
                 # A phrase one word longer needs two frequent ones that start at neighbouring words.
                 level = np.full(len(piece) + 1, NEVER, np.uint8)
                 level[at] = since[_cells(grams)]
@@ -95,6 +102,28 @@ def _count(known, scan: int, shards: int, longest: int):
     return run
 
 
+def _trim(known):
+    """Stretches of three words and more in which every two neighbours are frequent, as pieces of a text."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        since = known.value
+        for part in text_slices(batches):
+            found, piece = phrase_words(part["text"])
+            doc = np.repeat(np.arange(part.num_rows), found.counts())
+            at = np.flatnonzero(piece[:-1] == piece[1:])
+            at = at[since[_cells(run_hashes(found.hashes(), at, at + 2) ^ _salts(part["lang"])[doc[at]])] != NEVER]
+            opens = np.flatnonzero((np.diff(at, prepend=-2) != 1) | (np.diff(piece[at], prepend=-1) != 0))
+            last = np.append(opens[1:], len(at)) - 1
+            opens, last = at[opens[last > opens]], at[last[last > opens]] + 1
+            raw = found.data.tobytes()
+            stretches = [raw[a:b] for a, b in zip(found.start[opens].tolist(), found.end[last].tolist())]
+            bounds = np.searchsorted(doc[opens], np.arange(part.num_rows + 1))
+            full = np.flatnonzero(np.diff(bounds))
+            texts = [b"\n".join(stretches[bounds[i]:bounds[i + 1]]) for i in full.tolist()]
+            yield pa.RecordBatch.from_arrays([part["lang"].take(pa.array(full)), pa.array(texts, pa.binary()).cast(pa.string()),
+                                              part["shard"].take(pa.array(full))], ["lang", "text", "shard"])
+    return run
+
+
 def _phrase_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found, _ = phrase_words(batch["phrase"])
@@ -135,6 +164,8 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int, shards: int = SH
     scan, last = 0, shards - 1
     while scan <= last:
         known = spark.sparkContext.broadcast(since)
+        if scan == 2 * shards:  # all phrases of two words are counted; the others lie where these are frequent
+            corpus = stored(corpus.mapInArrow(_trim(known), corpus.schema), "frequent_text")
         shard = corpus.where(F.col("shard") == scan % shards).select("lang", "text")
         counts = shard.mapInArrow(_count(known, scan, shards, longest), "lang string, phrase string, start short, n long")
         counts = counts if counting is None else counts.union(counting)
