@@ -9,10 +9,11 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tourlens.llm.language import UNDETERMINED, fit, forward_backward, identify_languages, train
-from tourlens.llm.mixing import BLOCK_WORDS, cycled_weights, mix_sources, take_mix
+from tourlens.llm.mixing import BLOCK_WORDS, apportion, cycled_weights, mix_sources, take_mix
 from tourlens.llm.near_duplicates import near_duplicates
 from tourlens.llm.packing import PieceEncoder, hilbert_keys, pack_documents
 from tourlens.llm.repeated_passages import remove_repeated_passages
@@ -81,6 +82,24 @@ def test_mix_meets_targets(docs, texts):
     assert sorted(map(str, again)) == sorted(map(str, rows))
 
 
+def test_small_sources_get_their_share(spark):
+    rows = [(1, "a b c d e f g", "small"), (2, "one two three", "tiny"), *[(i, "w " * 90, "large") for i in range(3, 60)]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken = collections.Counter()
+    for r in mix_sources(docs, cycled_weights(docs)).collect():
+        taken[r["source"]] += r["taken"]
+    assert taken["small"] == 14 and taken["tiny"] == 6
+
+
+@pytest.mark.parametrize("seats", [0, 1, 5, 17, 1000])
+def test_seats_go_to_the_highest_quotients(spark, seats):
+    votes = {"a": 53, "b": 24, "c": 24, "d": 23, "e": 1, "f": 0}
+    quotients = sorted((-v / (2 * k + 1), party, k) for party, v in votes.items() if v for k in range(seats + 1))
+    want = collections.Counter(party for _, party, _ in quotients[:seats])
+    got = apportion(spark.createDataFrame(list(votes.items()), "party string, votes long"), [], ["party"], "votes", F.lit(seats))
+    assert {r["party"]: r["quota"] for r in got.collect()} == {party: want[party] for party in votes}
+
+
 def test_taken_texts_hold_the_taken_words(docs):
     taken = {r["doc_id"]: r["taken"] for r in mix_sources(docs, cycled_weights(docs)).collect() if r["taken"]}
     got = collections.Counter()

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import functools
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,9 +38,17 @@ def tokenizer_json(name: str = TOKENIZER) -> str:
         return file.read()
 
 
+@functools.cache
+def _random_key() -> str:
+    return secrets.token_hex(32)
+
+
 def pseudonym_key() -> str:
-    """The secret of the pseudonyms, from TOURLENS_PSEUDONYM_KEY; the default suits trials only."""
-    return os.environ.get("TOURLENS_PSEUDONYM_KEY", "trial")
+    """The secret of the pseudonyms, from TOURLENS_PSEUDONYM_KEY.
+
+    Without it every session has a random one, so its pseudonyms match those of no other session.
+    """
+    return os.environ.get("TOURLENS_PSEUDONYM_KEY") or _random_key()
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,6 +15,8 @@ from tourlens.llm.storage import stored
 from tourlens.llm.words import WORD_PATTERN, text_bytes, text_slices, words_of
 
 BLOCK_WORDS = 32
+# A source with a target of fewer words is filled word by word, as blocks would miss its target.
+SMALL_TARGET = 64 * BLOCK_WORDS
 # A source of n words is dealt to about sqrt(n / SHARD_UNIT) shards, so that neither the
 # number of shards nor the size of one grows as fast as the source.
 SHARD_UNIT = 4_000
@@ -71,8 +73,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame, share: float = 1.5, most: i
     words it takes of the document, repeats counted, at most ``most`` times its size.
 
     Documents are dealt to shards of their source, and the mix is cut into blocks of
-    ``BLOCK_WORDS`` words. Blocks are apportioned to the sources and then to their shards; a
-    shard fills its quota from its documents in seeded order, starting again when it is used
+    ``BLOCK_WORDS`` words, or of one word for sources with a small target. Blocks are
+    apportioned to the sources and then to their shards; a shard fills its quota from its documents in seeded order, starting again when it is used
     up. The same input and seed give the same mix.
 
     A null text has size 0; a null source is a source like others, and one that ``weights``
@@ -85,16 +87,20 @@ def mix_sources(docs: DataFrame, weights: DataFrame, share: float = 1.5, most: i
     sources = totals.join(weights.toDF("name", "weight"), F.col("source").eqNullSafe(F.col("name")), "left").drop("name")
     sources = source_targets(sources.fillna({"weight": 1}), share, most)
     sources = apportion(sources, [], ["source"], "target", F.round(F.sum("target").over(W.partitionBy()) / BLOCK_WORDS))
+    small = F.col("target") < SMALL_TARGET
+    sources = sources.withColumns({"quota": F.when(small, F.round("target").cast("long")).otherwise(F.col("quota")),
+                                   "block": F.when(small, 1).otherwise(BLOCK_WORDS)})
     sources = stored(sources.withColumn("shards", F.greatest(F.lit(1), F.ceil(F.sqrt(F.col("source_size") / SHARD_UNIT)))
                                         .cast("long")), "sources")
 
     own = F.col("source").eqNullSafe(F.col("name"))
     dealt = (sized.join(sources.withColumnRenamed("source", "name").drop("weight"), own).drop("name")
              .withColumn("shard", F.pmod(F.xxhash64("order"), "shards")))
-    shards = dealt.groupBy("source", "shard").agg(F.sum("size").alias("shard_size"), F.first("quota").alias("blocks"))
+    shards = dealt.groupBy("source", "shard").agg(F.sum("size").alias("shard_size"), F.first("quota").alias("blocks"),
+                                                    F.first("block").alias("block"))
     quotas = (apportion(shards, ["source"], ["shard"], "shard_size", F.col("blocks"))
               .select(F.col("source").alias("name"), F.col("shard").alias("part"), "shard_size",
-                      F.least(F.col("quota") * BLOCK_WORDS, F.col("shard_size") * most).alias("words")))
+                      F.least(F.col("quota") * F.col("block"), F.col("shard_size") * most).alias("words")))
     line = W.partitionBy("source", "shard").orderBy("order", "doc_id", "size", *keep).rowsBetween(W.unboundedPreceding, -1)
     placed = (dealt.withColumn("start", F.coalesce(F.sum("size").over(line), F.lit(0)))
               .join(quotas, own & (F.col("shard") == F.col("part"))))
