@@ -22,16 +22,33 @@ from tourlens.llm.pseudonyms import pseudonymize
 from tourlens.llm.storage import stored
 
 
+# Held-out documents of a known language, noisy and very short ones included, scored 0.47 or more.
+LEAST_SCORE = 0.4
+
+
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in which no language is found; set ``lang`` where it is missing."""
-    found = identify_languages(docs, train(docs), keep=docs.columns).where(F.col("lang_pred") != UNDETERMINED)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    """Drop documents in which no language is found, or none that the model is at all sure of.
+
+    The language found fills in ``lang`` only where that is missing.
+    """
+    # Numbered names can't clash with the columns that the model adds.
+    names = {name: f"column{i}" for i, name in enumerate(docs.columns)}
+    given = docs.select(*[F.col(f"`{name}`").alias(short) for name, short in names.items()], F.col("text"))
+    found = identify_languages(given, train(docs), keep=list(names.values()))
+    found = found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_SCORE))
+    found = found.withColumn(names["lang"], F.coalesce(names["lang"], "lang_pred"))
+    return found.select(*[F.col(short).alias(name) for name, short in names.items()])
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates (five-word shingles, 80 % alike)."""
-    gone = near_duplicates(docs).where("NOT kept").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group of near duplicates (five-word shingles, 80 % alike).
+
+    Every row is a document of its own, also where ``doc_id`` is null or repeats.
+    """
+    row = max(docs.columns, key=len) + "_row"  # longer than any name, so new
+    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "rows")
+    gone = near_duplicates(rows.select(F.col(row).alias("doc_id"), "text")).where("NOT kept").select(F.col("doc_id").alias(row))
+    return rows.join(gone, row, "left_anti").select(*docs.columns)
 
 
 def without_private_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
