@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
+from tourlens.llm.storage import numbered
 
 
 def test_stages_keep_columns_and_clean_documents(spark, docs):
@@ -35,3 +36,12 @@ def test_stages_on_an_empty_table(spark, no_docs):
     for name, stage in corpus_pipeline.STAGES:
         docs = corpus_pipeline.stored(stage(spark, docs, ""), name)
         assert docs.count() == 0
+
+
+def test_row_numbers_stay_the_same(spark):
+    made = spark.range(1000).selectExpr("id", "id % 3 AS _metadata").repartition(4)
+    for df in (made, corpus_pipeline.stored(made, "numbers")):
+        rows = numbered(df, "row")
+        first = {r["row"]: r["id"] for r in rows.select("row", "id").collect()}
+        assert len(first) == 1000 and rows.columns == ["id", "_metadata", "row"]
+    assert first == {r["row"]: r["id"] for r in rows.where("id > -1 AND _metadata >= 0").collect()}

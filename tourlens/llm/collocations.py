@@ -30,7 +30,8 @@ from tourlens.session import new_location
 # with tens of millions of frequent phrases.
 CELL_BITS = 24
 NEVER = 255
-SHARDS = 2
+# With more shards phrases become active sooner, and fewer of them are counted at a time.
+SHARDS = 3
 
 _STOPS = np.zeros(256, bool)
 _STOPS[list(b".,;:!?\n\x0b\x0c\r")] = True
