@@ -19,11 +19,11 @@ from tourlens.llm.mixing import cycled_weights, take_mix
 from tourlens.llm.near_duplicates import near_duplicates
 from tourlens.llm.packing import pack_documents
 from tourlens.llm.pseudonyms import pseudonymize
-from tourlens.llm.storage import stored
+from tourlens.llm.storage import numbered, stored
 
 
-# Held-out documents of a known language, noisy and very short ones included, scored 0.47 or more.
-LEAST_SCORE = 0.4
+# Held-out documents of one language scored 0.47 or more, and those that mix four languages 0.3 to 0.4.
+LEAST_SCORE = 0.3
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     Every row is a document of its own, also where ``doc_id`` is null or repeats.
     """
     row = max(docs.columns, key=len) + "_row"  # longer than any name, so new
-    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "rows")
+    rows = numbered(docs, row)
     gone = near_duplicates(rows.select(F.col(row).alias("doc_id"), "text")).where("NOT kept").select(F.col("doc_id").alias(row))
     return rows.join(gone, row, "left_anti").select(*docs.columns)
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import COMPLETED
+from ..functions.dates import days_between
 from ..operators.joins import join_orders_to_snapshot
 from ..operators.segment import segment_products
 from ..sources.tables import identified, scan_date_range, scan_snapshot
@@ -26,12 +27,12 @@ LABEL_DAYS = 14
 def _sample_day(days: Sequence[dt.date], date: str, first: int, last: int) -> Column:
     """One row for each sample day from which ``date`` lies ``first`` to ``last`` days ahead."""
     every = F.array(*[F.lit(day) for day in days])
-    return F.explode(F.filter(every, lambda day: F.datediff(F.col(date), day).between(first, last)))
+    return F.explode(F.filter(every, lambda day: days_between(F.col(date), day).between(first, last)))
 
 
 def _recency(date: str, n: Column, prefix: str, windows: Sequence[int]) -> list[Column]:
     """Sums of ``n`` over the last days before ``day``, and the days since the latest row."""
-    age = F.datediff("day", date)
+    age = days_between(F.col("day"), F.col(date))
     sums = [F.sum(F.when(age < w, n).otherwise(0)).alias(f"{prefix}_{w}") for w in windows]
     return [*sums, F.count_distinct(date).alias(f"{prefix}_days"), F.min(age).alias(f"{prefix}_age")]
 

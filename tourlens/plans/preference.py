@@ -28,7 +28,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ..config import AGENT_FLAG, LEVEL_CODES, AnalysisParams
-from ..functions.dates import run_table, span, window_bounds
+from ..functions.dates import days_between, run_table, span, window_bounds
 from ..operators.joins import (
     exclude_flagged_users,
     exclude_fraud_days,
@@ -179,7 +179,7 @@ def buyer_view_counts(spark: SparkSession, tables: Tables, dates: Iterable,
 
 def view_order_lag_histogram(counts: DataFrame) -> DataFrame:
     """Views and distinct users per lag (order day minus view day) over counted buyer views."""
-    lag = F.datediff(F.col("orderdate"), F.col("d")).cast("int").alias("lag")
+    lag = days_between(F.col("orderdate"), F.col("d")).cast("int").alias("lag")
     return counts.groupBy(lag).agg(F.sum("n").alias("views"), F.count_distinct("uid").alias("users"))
 
 
