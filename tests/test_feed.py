@@ -1,5 +1,9 @@
 import datetime as dt
+import re
 import xml.etree.ElementTree as ET
+from collections import Counter, defaultdict
+
+import pytest
 
 from tourlens import jobs
 from tourlens.plans import feed as fd
@@ -110,3 +114,33 @@ def test_documents_beyond_the_usual_form(spark):
     days = [r.productid for r in fd.itinerary_days(feed).collect()]
     for i, (xml, title, attributes, n) in enumerate(DOCUMENTS):
         assert (titles[i], attrs[i], days.count(i)) == (title, attributes, n), xml
+
+
+def _price(xml):
+    root = _parse(xml) if xml is not None else None
+    found = [] if root is None else root.findall(".//attr[@name='price']")
+    text = "".join(found[-1].itertext()) if found else ""
+    return int(text) if re.fullmatch("[0-9]{1,9}", text) else None
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_price_change_effect_matches_brute_force(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    prices = defaultdict(dict)
+    for r in _feed_rows(spark, tables):
+        if (price := _price(r.xml)) is not None:
+            prices[r.productid][r.d] = max(price, prices[r.productid].get(r.d, 0))
+    t, views, orders = Tables(spark, tables), Counter(), defaultdict(set)
+    for r in t.product_views.where("uid != ''").groupBy("productid", "d").count().collect():
+        views[r.productid, r.d] = r["count"]
+    for r in t.order_detail.where("d = DATE'2026-09-30' AND orderstatus = '已成交'").collect():
+        orders[r.pkg, r.orderdate].add(r.orderid)
+    want = []
+    for product, versions in prices.items():
+        versions = sorted(versions.items())
+        for (_, old), (d, new) in zip(versions, versions[1:]):
+            if old != new and dt.date(2026, 7, 8) <= d <= dt.date(2026, 9, 23):
+                weeks = [[d + dt.timedelta(days=n) for n in range(a, a + 7)] for a in (-7, 0)]
+                want.append((product, d, old, new, *[sum(views[product, x] for x in w) for w in weeks],
+                             *[len(set().union(*[orders[str(product), x] for x in w])) for w in weeks]))
+    assert bag(jobs.price_change_effect(spark, tables).collect()) == bag(want) and want

@@ -7,7 +7,7 @@ from tourlens.plans import orders as od
 from tourlens.plans import orders_sql as ref
 from tourlens.session import new_location
 from tourlens.sources.current_table import CurrentTable
-from tourlens.sources.tables import Tables
+from tourlens.sources.tables import SCHEMAS, Tables
 
 from .conftest import assert_same, bag
 
@@ -18,6 +18,7 @@ CASES = [
     (jobs.order_late_arrivals, ref.ORDER_LATE_ARRIVALS_SQL),
     (jobs.fraud_order_attribution, ref.FRAUD_ORDER_ATTRIBUTION_SQL),
     (jobs.user_order_dates, ref.USER_ORDER_DATES_SQL),
+    (jobs.order_product_repair, ref.ORDER_PRODUCT_REPAIR_SQL),
 ]
 
 
@@ -58,3 +59,18 @@ def test_order_ingest_rerun_replaces_only_its_day(spark, odd):
                                    "unknown orderstatus"}
     raw = orders.where("d = DATE'2026-10-01'").count()
     assert quarantined.where("d = DATE'2026-10-01'").count() + again <= raw
+
+
+def test_repaired_product_ids_and_listings(spark):
+    day = lambda n: dt.date(2026, 9, n)
+    texts = ["7", " 007 ", "0", "000", "", None, "7a", "\t7", "7\n", "９", "-7", "1" * 18, "0" + "1" * 19, "8"]
+    orders = [(i, pkg, None, "u", day(10), "已成交", day(30)) for i, pkg in enumerate(texts)]
+    orders += [(20, "7", None, "u", day(2), "已成交", day(30)), (21, "7", None, "u", day(10), "已成交 ", day(30))]
+    listings = [(7, "n", "L", "c", "p", "2", day(5)), (7, "n", "L", "c", None, "4", day(5)), (7, "n", "X", "c", "p", "1", day(12)),
+                (8, "n", "L", "c", "p", "1", day(12))]
+    out = od.repaired_orders(spark.createDataFrame(orders, SCHEMAS["order_detail"]),
+                             spark.createDataFrame(listings, SCHEMAS["product_daily"]), day(30), day(1), day(29))
+    got = {r.orderid: tuple(r)[4:] for r in out.collect()}
+    seven, none = (7, "L", "c", None, "4", 6), (None,) * 5
+    assert got == {0: seven, 1: seven, **{i: (None, *none) for i in (*range(2, 11), 12)}, 11: (int("1" * 18), *none),
+                   13: (8, *none), 20: (7, *none)}

@@ -27,6 +27,9 @@ AGENT_FLAG = "1"
 # Separator that follows every date in a user's order-date list (U+FF1B).
 DATE_LIST_SEPARATOR = "；"
 
+# Marketing channels that bring visitors, as the page log's first referrer names them.
+CHANNELS = ("direct", "seo", "ad", "wechat", "push")
+
 # The date the scheduled reports are pinned to; pass another as_of to rerun a day.
 RUN_DATE = dt.date(2026, 10, 1)
 

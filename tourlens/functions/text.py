@@ -43,3 +43,12 @@ def has_token(tokens: Column, token: str) -> Column:
 def drop_right(s: Column, n: int) -> Column:
     """``s`` without its last ``n`` characters (code points); a shorter string gives ''."""
     return F.left(s, F.length(s) - F.lit(n))
+
+
+def product_number(c: Column) -> Column:
+    """The product id in text that may have spaces around it and zeros before it.
+
+    NULL unless 1 to 18 digits remain; a text of zeros names no product.
+    """
+    digits = F.regexp_extract(F.trim(c), r"\A0*([1-9][0-9]{0,17})\z", 1)
+    return F.nullif(digits, F.lit("")).cast("bigint")

@@ -173,6 +173,11 @@ def booking_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vs.booking_paths(Tables(spark, tables_dir).page_visits)
 
 
+def channel_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments per marketing channel: credited to a journey's first session, its last, and all evenly."""
+    return vs.channel_attribution(Tables(spark, tables_dir).page_visits)
+
+
 def co_viewed_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per product, the ten products most often viewed by the same users on the same day."""
     t = Tables(spark, tables_dir)
@@ -277,6 +282,8 @@ INGEST_DAY = dt.date(2026, 10, 1)
 SNAPSHOTS = (dt.date(2026, 9, 28), dt.date(2026, 9, 29), dt.date(2026, 9, 30), dt.date(2026, 10, 1))
 LATEST_SNAPSHOT = RUN_DATE - dt.timedelta(days=1)
 CONVERSION_DAYS = (dt.date(2026, 7, 2), dt.date(2026, 9, 29))
+# Days whose price changes have a full week of views and orders on either side.
+CHANGE_DAYS = (dt.date(2026, 7, 8), dt.date(2026, 9, 23))
 
 
 def segment_product_days(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -314,6 +321,13 @@ def product_conversion_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
                                LATEST_SNAPSHOT)
 
 
+def price_change_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per supplier price change: the product's views and orders in the week before and the week from it."""
+    t = Tables(spark, tables_dir)
+    return pr.price_change_effect(fd.price_versions(t.product_feed), t.product_views, t.order_detail, *CHANGE_DAYS,
+                                  LATEST_SNAPSHOT)
+
+
 def ingest_product_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validates the newest catalogue partition and writes the clean partition."""
     products = Tables(spark, tables_dir).product_daily
@@ -344,6 +358,12 @@ def order_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return od.late_arrivals(Tables(spark, tables_dir).order_detail, SNAPSHOTS[0], SNAPSHOTS[-1])
 
 
+def order_product_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completed orders with the product their text means and its newest listing by the order day."""
+    t = Tables(spark, tables_dir)
+    return od.repaired_orders(t.order_detail, t.product_daily, LATEST_SNAPSHOT, *CONVERSION_DAYS)
+
+
 def fraud_order_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fraud rows attached to orders by order id, else by user and order day."""
     t = Tables(spark, tables_dir)

@@ -8,8 +8,10 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import DATE_LIST_SEPARATOR, ORDER_STATUSES
-from ..operators.joins import join_fallback_key
+from ..config import COMPLETED, DATE_LIST_SEPARATOR, ORDER_STATUSES
+from ..functions.text import product_number
+from ..operators.joins import join_as_of, join_fallback_key
+from ..operators.segment import effective_day
 from ..sources.current_table import CurrentTable
 from ..sources.tables import SCHEMAS, day, scan_snapshot
 from ..sources.writers import read_partitioned, write_day
@@ -138,3 +140,28 @@ def user_order_dates(orders: DataFrame, snapshot, sep: str = DATE_LIST_SEPARATOR
     text = F.transform("days", lambda x: F.repeat(
         F.concat(F.date_format(x["orderdate"], "yyyy-MM-dd"), F.lit(sep)), x["n"].cast("int")))
     return per_user.select("uid", "orders", F.array_join(text, "").alias("orderdates"))
+
+
+def repaired_orders(orders: DataFrame, products: DataFrame, snapshot, start, end, status: str = COMPLETED) -> DataFrame:
+    """Orders of ``status`` placed in ``start``..``end``, each with its product and newest listing.
+
+    The product id is read from badly written text, and the attributes come from the
+    product's last listing up to the order day, ``listing_age`` days before it. Where a day
+    lists a product twice, the least attributes count. An order without a readable id or an
+    earlier listing stays, with NULLs.
+
+    Listings are looked up once per product and order day, so a best-seller's time line
+    has no more rows than days.
+    """
+    columns = ["orderid", "uid", "orderdate", "pkg"]
+    kept = (scan_snapshot(orders, snapshot)
+            .where((F.col("orderstatus") == F.lit(status)) & F.col("orderdate").between(F.lit(day(start)), F.lit(day(end))))
+            .select(*columns, product_number(F.col("pkg")).alias("productid")))
+    attributes = F.struct("producttype", "productcategory", "productpattern", "productlevel")
+    listed = (products.withColumn("effday", effective_day()).where(F.col("effday") <= F.lit(day(end)))
+              .groupBy("productid", "effday").agg(F.min(attributes).alias("a"))
+              .select("productid", "effday", F.struct("a", "effday").alias("listing")))
+    wanted = kept.where("productid IS NOT NULL").select("productid", "orderdate").distinct()
+    found = join_as_of(wanted, listed, "productid", "orderdate", "effday", "listing")
+    return kept.join(found, ["productid", "orderdate"], "left").select(
+        *columns, "productid", "listing.a.*", F.date_diff("orderdate", "listing.effday").alias("listing_age"))

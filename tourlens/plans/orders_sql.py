@@ -41,3 +41,23 @@ USER_ORDER_DATES_SQL = """
 SELECT uid, count(*) AS orders,
   string_agg(strftime(orderdate, '%Y-%m-%d') || '；', '' ORDER BY orderdate, orderid) AS orderdates
 FROM order_detail WHERE d = DATE '2026-09-30' AND uid IS NOT NULL GROUP BY uid"""
+
+ORDER_PRODUCT_REPAIR_SQL = r"""
+WITH o AS (
+  SELECT orderid, uid, orderdate, pkg,
+         TRY_CAST(nullif(regexp_extract(trim(pkg, ' '), '^0*([1-9][0-9]{0,17})$', 1), '') AS BIGINT) AS productid
+  FROM order_detail
+  WHERE d = DATE '2026-09-30' AND orderstatus = '已成交' AND orderdate BETWEEN DATE '2026-07-02' AND DATE '2026-09-29'
+),
+listings AS (
+  SELECT w.productid, w.orderdate, p.producttype, p.productcategory, p.productpattern, p.productlevel,
+         CAST(w.orderdate - (p.d - 1) AS INTEGER) AS listing_age,
+         row_number() OVER (PARTITION BY w.productid, w.orderdate
+           ORDER BY p.d DESC, p.producttype NULLS FIRST, p.productcategory NULLS FIRST,
+                    p.productpattern NULLS FIRST, p.productlevel NULLS FIRST) AS place
+  FROM (SELECT DISTINCT productid, orderdate FROM o) w JOIN product_daily p
+    ON p.productid = w.productid AND p.d - 1 <= w.orderdate
+)
+SELECT o.orderid, o.uid, o.orderdate, o.pkg, o.productid, l.producttype, l.productcategory, l.productpattern,
+       l.productlevel, l.listing_age
+FROM o LEFT JOIN listings l ON l.productid = o.productid AND l.orderdate = o.orderdate AND l.place = 1"""

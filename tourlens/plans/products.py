@@ -143,3 +143,45 @@ def ingest_product_snapshot(spark: SparkSession, products: DataFrame, d, table:
     write_day(clean, table, day(d))
     write_day(bad, quarantine, day(d))
     return scan_snapshot(read_partitioned(spark, table, SCHEMAS["product_daily"]), d).select(*PRODUCT_COLUMNS)
+
+
+def price_changes(prices: DataFrame) -> DataFrame:
+    """Prices that differ from the product's previous one: ``productid, d, old_price, new_price``.
+
+    ``prices`` holds one ``price`` per ``productid`` and ``d``, as ``feed.price_versions`` gives them.
+    """
+    before = F.lag("price").over(Window.partitionBy("productid").orderBy("d"))
+    return (prices.withColumn("old_price", before).where("old_price != price")
+            .select("productid", "d", "old_price", F.col("price").alias("new_price")))
+
+
+def price_change_effect(prices: DataFrame, views: DataFrame, orders: DataFrame, start, end, snapshot,
+                        days: int = 7, status: str = COMPLETED) -> DataFrame:
+    """Demand around each price change of ``start``..``end``: one row per product and day of change.
+
+    Counts identified views and distinct orders of ``status`` in the ``days`` days before the change
+    and in those from it on. Views are counted per product and day before they meet the changes.
+    An order can appear in several rows, on several days, so orders are told apart by their id.
+    """
+    first, last = day(start) - dt.timedelta(days=days), day(end) + dt.timedelta(days=days - 1)
+    changes = price_changes(prices).where(F.col("d").between(F.lit(day(start)), F.lit(day(end))))
+    offset = F.explode(F.sequence(F.lit(-days), F.lit(days - 1)))
+    around = (changes.select("productid", "d", offset.alias("offset"))
+              .select("productid", "d", F.date_add("d", F.col("offset")).alias("at"), (F.col("offset") < 0).alias("before")))
+
+    viewed = (scan_date_range(views, first, last).where(identified("uid"))
+              .groupBy("productid", F.col("d").alias("at")).agg(F.count("*").alias("n")))
+    seen = around.join(viewed, ["productid", "at"]).groupBy("productid", "d").agg(
+        F.sum(F.when(F.col("before"), F.col("n"))).alias("views_before"),
+        F.sum(F.when(~F.col("before"), F.col("n"))).alias("views_after"))
+
+    placed = (scan_date_range(scan_snapshot(orders, snapshot), first, last, day_col="orderdate")
+              .where(F.col("orderstatus") == F.lit(status)).select("orderid", "pkg", F.col("orderdate").alias("at")).distinct())
+    # Ids are distinct within a week first, which spreads the orders of a best-seller.
+    booked = (around.withColumn("pkg", F.col("productid").cast("string")).join(placed, ["pkg", "at"])
+              .select("productid", "d", "before", "orderid").distinct().groupBy("productid", "d").agg(
+                  F.count_if("before").alias("orders_before"), F.count_if(~F.col("before")).alias("orders_after")))
+
+    counts = ["views_before", "views_after", "orders_before", "orders_after"]
+    return (changes.join(seen, ["productid", "d"], "left").join(booked, ["productid", "d"], "left")
+            .select(*changes.columns, *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts]))

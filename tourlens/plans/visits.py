@@ -11,6 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..config import CHANNELS
+from ..sources.tables import identified
+
+UNKNOWN = "unknown"
+
 
 def page_visits_of(visits: DataFrame, pagetype: str) -> DataFrame:
     """The distinct visits of product pages of one type: ``sessionid``, ``productid``, ``vtime``."""
@@ -67,3 +72,61 @@ def booking_paths(visits: DataFrame) -> DataFrame:
     return (viewed.join(payments, ["sessionid", "productid"], "left").join(channels, "sessionid", "left")
             .select("sessionid", "vtime", "productid", "last_viewed", "detail_views", "products_viewed",
                     paid.alias("paid"), F.col("entry.referrer").alias("channel")))
+
+
+def visitor_sessions(visits: DataFrame, channels=CHANNELS) -> DataFrame:
+    """One row per session of a known visitor: ``sessionid, uid, start, channel``.
+
+    The channel is the least known one among the session's first pages, else ``unknown``; the
+    visitor is the greatest uid that the session shows.
+    """
+    known = F.when(F.col("referrer").isin(*channels), F.col("referrer"))
+    entry = F.min(F.struct("vtime", known.isNull().alias("unset"), known.alias("channel")))
+    sessions = visits.groupBy("sessionid").agg(entry.alias("entry"), F.max(F.when(identified("uid"), F.col("uid"))).alias("uid"))
+    return sessions.where("uid IS NOT NULL").select(
+        "sessionid", "uid", F.col("entry.vtime").alias("start"), F.coalesce("entry.channel", F.lit(UNKNOWN)).alias("channel"))
+
+
+def channel_attribution(visits: DataFrame, days: int = 7, channels=CHANNELS) -> DataFrame:
+    """Payments per channel, credited to the first, the last and evenly to all sessions of a journey.
+
+    A journey is the paying session and the visitor's sessions that started before it, on the
+    same day or one of the ``days - 1`` before. A payment is a distinct product of a session.
+
+    Journeys are never listed. Sessions that start together share what lies before them, so they
+    are folded into one row with counts per channel; running sums over these rows within a
+    day, and over one row per day beyond it, give what each journey holds. A visitor with very
+    many sessions therefore costs no more per session than others.
+    """
+    paid = (visits.where("pagetype = 'pay'").select("sessionid", "productid").distinct()
+            .groupBy("sessionid").agg(F.count("*").alias("payments")))
+    sessions = visitor_sessions(visits, channels).join(paid, "sessionid", "left")
+
+    names = [*channels, UNKNOWN]
+    of = lambda c: F.col("channel") == F.lit(c)
+    started = {f"n_{c}": F.count_if(of(c)) for c in names}
+    payments = {f"paid_{c}": F.coalesce(F.sum(F.when(of(c), F.col("payments"))), F.lit(0)) for c in names}
+    first = F.min(F.struct("start", "sessionid", "channel"))
+    moments = (sessions.groupBy("uid", "start").agg(first.alias("first"), *[c.alias(n) for n, c in (started | payments).items()])
+               .withColumn("day", F.unix_date(F.to_date("start"))))
+
+    def running(window, suffix):
+        return [F.sum(n).over(window).alias(n + suffix) for n in started] + [F.min("first").over(window).alias("first" + suffix)]
+
+    in_day = Window.partitionBy("uid", "day").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("uid").orderBy("day").rangeBetween(1 - days, -1)
+    per_day = moments.groupBy("uid", "day").agg(F.min("first").alias("first"), *[F.sum(n).alias(n) for n in started])
+    total = sum((F.col(n) for n in payments), F.lit(0))
+    journeys = (moments.select("*", *running(in_day, "_today")).where(total > 0)
+                .join(per_day.select("uid", "day", *running(before, "_past")), ["uid", "day"]))
+
+    earlier = {c: F.coalesce(f"n_{c}_today", F.lit(0)) + F.coalesce(f"n_{c}_past", F.lit(0)) for c in names}
+    size = sum(earlier.values(), F.lit(1))
+    opening = F.coalesce("first_past", "first_today")["channel"]
+    credit = F.explode(F.array(*[F.struct(
+        F.lit(c).alias("channel"),
+        F.when(opening.isNull(), F.col(f"paid_{c}")).when(opening == F.lit(c), total).otherwise(0).alias("first_touch"),
+        F.col(f"paid_{c}").alias("last_touch"),
+        ((total * earlier[c] + F.col(f"paid_{c}")) / size).alias("even_credit")) for c in names]))
+    return (journeys.select(credit.alias("c")).select("c.*").where("even_credit > 0").groupBy("channel")
+            .agg(*[F.sum(n).alias(n) for n in ("first_touch", "last_touch", "even_credit")]))

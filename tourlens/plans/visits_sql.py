@@ -19,3 +19,29 @@ SELECT v.*,
   (SELECT min(p.referrer) FROM page_visits p WHERE p.sessionid = v.sessionid
    AND p.vtime = (SELECT min(q.vtime) FROM page_visits q WHERE q.sessionid = v.sessionid)) AS channel
 FROM viewed v"""
+
+
+CHANNEL_ATTRIBUTION_SQL = """
+WITH known AS (SELECT unnest(['direct', 'seo', 'ad', 'wechat', 'push']) AS channel),
+starts AS (
+  SELECT sessionid, min(vtime) AS start, max(uid) FILTER (WHERE uid <> '') AS uid FROM page_visits GROUP BY sessionid
+),
+sessions AS (
+  SELECT s.*, coalesce((SELECT min(v.referrer) FROM page_visits v WHERE v.sessionid = s.sessionid AND v.vtime = s.start
+                        AND v.referrer IN (SELECT channel FROM known)), 'unknown') AS channel
+  FROM starts s WHERE s.uid IS NOT NULL
+),
+payments AS (
+  SELECT row_number() OVER () AS payment, s.* FROM sessions s
+  JOIN (SELECT DISTINCT sessionid, productid FROM page_visits WHERE pagetype = 'pay') p ON p.sessionid = s.sessionid
+),
+journeys AS (
+  SELECT p.payment, s.channel, s.sessionid = p.sessionid AS paying,
+         row_number() OVER (PARTITION BY p.payment ORDER BY s.start, s.sessionid) AS place,
+         count(*) OVER (PARTITION BY p.payment) AS size
+  FROM payments p JOIN sessions s ON s.uid = p.uid AND (s.sessionid = p.sessionid
+    OR s.start < p.start AND CAST(s.start AS DATE) >= CAST(p.start AS DATE) - 6)
+)
+SELECT channel, count(*) FILTER (WHERE place = 1) AS first_touch, count(*) FILTER (WHERE paying) AS last_touch,
+       sum(1.0::DOUBLE / size) AS even_credit
+FROM journeys GROUP BY channel"""
