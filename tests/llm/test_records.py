@@ -159,9 +159,9 @@ def test_vector_links_match_all_pairs(vectors):
 
 
 def test_links_of_a_large_label_match_all_pairs(spark, monkeypatch):
-    """A label that is cut into many blocks, without any clusters that would keep near vectors together."""
-    monkeypatch.setattr("tourlens.llm.vector_duplicates.GRAPH", 100)
-    monkeypatch.setattr("tourlens.llm.vector_duplicates.BLOCK_NUMBERS", 6_400)
+    """A label cut into many shards and parts, without any clusters that would keep near vectors together."""
+    for name, value in {"SHARD": 200, "PART": 300, "CLUSTER": 50, "NUMBERS": 50_000}.items():
+        monkeypatch.setattr(f"tourlens.llm.vector_duplicates.{name}", value)
     rng = np.random.default_rng(8)
     base = rng.normal(size=(1000, 64))
     data = np.concatenate([base, base + 0.36 * rng.normal(size=base.shape)])

@@ -1,12 +1,13 @@
-"""Near-duplicate vectors through flat neighbour graphs.
-
-Vectors of one label and length are compared with each other. Up to a few thousand get a graph
-in which a vector keeps near neighbours in different directions (robust pruning). A greedy
-search from the medoid and from the vector's own place finds where its neighbours lie, and
-expands from neighbour to neighbour for as long as they are within range. An audit compares a
-part of them with an exact search; where a link was missed, all are searched exactly. More
-vectors are cut into blocks, and every pair of blocks is compared exactly, so that no pair
-is left out.
+"""Near-duplicate vectors through flat neighbour graphs on overlapping shards.
+
+The vectors of one label and length are dealt to shards around pivots. A vector goes to the shard
+of its nearest pivot, its home, and to every other one whose home vectors may lie within range,
+so that all its links can be found at home. In a shard, graphs are built on small overlapping
+clusters: a vector keeps near neighbours in different directions (robust pruning), and its
+lists from all clusters are united. A greedy search from the medoid and from the vector's own
+place finds where its neighbours lie, and expands from neighbour to neighbour for as long as
+they are within range. An audit compares a part of the vectors with an exact search; where a link
+was missed, the clusters overlap more the next time, and in the end all are searched exactly.
 """
 
 from __future__ import annotations
@@ -20,40 +21,55 @@ from tourlens.llm.components import connected_components
 from tourlens.llm.storage import stored
 from tourlens.llm.vectors import matrix, usable
 
-# Most vectors that a graph is made for, and numbers in the vectors of one block beyond that.
-GRAPH, BLOCK_NUMBERS = 4_000, 2_000_000
+# Vectors around one pivot, and most vectors on either side of one search. A label has about
+# PIVOTS pivots at most; shards that grow larger are searched in parts.
+SHARD, PART, PIVOTS = 2_000, 2_000, 2_000
 
+# Vectors around one centre of a cluster, and the nearest centres whose clusters a vector joins.
+CLUSTER, OVERLAP = 250, 4
 DEGREE, CONSIDERED, SPREAD = 24, 48, 1.2
-BEAM, HOPS = 16, 24
-AUDITED = 128
-# Pairs that an exact comparison looks at in one step.
-PAIRS = 4_000_000
+BEAM, HOPS = 4, 6
+AUDITED = 256
+# Numbers in the vectors that a task holds at a time, beside those of one search.
+NUMBERS = 5_000_000
 
 
-def robust_pruned_graph(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Neighbour lists (starts, members) of unit vectors: pruned edges, in both directions."""
+def _pruned(unit: np.ndarray) -> np.ndarray:
+    """Edges (from, to) to near neighbours in different directions, for every one of the unit vectors."""
     n, width = len(unit), min(CONSIDERED, len(unit) - 1)
-    edges = []
-    for a in range(0, n if width else 0, 512):
-        own = np.arange(a, min(a + 512, n))
+    edges = [np.zeros((0, 2), np.int64)]
+    step = max(1, min(512, NUMBERS // (CONSIDERED * unit.shape[1])))
+    for a in range(0, n if width else 0, step):
+        own = np.arange(a, min(a + step, n))
         likeness = unit[own] @ unit.T
         likeness[np.arange(len(own)), own] = -2
         near = np.argpartition(-likeness, width - 1, 1)[:, :width]
         near = np.take_along_axis(near, np.argsort(-np.take_along_axis(likeness, near, 1), 1), 1)
         far = np.sqrt(np.maximum(0, 2 - 2 * np.take_along_axis(likeness, near, 1)))
-        between = np.einsum("nid,njd->nij", unit[near], unit[near])
+        between = unit[near] @ unit[near].transpose(0, 2, 1)
         between = np.sqrt(np.maximum(0, 2 - 2 * between))
         open_, row = np.ones_like(near, bool), np.arange(len(own))
         for _ in range(DEGREE):
             pick = open_.argmax(1)
             live = open_[row, pick]
+            if not live.any():
+                break
             edges.append(np.stack([own[live], near[row, pick][live]], 1))
             # A neighbour that is much nearer to the picked one is reached through it.
             open_ &= SPREAD * between[row, pick] > far
             open_[row, pick] = False
-    edges = np.concatenate(edges) if edges else np.zeros((0, 2), np.int64)
-    edges = np.unique(np.concatenate([edges, edges[:, ::-1]]), axis=0)
-    return np.searchsorted(edges[:, 0], np.arange(n + 1)), edges[:, 1]
+    return np.concatenate(edges)
+
+
+def neighbour_graph(unit: np.ndarray, overlap: int = OVERLAP) -> tuple[np.ndarray, np.ndarray]:
+    """Neighbour lists (starts, members) of unit vectors: the pruned edges of all clusters, in both directions."""
+    n = len(unit)
+    centres = unit[::CLUSTER]
+    joined = np.argsort(-(unit @ centres.T), 1, kind="stable")[:, :overlap]
+    clusters = [np.flatnonzero((joined == c).any(1)) for c in range(len(centres))] if overlap < len(centres) else [np.arange(n)]
+    edges = np.concatenate([rows[_pruned(unit[rows])] for rows in clusters])
+    edges = np.unique(np.concatenate([edges[:, 0] * n + edges[:, 1], edges[:, 1] * n + edges[:, 0]]))
+    return np.searchsorted(edges, np.arange(n + 1) * n), edges % n
 
 
 def _neighbours(graph: tuple[np.ndarray, np.ndarray], nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -64,12 +80,12 @@ def _neighbours(graph: tuple[np.ndarray, np.ndarray], nodes: np.ndarray) -> tupl
     return own, members[np.arange(len(own)) + np.repeat(starts[nodes] - (np.cumsum(n) - n), n)]
 
 
-def range_search(unit: np.ndarray, graph: tuple[np.ndarray, np.ndarray], least: float, asked: np.ndarray) -> np.ndarray:
-    """Pairs (x, y), x of ``asked``, whose cosine is at least ``least``, as found through the graph."""
-    pairs = [np.zeros((0, 2), np.int64)]
+def range_search(unit: np.ndarray, graph: tuple[np.ndarray, np.ndarray], least: float, asked: np.ndarray):
+    """Pairs (x, y), x of ``asked``, whose cosine is at least ``least``, as found through the graph; some x at a time."""
     medoid = int((unit @ unit.mean(0)).argmax())
-    for a in range(0, len(asked), 256):
-        own = asked[a:a + 256]
+    size = max(1, NUMBERS // unit.size)
+    for a in range(0, len(asked), size):
+        own = asked[a:a + size]
         seen = np.zeros((len(own), len(unit)), bool)
         row = np.arange(len(own))
         q, at = np.tile(row, 2), np.concatenate([np.full(len(own), medoid), own])
@@ -85,25 +101,38 @@ def range_search(unit: np.ndarray, graph: tuple[np.ndarray, np.ndarray], least:
             rank[order] = np.arange(len(q)) - np.searchsorted(q[order], q[order])
             lead = within | (rank < (BEAM if hop < 2 else 1)) & (hop < HOPS)
             from_, to = _neighbours(graph, at[lead])
-            q, at = q[lead][from_], to
-            new = ~seen[q, at]
-            key = np.unique(q[new] * len(unit) + at[new])
-            q, at = key // len(unit), key % len(unit)
-            seen[q, at] = True
+            new = np.zeros_like(seen)
+            new[q[lead][from_], to] = True
+            new &= ~seen
+            seen |= new
+            q, at = np.nonzero(new)
             if not len(q):
                 break
-        pairs += hits
-    pairs = np.concatenate(pairs)
-    return pairs[pairs[:, 0] != pairs[:, 1]]
+        pairs = np.unique(np.concatenate(hits), axis=0)
+        yield pairs[pairs[:, 0] != pairs[:, 1]]
+
 
+def exact_search(unit: np.ndarray, least: float, asked: np.ndarray):
+    """The same pairs by comparing everything."""
+    size = max(1, NUMBERS // len(unit))
+    for a in range(0, len(asked), size):
+        x, y = np.nonzero(unit[asked[a:a + size]] @ unit.T >= least)
+        pairs = np.stack([asked[a + x], y], 1)
+        yield pairs[pairs[:, 0] != pairs[:, 1]]
 
-def exact_search(unit: np.ndarray, least: float, asked: np.ndarray) -> np.ndarray:
-    pairs = [np.zeros((0, 2), np.int64)]
-    for a in range(0, len(asked), 512):
-        x, y = np.nonzero(unit[asked[a:a + 512]] @ unit.T >= least)
-        pairs.append(np.stack([asked[a + x], y], 1))
-    pairs = np.concatenate(pairs)
-    return pairs[pairs[:, 0] != pairs[:, 1]]
+
+def audited_search(unit: np.ndarray, least: float, asked: np.ndarray):
+    """Pairs by a graph that missed none of those of an audited part of ``asked``."""
+    part = asked[::max(1, len(asked) // AUDITED)]
+    want = sum(map(len, exact_search(unit, least, part)))
+    overlap = OVERLAP
+    while True:
+        graph = neighbour_graph(unit, overlap)
+        if sum(map(len, range_search(unit, graph, least, part))) == want:
+            return range_search(unit, graph, least, asked)
+        if overlap * CLUSTER >= len(unit):
+            return exact_search(unit, least, asked)
+        overlap *= 4
 
 
 def _roots(n: int, pairs: np.ndarray) -> np.ndarray:
@@ -118,50 +147,88 @@ def _roots(n: int, pairs: np.ndarray) -> np.ndarray:
         root = now
 
 
-def block_links(unit: np.ndarray, copies: np.ndarray, least: float, one: np.ndarray, two: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Links of each row and its root, by all pairs of a row in ``one`` and a row in ``two``.
+def _unit(column: pa.ChunkedArray) -> np.ndarray:
+    unit = matrix(column)
+    return unit / np.linalg.norm(unit, axis=1, keepdims=True)
+
 
-    The two hold the same rows or none in common. Pairs are used up step by step, so that
-    memory stays bounded where nearly all are linked.
+def shards_within(unit: np.ndarray, pivots: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's nearest pivot, and which pivots' nearest vectors may reach a cosine of ``least`` with it.
+
+    Vectors nearer to another pivot lie beyond the plane halfway to it. The angle between a
+    vector and that plane is the least angle to any of them.
     """
-    n, same = len(unit), np.array_equal(one, two)
-    links, root = np.zeros(n), np.arange(n)
-    others = unit[two].T
-    step = max(1, PAIRS // max(1, len(two)))
-    for a in range(0, len(one), step):
-        x, y = np.nonzero(unit[one[a:a + step]] @ others >= least)
-        x, y = one[a + x], two[y]
-        x, y = x[x != y], y[x != y]
-        links += np.bincount(x, copies[y], n)
-        if not same:
-            links += np.bincount(y, copies[x], n)
-        x, y = np.divmod(np.unique(root[x] * n + root[y]), n)
-        if (x != y).any():
-            root = _roots(n, np.stack([np.append(x, y), np.append(y, x)], 1))[root]
-    return links, root
+    likeness = unit @ pivots.T
+    home = likeness.argmax(1)
+    apart = np.sqrt(np.maximum(0, 2 - 2 * pivots[home] @ pivots.T))
+    reach = np.sqrt(1 - least ** 2) if least > 0 else 1
+    return home, likeness.max(1, keepdims=True) - likeness <= reach * apart + 1e-7
+
+
+def _place(least: float):
+    def run(rows: pa.Table, pivots: pa.Table) -> pa.Table:
+        ids, homes, shards = rows["id"].to_numpy(), [], []
+        if len(rows) and len(pivots):
+            centres = _unit(pivots.sort_by("id")["vector"])
+            size = max(1, NUMBERS // max(len(centres), centres.shape[1]))
+            for a in range(0, len(rows), size):
+                home, near = shards_within(_unit(rows["vector"][a:a + size]), centres, least)
+                homes += home.tolist()
+                shards += [np.flatnonzero(n) for n in near]
+        else:  # a label with a single shard
+            homes, shards = [0] * len(ids), [[0]] * len(ids)
+        return pa.table({"id": ids, "home": pa.array(homes, pa.int32()), "shards": pa.array(shards, pa.list_(pa.int32()))})
+    return run
 
 
 def _link(least: float):
     def run(cell: pa.Table) -> pa.Table:
         cell = cell.sort_by("id").combine_chunks()
-        unit = matrix(cell["vector"])
-        unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-        ids, copies, part, one, two = (cell[c].to_numpy() for c in ("id", "copies", "part", "one", "two"))
-        every = np.arange(len(unit))
-        missed = True
-        if cell["blocks"][0].as_py() == 1 and len(unit) <= GRAPH:
-            pairs = range_search(unit, robust_pruned_graph(unit), least, every)
-            audited = every[::max(1, len(every) // AUDITED)]
-            missed = len(exact_search(unit, least, audited)) > np.isin(pairs[:, 0], audited).sum()
-        if missed:
-            links, root = block_links(unit, copies, least, every[part == one[0]], every[part == two[0]])
-        else:
-            links, root = np.bincount(pairs[:, 0], copies[pairs[:, 1]], len(unit)), _roots(len(unit), pairs)
-        linked = links > 0
+        ids, copies, asks, offers = (cell[c].to_numpy(zero_copy_only=False) for c in ("id", "copies", "asks", "offers"))
+        unit, n = _unit(cell["vector"]), len(ids)
+        links, root = np.zeros(n), np.arange(n)
+        # Pairs are used up step by step, so that memory stays bounded where nearly all are linked.
+        for pairs in audited_search(unit, least, np.flatnonzero(asks)) if asks.any() else ():
+            x, y = pairs[offers[pairs[:, 1]]].T
+            links += np.bincount(x, copies[y], n)
+            x, y = np.divmod(np.unique(root[x] * n + root[y]), n)
+            if (x != y).any():
+                root = _roots(n, np.stack([np.append(x, y), np.append(y, x)], 1))[root]
+        linked = np.bincount(root, minlength=n)[root] > 1
         return pa.table({"id": ids[linked], "links": links[linked].astype(np.int64), "root": ids[root[linked]]})
     return run
 
 
+def _cells(distinct: DataFrame, least: float) -> DataFrame:
+    """The vectors of every search: those that ``asks`` for their links, and those that ``offers`` marks as partners."""
+    group = ["label", "width"]
+    sized = distinct.select("id", "copies", "vector", "label", F.size("vector").alias("width"))
+    dealt = lambda parts, seed: F.pmod(F.xxhash64(F.lit(seed), "id"), parts).cast("int")
+    every = lambda parts: F.sequence(F.lit(0), F.col(parts).cast("int") - 1)
+
+    labels = sized.groupBy(*group).agg(F.count("*").alias("n")).select(
+        *group, "n", F.ceil(F.col("n") * F.col("width") / NUMBERS).alias("tasks"))
+    known = sized.join(labels, group)
+    pivots = stored(known.where((F.col("n") > SHARD) & (dealt(F.greatest(F.lit(SHARD), F.ceil(F.col("n") / PIVOTS)), 1) == 0))
+                    .select("id", "vector", *group, "tasks"), "pivots").withColumn("task", F.explode(every("tasks")))
+    placed = stored(known.select("id", "vector", *group, dealt(F.col("tasks"), 2).alias("task")).groupBy(*group, "task")
+                    .cogroup(pivots.groupBy(*group, "task"))
+                    .applyInArrow(_place(least), "id long, home int, shards array<int>"), "shards")
+
+    members = sized.join(placed, "id").withColumn("shard", F.explode("shards")).withColumn("at_home", F.expr("shard = home"))
+    shard = [*group, "shard"]
+    parts = (members.groupBy(*shard).agg(F.ceil(F.count_if("at_home") / PART).alias("asking"), F.ceil(F.count("*") / PART).alias("offering"))
+             .where("asking > 0"))
+    # A vector meets all askers of its shard as a partner and, at home, all partners as an asker.
+    as_partner = F.transform(every("asking"), lambda a: F.struct(a.alias("one"), F.col("offer").alias("two")))
+    as_asker = F.transform(every("offering"), lambda b: F.struct(F.col("ask").alias("one"), b.alias("two")))
+    cells = F.when(F.col("at_home"), F.array_union(as_partner, as_asker)).otherwise(as_partner)
+    return (members.join(parts, shard).withColumn("ask", dealt(F.col("asking"), 3)).withColumn("offer", dealt(F.col("offering"), 4))
+            .select("*", F.explode(cells).alias("cell"))
+            .select("id", "copies", "vector", *shard, "cell.*", (F.col("at_home") & (F.col("ask") == F.col("cell.one"))).alias("asks"),
+                    (F.col("offer") == F.col("cell.two")).alias("offers")))
+
+
 def vector_duplicates(vectors: DataFrame, least: float = 0.93) -> DataFrame:
     """One row per vector: ``vec_id, n_links, component_id, kept``.
 
@@ -169,7 +236,7 @@ def vector_duplicates(vectors: DataFrame, least: float = 0.93) -> DataFrame:
     double precision, is at least ``least``. ``n_links`` counts the rows linked directly,
     ``component_id`` is the least vec_id reachable, and ``kept`` marks the row that bears it.
 
-    Rows with a null label, or a null, zero or non-finite vector, are linked with nothing. Equal
+    Every row of a repeated vec_id counts for itself. Rows with a null label, or a null, zero or non-finite vector, are linked with nothing. Equal
     vectors are folded into one before the search and count as many links as they are.
     """
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"), "label")
@@ -179,17 +246,8 @@ def vector_duplicates(vectors: DataFrame, least: float = 0.93) -> DataFrame:
         F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector"), F.first("label").alias("label")),
         "vectors")
 
-    # A label's vectors of one length make as many blocks as their number asks for; each pair of
-    # blocks, and each block with itself, is a cell.
-    group = ["label", "width"]
-    sized = distinct.select("id", "copies", "vector", "label", F.size("vector").alias("width"))
-    most = F.greatest(F.lit(GRAPH), F.floor(F.lit(BLOCK_NUMBERS) / F.col("width")))
-    blocks = sized.groupBy(*group).agg(F.count("*").alias("n")).select(*group, F.ceil(F.col("n") / most).cast("int").alias("blocks"))
-    cells = (sized.join(blocks, group).withColumn("part", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("id", "copies", "vector", *group, "blocks", "part",
-                     F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two")))
-    found = stored(cells.groupBy(*group, "one", "two").applyInArrow(_link(least), "id long, links long, root long"), "links")
+    searches = _cells(distinct, least).groupBy("label", "width", "shard", "one", "two")
+    found = stored(searches.applyInArrow(_link(least), "id long, links long, root long"), "links")
     parts = connected_components(found.select("id", "root"))
 
     linked = (distinct.select("key_a", "key_b", "id", "copies").join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
