@@ -143,6 +143,15 @@ def test_small_tables_give_all_neighbours(spark, rows, copies):
     assert len(got) == len(want) and (rows > 1000 or [r["vec_id"] for r in got] == want)
 
 
+def test_neighbours_in_a_large_forest(spark):
+    """Vectors without any structure, the hardest case for hash strings."""
+    data = np.random.default_rng(6).normal(size=(6000, 64))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "vec_id long, embedding array<double>")
+    got = {(r["query_id"], r["vec_id"]) for r in nearest_neighbours(df, df.where("vec_id % 100 = 0")).collect()}
+    want = {(q, i) for q in range(0, 6000, 100) for i in np.argsort(((data - data[q]) ** 2).sum(1))[1:11].tolist()}
+    assert len(got) == len(want) == 600 and len(got & want) >= 0.9 * len(want)
+
+
 def test_vector_links_match_all_pairs(vectors):
     df, rows = vectors
     live = [r for r in rows if r[0] < 1000]

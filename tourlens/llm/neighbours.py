@@ -8,8 +8,6 @@ entries share it. Those that do in most trees are compared exactly.
 
 from __future__ import annotations
 
-import itertools
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,8 +22,8 @@ BITS = 32
 SHARD, QUERIES = 20_000, 5_000
 # The search ascends until the trees together offer this many times the forest's rows, and
 # compares this share of them. Both suit vectors without any structure; clustered ones need less.
-OFFERED, COMPARED = 4.0, 0.25
-# Rows that are compared at least; a forest that has no more is compared as a whole.
+OFFERED, COMPARED = 4.0, 0.12
+# Rows that are compared at least, which are all of a small forest.
 LEAST = 1_000
 
 
@@ -62,7 +60,7 @@ class HashForest:
             trees = np.bincount(np.concatenate([o[a:b] for o, a, b in zip(self.order, low[:, q], high[:, q])]),
                                 minlength=len(self.vectors))
             least = len(trees) - max(int(COMPARED * len(trees)), min(len(trees), LEAST))
-            yield np.flatnonzero(trees >= max(1, np.partition(trees, least)[least]))
+            yield np.flatnonzero(trees >= np.partition(trees, least)[least])
 
 
 def _search(k: int):
@@ -73,8 +71,7 @@ def _search(k: int):
             ids, query_ids = rows["vec_id"].to_numpy(), queries["vec_id"].to_numpy()
             vectors, wanted, every = matrix(rows["vector"]), matrix(queries["vector"]), np.arange(len(ids))
             own = np.searchsorted(ids, query_ids, "right") - np.searchsorted(ids, query_ids)
-            found = HashForest(vectors).candidates(wanted, own) if len(ids) > LEAST else itertools.repeat(every)
-            for query_id, query, near in zip(query_ids, wanted, found):
+            for query_id, query, near in zip(query_ids, wanted, HashForest(vectors).candidates(wanted, own)):
                 near = near[ids[near] != query_id]
                 if len(near) < k:
                     near = every[ids != query_id]
@@ -95,7 +92,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
     with the query's own id is no neighbour. Queries with fewer candidates get them all.
 
     Null, zero and non-finite vectors take no part, and vectors of different lengths never
-    meet. Rows are dealt to forests of bounded size, and every query searches each of them.
+    meet. Every row of a repeated vec_id is a candidate, and queries that repeat an id share one
+    list. Rows are dealt to forests of bounded size, and every query searches each of them.
     """
     rows, asked = (df.where(F.col("vec_id").isNotNull() & usable(F.col("embedding")))
                    .select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"))
