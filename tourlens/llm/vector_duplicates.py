@@ -23,12 +23,12 @@ from tourlens.llm.vectors import matrix, usable
 
 # Vectors around one pivot, and most vectors on either side of one search. A label has about
 # PIVOTS pivots at most; shards that grow larger are searched in parts.
-SHARD, PART, PIVOTS = 2_000, 2_000, 2_000
+SHARD, PART, PIVOTS = 8_000, 8_000, 2_000
 
 # Vectors around one centre of a cluster, and the nearest centres whose clusters a vector joins.
 CLUSTER, OVERLAP = 250, 4
 DEGREE, CONSIDERED, SPREAD = 24, 48, 1.2
-BEAM, HOPS = 4, 6
+BEAM, HOPS = 4, 4
 AUDITED = 256
 # Numbers in the vectors that a task holds at a time, beside those of one search.
 NUMBERS = 5_000_000
@@ -83,7 +83,8 @@ def _neighbours(graph: tuple[np.ndarray, np.ndarray], nodes: np.ndarray) -> tupl
 def range_search(unit: np.ndarray, graph: tuple[np.ndarray, np.ndarray], least: float, asked: np.ndarray):
     """Pairs (x, y), x of ``asked``, whose cosine is at least ``least``, as found through the graph; some x at a time."""
     medoid = int((unit @ unit.mean(0)).argmax())
-    size = max(1, NUMBERS // unit.size)
+    size = max(1, min(256, NUMBERS // (4 * len(unit))))
+    slices = lambda n, most: (slice(i, i + most) for i in range(0, n, most))  # many places are looked at in turn
     for a in range(0, len(asked), size):
         own = asked[a:a + size]
         seen = np.zeros((len(own), len(unit)), bool)
@@ -92,7 +93,8 @@ def range_search(unit: np.ndarray, graph: tuple[np.ndarray, np.ndarray], least:
         seen[q, at] = True
         hits = []
         for hop in range(len(unit)):
-            likeness = np.einsum("nd,nd->n", unit[own[q]], unit[at])
+            likeness = np.concatenate([np.einsum("nd,nd->n", unit[own[q[s]]], unit[at[s]])
+                                       for s in slices(len(q), max(1, NUMBERS // unit.shape[1]))])
             within = likeness >= least
             hits.append(np.stack([own[q[within]], at[within]], 1))
             # The nearest few lead on, at first; whatever is in range always does.
@@ -100,15 +102,17 @@ def range_search(unit: np.ndarray, graph: tuple[np.ndarray, np.ndarray], least:
             rank = np.empty(len(q), np.int64)
             rank[order] = np.arange(len(q)) - np.searchsorted(q[order], q[order])
             lead = within | (rank < (BEAM if hop < 2 else 1)) & (hop < HOPS)
-            from_, to = _neighbours(graph, at[lead])
+            q, at = q[lead], at[lead]
             new = np.zeros_like(seen)
-            new[q[lead][from_], to] = True
+            for s in slices(len(q), NUMBERS // 100):
+                from_, to = _neighbours(graph, at[s])
+                new[q[s][from_], to] = True
             new &= ~seen
             seen |= new
             q, at = np.nonzero(new)
             if not len(q):
                 break
-        pairs = np.unique(np.concatenate(hits), axis=0)
+        pairs = np.concatenate(hits)
         yield pairs[pairs[:, 0] != pairs[:, 1]]
 
 
@@ -217,8 +221,9 @@ def _cells(distinct: DataFrame, least: float) -> DataFrame:
 
     members = sized.join(placed, "id").withColumn("shard", F.explode("shards")).withColumn("at_home", F.expr("shard = home"))
     shard = [*group, "shard"]
-    parts = (members.groupBy(*shard).agg(F.ceil(F.count_if("at_home") / PART).alias("asking"), F.ceil(F.count("*") / PART).alias("offering"))
-             .where("asking > 0"))
+    most = F.least(F.lit(PART), F.ceil(F.lit(NUMBERS) / F.col("width")))
+    parts = (members.groupBy(*shard).agg(F.count_if("at_home").alias("asking"), F.count("*").alias("offering")).where("asking > 0")
+             .select(*shard, F.ceil(F.col("asking") / most).alias("asking"), F.ceil(F.col("offering") / most).alias("offering")))
     # A vector meets all askers of its shard as a partner and, at home, all partners as an asker.
     as_partner = F.transform(every("asking"), lambda a: F.struct(a.alias("one"), F.col("offer").alias("two")))
     as_asker = F.transform(every("offering"), lambda b: F.struct(F.col("ask").alias("one"), b.alias("two")))
@@ -246,8 +251,9 @@ def vector_duplicates(vectors: DataFrame, least: float = 0.93) -> DataFrame:
         F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector"), F.first("label").alias("label")),
         "vectors")
 
-    searches = _cells(distinct, least).groupBy("label", "width", "shard", "one", "two")
-    found = stored(searches.applyInArrow(_link(least), "id long, links long, root long"), "links")
+    # Without an exchange of their own, all searches of a shard would stay in one task.
+    search = ["label", "width", "shard", "one", "two"]
+    found = stored(_cells(distinct, least).repartition(*search).groupBy(*search).applyInArrow(_link(least), "id long, links long, root long"), "links")
     parts = connected_components(found.select("id", "root"))
 
     linked = (distinct.select("key_a", "key_b", "id", "copies").join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
