@@ -67,6 +67,13 @@ def test_pseudonyms_are_distinct(spark):
     assert len({t for t, _ in replaced(spark, dates)}) == len(dates)
 
 
+def test_names_that_begin_alike_have_unrelated_pseudonyms(spark):
+    names = [f"annabel{a}{b}" for a in "abcdefghij" for b in "klmnopqrst"]  # invented addresses
+    got = [t.split("@")[0] for t, _ in replaced(spark, [f"{n}@mail.example.com" for n in names])]
+    assert len(set(got)) == len(names) and all(re.fullmatch("[a-z]{9}", n) for n in got)
+    assert len({n[:4] for n in got}) > 90 and len({n[0] for n in got}) > 15
+
+
 def test_other_text_stays_as_it_is(spark):
     plain = [None, "", "no data", "4337166598464398", "1.2.3.4.5", "300.1.1.1", "1990-02-31", "a@b", "12:30 = 7",
              "x" * 100_000 + " 1", "1 2"]

@@ -81,20 +81,27 @@ def _refill(value: Column, characters: Column) -> Column:
 def _letters(value: Column, tweak: Column) -> Column:
     """Permute the letters and digits of a name or code, a-z among themselves and 0-9 too.
 
-    The value is turned as a whole: each character moves by an amount that depends on the
-    key and on all characters before it, so distinct values stay distinct. A hexadecimal
+    In every round the characters of one half move by amounts that depend on the key and on the
+    whole other half, so values that begin alike have unrelated pseudonyms. A hexadecimal
     value stays one.
     """
     letters = F.when(value.rlike("^[0-9a-f]+$"), 6).otherwise(26)
 
-    def step(state: Column, c: Column) -> Column:
-        noise = F.conv(F.substring(F.sha2(F.concat_ws("|", tweak, state["seen"]), 256), 1, 12), 16, 10).cast("long")
-        def moved(low: int, size) -> Column:
-            return F.char((F.ascii(c) - low + 1 + noise % (size - 1)) % size + low)
-        out = (F.when(c.rlike("[a-z]"), moved(97, letters)).when(c.rlike("[A-Z]"), moved(65, 26))
-               .when(c.rlike("[0-9]"), moved(48, 10)).otherwise(c))
-        return F.struct(F.concat(state["out"], out).alias("out"), F.concat(state["seen"], c).alias("seen"))
-    return F.reduce(F.split(value, ""), F.struct(F.lit("").alias("out"), F.lit("").alias("seen")), step)["out"]
+    def turn(state: Column, r: Column) -> Column:
+        def moved(half: Column, other: Column) -> Column:
+            def step(seed: Column, c: Column, i: Column) -> Column:
+                noise = F.conv(F.substring(F.sha2(F.concat_ws("|", seed, i), 256), 1, 12), 16, 10).cast("long")
+                within = lambda low, size: F.char((F.ascii(c) - low + noise) % size + low)
+                return (F.when(c.rlike("[a-z]"), within(97, letters)).when(c.rlike("[A-Z]"), within(65, 26))
+                        .when(c.rlike("[0-9]"), within(48, 10)).otherwise(c))
+            return _let(F.sha2(F.concat_ws("|", tweak, r, other), 256),
+                        lambda seed: F.array_join(F.transform(F.split(half, ""), lambda c, i: step(seed, c, i)), ""))
+        a, b = state["a"], state["b"]
+        return F.struct(F.when(r % 2 == 0, moved(a, b)).otherwise(a).alias("a"), F.when(r % 2 == 1, moved(b, a)).otherwise(b).alias("b"))
+
+    half = F.floor(F.length(value) / 2).cast("int")
+    start = F.struct(F.substring(value, F.lit(1), half).alias("a"), F.substring(value, half + 1, F.length(value)).alias("b"))
+    return _let(F.reduce(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), start, turn), lambda done: F.concat(done["a"], done["b"]))
 
 
 def pseudonym(value: Column, key: str) -> Column:
