@@ -8,7 +8,7 @@ import re
 import numpy as np
 import pytest
 
-from tourlens.llm.collocations import collocations
+from tourlens.llm.collocations import collocations, frequent_phrases
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -56,5 +56,19 @@ def test_phrases_match_plain_counts(spark, rows, least, longest, top, shards):
     assert len(got) == len(want) and set(got) == want and want
 
 
+def test_phrases_that_share_cells_are_counted_in_every_shard(spark):
+    # Made-up texts: common words are frequent after the first scan, those of the phrases after the third.
+    common = " ".join(f"w{i}" for i in range(40))
+    rows = [("en", "; ".join([common.replace(" ", ", ")] * 3 + [f"a{i} b{i} c{i} d{i}" for i in range(40)])) for _ in range(30)]
+    counts = collections.Counter()
+    for _, text in rows:
+        for piece in re.split("[,;] ", text):
+            words = piece.split()
+            counts.update(" ".join(words[i:i + k]) for k in range(1, 5) for i in range(len(words) - k + 1))
+    docs = spark.createDataFrame(rows, "lang string, text string").repartition(3)
+    found, _ = frequent_phrases(docs, 25, 4, 3, cell_bits=6)
+    assert {r["phrase"]: r["n"] for r in found.collect()} == {p: n for p, n in counts.items() if n >= 25}
+
+
 def test_empty_table(no_docs):
     assert collocations(no_docs).count() == 0

@@ -59,8 +59,9 @@ def _salts(langs: pa.Array) -> np.ndarray:
     return np.array(salts, np.uint64)[found.indices.to_numpy(zero_copy_only=False)]
 
 
-def _cells(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - CELL_BITS)).astype(np.int64)
+def _cells(hashes: np.ndarray, cells: int) -> np.ndarray:
+    """The cell of each hash in a table of ``cells``, a power of two."""
+    return (hashes >> np.uint64(65 - cells.bit_length())).astype(np.int64)
 
 
 def _phrases(found: Words, raw: bytes, place: np.ndarray, k: int) -> pa.Array:
@@ -94,9 +95,10 @@ def _count(known, scan: int, shards: int, longest: int):
                     place = at[now[first]]
                     yield pa.RecordBatch.from_arrays(
                         [part["lang"].take(pa.array(doc[place])), _phrases(found, raw, place, k), pa.array(start[now[first]].astype(np.int16)), pa.array(counts)], ["lang", "phrase", "start", "n"])
-                # A phrase one word longer needs two frequent ones that start at neighbouring words.
+                # A phrase one word longer needs two frequent ones that start at neighbouring words. It isn't
+                # met before these are active themselves, even if other phrases have marked their cells earlier.
                 level = np.full(len(piece) + 1, NEVER, np.uint8)
-                level[at] = since[_cells(grams)]
+                level[at] = np.maximum(since[_cells(grams, len(since))], start)
                 both = np.maximum(level[:-1], level[1:])
                 at = np.flatnonzero((both <= scan) & (piece == np.append(piece[k:], np.full(min(k, len(piece)), -1))))
                 start = both[at]
@@ -111,7 +113,7 @@ def _trim(known):
             found, piece = phrase_words(part["text"])
             doc = np.repeat(np.arange(part.num_rows), found.counts())
             at = np.flatnonzero(piece[:-1] == piece[1:])
-            at = at[since[_cells(run_hashes(found.hashes(), at, at + 2) ^ _salts(part["lang"])[doc[at]])] != NEVER]
+            at = at[since[_cells(run_hashes(found.hashes(), at, at + 2) ^ _salts(part["lang"])[doc[at]], len(since))] != NEVER]
             opens = np.flatnonzero((np.diff(at, prepend=-2) != 1) | (np.diff(piece[at], prepend=-1) != 0))
             last = np.append(opens[1:], len(at)) - 1
             opens, last = at[opens[last > opens]], at[last[last > opens]] + 1
@@ -125,21 +127,23 @@ def _trim(known):
     return run
 
 
-def _phrase_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found, _ = phrase_words(batch["phrase"])
-        hashes = run_hashes(found.hashes(), found.first[:-1], found.first[1:]) ^ _salts(batch["lang"])
-        yield pa.RecordBatch.from_arrays([pa.array(_cells(hashes))], ["cell"])
+def _phrase_cells(cells: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, _ = phrase_words(batch["phrase"])
+            hashes = run_hashes(found.hashes(), found.first[:-1], found.first[1:]) ^ _salts(batch["lang"])
+            yield pa.RecordBatch.from_arrays([pa.array(_cells(hashes, cells))], ["cell"])
+    return run
 
 
 def _mark(since: np.ndarray, frequent: DataFrame, scan: int) -> bool:
     """Enter the phrases found frequent by now into the table; whether any is new."""
-    cells = frequent.mapInArrow(_phrase_cells, "cell long")
+    cells = frequent.mapInArrow(_phrase_cells(len(since)), "cell long")
     place = F.col("cell") + 1  # Spark's bitmaps count from 1
     bits = cells.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
     new = False
-    for row in bits.toLocalIterator():  # one bit for each cell: 2 MB
+    for row in bits.collect():  # one bit for each cell: 2 MB
         bucket = np.frombuffer(row["bits"], np.uint8)
         cells = np.flatnonzero(np.unpackbits(bucket, bitorder="little")) + (row["bucket"] - 1) * 8 * len(bucket)
         cells = cells[since[cells] == NEVER]
@@ -148,7 +152,8 @@ def _mark(since: np.ndarray, frequent: DataFrame, scan: int) -> bool:
     return new
 
 
-def frequent_phrases(docs: DataFrame, least: int, longest: int, shards: int = SHARDS) -> tuple[DataFrame, DataFrame]:
+def frequent_phrases(docs: DataFrame, least: int, longest: int, shards: int = SHARDS,
+                     cell_bits: int = CELL_BITS) -> tuple[DataFrame, DataFrame]:
     """Phrases of up to ``longest`` words with at least ``least`` occurrences, and all words of each language.
 
     Columns: ``lang``, ``phrase`` (joined by spaces) and ``n``; ``lang`` and ``words``.
@@ -160,7 +165,7 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int, shards: int = SH
      .write.partitionBy("shard").parquet(path))
     corpus = spark.read.schema("lang string, text string, shard int").parquet(path)
 
-    since = np.full(1 << CELL_BITS, NEVER, np.uint8)
+    since = np.full(1 << cell_bits, NEVER, np.uint8)
     counting, complete, words = None, [], None
     scan, last = 0, shards - 1
     while scan <= last:
@@ -220,5 +225,5 @@ def collocations(docs: DataFrame, least: int = 100, longest: int = 5, top: int =
     scored = cuts.groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"))
     kept = scored.join(inside, ["lang", "phrase"], "left").where("longer IS NULL OR longer < a").select("lang", "phrase", "a", "n", "cut.*")
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return kept.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top).select(
+    return kept.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top).select(
         "lang", "rank", "phrase", "a", "l", "r", "n", "score")
