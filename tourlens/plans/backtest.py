@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..config import COMPLETED
 from ..functions.dates import days_between
+from ..operators.aggregates import dealt_by
 from ..operators.joins import join_orders_to_snapshot
 from ..operators.segment import segment_products
 from ..sources.tables import identified, scan_date_range, scan_snapshot
@@ -31,10 +32,13 @@ def _sample_day(days: Sequence[dt.date], date: str, first: int, last: int) -> Co
 
 
 def _recency(date: str, n: Column, prefix: str, windows: Sequence[int]) -> list[Column]:
-    """Sums of ``n`` over the last days before ``day``, and the days since the latest row."""
+    """Sums of ``n`` over the last days before ``day``, the number of days with a row, and the days since the latest.
+
+    A user has one row for each ``date``.
+    """
     age = days_between(F.col("day"), F.col(date))
     sums = [F.sum(F.when(age < w, n).otherwise(0)).alias(f"{prefix}_{w}") for w in windows]
-    return [*sums, F.count_distinct(date).alias(f"{prefix}_days"), F.min(age).alias(f"{prefix}_age")]
+    return [*sums, F.count(F.lit(1)).alias(f"{prefix}_days"), F.min(age).alias(f"{prefix}_age")]
 
 
 def labelled_samples(views: DataFrame, orders: DataFrame, products: DataFrame, days: Sequence[dt.date], snapshot) -> DataFrame:
@@ -47,7 +51,8 @@ def labelled_samples(views: DataFrame, orders: DataFrame, products: DataFrame, d
     first, last = min(days), max(days)
     one = dt.timedelta(days=1)
     seen = scan_date_range(views, first - (ACTIVE_DAYS - 1) * one, last).where(identified())
-    per_day = seen.groupBy("uid", "d").agg(F.count(F.lit(1)).alias("n"), F.count_distinct("productid").alias("products"))
+    per_day = (dealt_by(seen.select("uid", "d", "productid"), ["uid", "d"]).groupBy("uid", "d")
+               .agg(F.count(F.lit(1)).alias("n"), F.count_distinct("productid").alias("products")))
     viewed = (per_day.select("*", _sample_day(days, "d", 1 - ACTIVE_DAYS, 0).alias("day")).groupBy("uid", "day")
               .agg(*_recency("d", F.col("n"), "views", WINDOWS), F.sum("products").alias("products"), F.max("n").alias("busiest")))
 
