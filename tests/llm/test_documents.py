@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tourlens.llm.components import _large_star, _small_star
 from tourlens.llm.language import UNDETERMINED, fit, forward_backward, identify_languages, train
 from tourlens.llm.mixing import BLOCK_WORDS, apportion, cycled_weights, mix_sources, take_mix
 from tourlens.llm.near_duplicates import near_duplicates
@@ -42,6 +43,14 @@ def test_near_duplicates_match_all_pairs(docs, texts, n):
     assert root[404] == 403 and root[107] == 100
 
 
+def test_near_duplicates_collect_no_table_on_the_driver(spark, docs):
+    edges = spark.createDataFrame([(2, 1), (3, 2), (4, 3)], "a long, b long")
+    for df in (_large_star(edges), _small_star(edges), near_duplicates(docs, words=2)):
+        df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_repeated_passages_match_counted_windows(docs, texts):
     starts = collections.Counter(tuple(w[i:i + 35]) for w in map(words, texts.values()) for i in range(len(w) - 34))
     want = {}

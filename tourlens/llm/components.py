@@ -12,14 +12,14 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the least node around it."""
     both = edges.union(edges.select("b", "a")).toDF("node", "near")
     least = both.groupBy("node").agg(F.min("near").alias("least"))
-    joined = both.where("near > node").join(least, "node")
+    joined = both.where("near > node").join(least.hint("merge"), "node")
     return joined.select(F.col("near").alias("a"), F.least("node", "least").alias("b"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
     least = edges.groupBy("a").agg(F.min("b").alias("least"))
-    moved = edges.join(least, "a").where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    moved = edges.join(least.hint("merge"), "a").where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
     return least.toDF("a", "b").union(moved).distinct()
 
 
@@ -35,7 +35,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has two columns of comparable ids; direction, repeats and loops don't matter,
     and edges with a null end are ignored. Alternating star contractions end after a number
     of rounds logarithmic in the graph's size; each round is a written table. A node with
-    very many neighbours is folded by partial aggregation and by splittable joins.
+    very many neighbours is folded by partial aggregation and by splittable joins. All joins
+    are merge joins: a broadcast would collect a part of the graph on the driver in every round.
     """
     a, b = edges.columns
     stars = stored(edges.where(F.col(a) != F.col(b))

@@ -152,6 +152,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     a null component and is kept. Rows that repeat a doc_id share its component. Columns
     other than ``doc_id`` and ``text`` are not looked at.
     """
+    # Every joined table grows with the documents. Merge joins keep them on the executors, where a
+    # broadcast would first collect its table on the driver.
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
     sketch = stored(texts.mapInArrow(_sketch(words), "id long, n_shingles long, key_a long, key_b long, signature binary"),
                     "sketch")
@@ -164,33 +166,34 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         lambda b: F.xxhash64(b, F.substring("signature", b * (2 * ROWS) + 1, F.lit(2 * ROWS))))).alias("band", "key"))
     hubs = (bands.groupBy("band", "key").agg(F.min(F.struct("id", "n_shingles")).alias("hub"), F.count("*").alias("size"))
             .where("size > 1"))
-    buckets = stored(bands.join(hubs, ["band", "key"]), "buckets")
+    buckets = stored(bands.join(hubs.hint("merge"), ["band", "key"]), "buckets")
 
     near_size = (100 * F.least("n_shingles", "hub.n_shingles") >= percent * F.greatest("n_shingles", "hub.n_shingles"))
     to_hub = buckets.where(near_size & (F.col("id") != F.col("hub.id"))).select(F.col("hub.id").alias("a"), F.col("id").alias("b"))
     met = buckets.select("id").distinct()
-    sets = stored(texts.join(met, "id", "left_semi").mapInArrow(_sets(words), "id long, shingles binary"), "sets")
+    sets = stored(texts.join(met.hint("merge"), "id", "left_semi").mapInArrow(_sets(words), "id long, shingles binary"), "sets")
 
-    links = stored(to_hub.distinct().join(sets.toDF("b", "set_b"), "b").join(sets.toDF("a", "set_a"), "a")
+    links = stored(to_hub.distinct().join(sets.toDF("b", "set_b").hint("merge"), "b")
+                   .join(sets.toDF("a", "set_a").hint("merge"), "a")
                    .mapInArrow(_confirm(percent), "a long, b long"), "links")
     parts = connected_components(links)
 
     # Buckets whose members are still apart: the documents that such buckets hold together are
     # compared exactly, each document once with each block of its cluster.
-    labelled = buckets.join(parts, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    labelled = buckets.join(parts.hint("merge"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     apart = (labelled.groupBy("band", "key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low < high").select("band", "key"))
-    clusters = connected_components(buckets.join(apart, ["band", "key"]).select("id", F.col("hub.id").alias("hub")))
+    clusters = connected_components(buckets.join(apart.hint("merge"), ["band", "key"]).select("id", F.col("hub.id").alias("hub")))
     sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    cells = (clusters.join(sizes, "component").withColumn("part", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    cells = (clusters.join(sizes.hint("merge"), "component").withColumn("part", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("id", F.col("component").alias("cluster"), F.least("part", "other").alias("one"),
-                     F.greatest("part", "other").alias("two")).join(sets, "id"))
+                     F.greatest("part", "other").alias("two")).join(sets.hint("merge"), "id"))
     more = stored(cells.groupBy("cluster", "one", "two").applyInArrow(_link_in_block(percent), "a long, b long"), "links")
     merged = connected_components(parts.union(more))
 
-    by_set = distinct.join(merged, "id", "left").select("key_a", "key_b", F.coalesce("component", "id").alias("component"))
-    return (sketch.drop("signature").join(by_set, ["key_a", "key_b"], "left")
+    by_set = distinct.join(merged.hint("merge"), "id", "left").select("key_a", "key_b", F.coalesce("component", "id").alias("component"))
+    return (sketch.drop("signature").join(by_set.hint("merge"), ["key_a", "key_b"], "left")
             .select(F.col("id").alias("doc_id"), "n_shingles",
                     F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("id")).alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
