@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ import pytest
 from tourlens.llm.conversations import render_conversations
 from tourlens.llm.neighbours import nearest_neighbours
 from tourlens.llm.pseudonyms import pseudonymize
-from tourlens.llm.vector_duplicates import vector_duplicates
+from tourlens.llm.vector_duplicates import NUMBERS, exact_search, neighbour_graph, range_search, vector_duplicates
 from tourlens.llm.web_archive import read_records, write_archive
 from tourlens.session import new_location
 
@@ -186,3 +187,19 @@ def test_links_of_a_large_label_match_all_pairs(spark, monkeypatch):
     df = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(data)], "vec_id long, embedding array<double>, label int")
     got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in vector_duplicates(df).collect()}
     assert got == {i: (n, i % 1000 if n else i) for i, n in enumerate(links)} and 500 < links.sum() < 2000
+
+
+def test_graph_search_compares_few_numbers_at_a_time():
+    """Equal vectors, and vectors that differ in length only, are found like others."""
+    rng = np.random.default_rng(4)
+    data = np.repeat(rng.normal(size=(240, 64)), 5, axis=0) + 0.1 * rng.normal(size=(1200, 64))
+    data[100:140] = data[100] * rng.integers(1, 4, (40, 1))
+    unit, asked = data / np.linalg.norm(data, axis=1, keepdims=True), np.arange(0, 1200, 3)
+    tracemalloc.start()
+    graph = neighbour_graph(unit)
+    found = np.concatenate(list(range_search(unit, graph, 0.93, asked)))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    want = np.concatenate(list(exact_search(unit, 0.93, asked)))
+    assert sorted(map(tuple, found.tolist())) == sorted(map(tuple, want.tolist())) and len(want) > 1200
+    assert most < 8 * NUMBERS / 2

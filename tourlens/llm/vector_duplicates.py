op10_vector_duplicates: search the neighbour graphs in smaller steps

Symptom: Most of the query's CPU time went into numpy while graphs were built and searched, 1,515 Python seconds per GB of vectors.
Evidence: Line timings showed copies of up to 40 MB of vectors per step, a full sort of all candidates where only the nearest few were needed, and slow ways to list set cells and drop repeated edges.
Fix: Vectors are compared in steps that fit a processor's cache, the nearest few are picked without sorting, and distances are computed only for neighbours that are kept. The graphs and links are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 239 -> 206 s, shuffle 0.18 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.17 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 38 -> 39 MB; at 6 GB of input CPU 11974 -> 7422 s, shuffle 10.52 -> 7.23 GB, spill 0.00 -> 0.00 GB, read 2.33 -> 2.04 GB, longest task 147 -> 86 s, peak JVM execution memory of a task 145 -> 145 MB; with hot keys, at 0.6 GB of input CPU 415 -> 361 s, shuffle 0.17 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.18 GB, longest task 60 -> 49 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -32,22 +32,29 @@ BEAM, HOPS = 4, 4
 AUDITED = 256
 # Numbers in the vectors that a task holds at a time, beside those of one search.
 NUMBERS = 5_000_000
+# Numbers in the vectors that are compared at a time: few enough for a processor's cache.
+STEP = 250_000
+
+
+def _apart(likeness: np.ndarray) -> np.ndarray:
+    """Distances of unit vectors with these cosines."""
+    return np.sqrt(np.maximum(0, 2 - 2 * likeness))
 
 
 def _pruned(unit: np.ndarray) -> np.ndarray:
     """Edges (from, to) to near neighbours in different directions, for every one of the unit vectors."""
     n, width = len(unit), min(CONSIDERED, len(unit) - 1)
     edges = [np.zeros((0, 2), np.int64)]
-    step = max(1, min(512, NUMBERS // (CONSIDERED * unit.shape[1])))
+    step = max(1, STEP // (CONSIDERED * unit.shape[1]))
     for a in range(0, n if width else 0, step):
         own = np.arange(a, min(a + step, n))
         likeness = unit[own] @ unit.T
         likeness[np.arange(len(own)), own] = -2
         near = np.argpartition(-likeness, width - 1, 1)[:, :width]
         near = np.take_along_axis(near, np.argsort(-np.take_along_axis(likeness, near, 1), 1), 1)
-        far = np.sqrt(np.maximum(0, 2 - 2 * np.take_along_axis(likeness, near, 1)))
-        between = unit[near] @ unit[near].transpose(0, 2, 1)
-        between = np.sqrt(np.maximum(0, 2 - 2 * between))
+        far = _apart(np.take_along_axis(likeness, near, 1))
+        there = unit.take(near, 0)
+        between = there @ there.transpose(0, 2, 1)
         open_, row = np.ones_like(near, bool), np.arange(len(own))
         for _ in range(DEGREE):
             pick = open_.argmax(1)
@@ -56,7 +63,7 @@ def _pruned(unit: np.ndarray) -> np.ndarray:
                 break
             edges.append(np.stack([own[live], near[row, pick][live]], 1))
             # A neighbour that is much nearer to the picked one is reached through it.
-            open_ &= SPREAD * between[row, pick] > far
+            open_ &= SPREAD * _apart(between[row, pick]) > far
             open_[row, pick] = False
     return np.concatenate(edges)
 
@@ -68,7 +75,8 @@ def neighbour_graph(unit: np.ndarray, overlap: int = OVERLAP) -> tuple[np.ndarra
     joined = np.argsort(-(unit @ centres.T), 1, kind="stable")[:, :overlap]
     clusters = [np.flatnonzero((joined == c).any(1)) for c in range(len(centres))] if overlap < len(centres) else [np.arange(n)]
     edges = np.concatenate([rows[_pruned(unit[rows])] for rows in clusters])
-    edges = np.unique(np.concatenate([edges[:, 0] * n + edges[:, 1], edges[:, 1] * n + edges[:, 0]]))
+    edges = np.sort(np.concatenate([edges[:, 0] * n + edges[:, 1], edges[:, 1] * n + edges[:, 0]]))
+    edges = edges[np.diff(edges, prepend=-1) > 0]
     return np.searchsorted(edges, np.arange(n + 1) * n), edges % n
 
 
@@ -80,6 +88,18 @@ def _neighbours(graph: tuple[np.ndarray, np.ndarray], nodes: np.ndarray) -> tupl
     return own, members[np.arange(len(own)) + np.repeat(starts[nodes] - (np.cumsum(n) - n), n)]
 
 
+def _nearest(q: np.ndarray, likeness: np.ndarray, most: int) -> np.ndarray:
+    """Marks the ``most`` greatest likenesses of every number in the sorted ``q``; of equal ones, the first."""
+    starts = np.flatnonzero(np.diff(q, prepend=-1))
+    run = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(q)))
+    left, marked = likeness.copy(), np.zeros(len(q), bool)
+    for _ in range(most):
+        best = np.flatnonzero(left == np.maximum.reduceat(left, starts)[run])
+        best = best[np.diff(run[best], prepend=-1) > 0]
+        marked[best], left[best] = True, -np.inf
+    return marked
+
+
 def range_search(unit: np.ndarray, graph: tuple[np.ndarray, np.ndarray], least: float, asked: np.ndarray):
     """Pairs (x, y), x of ``asked``, whose cosine is at least ``least``, as found through the graph; some x at a time."""
     medoid = int((unit @ unit.mean(0)).argmax())
@@ -89,19 +109,16 @@ def range_search(unit: np.ndarray, graph: tuple[np.ndarray, np.ndarray], least:
         own = asked[a:a + size]
         seen = np.zeros((len(own), len(unit)), bool)
         row = np.arange(len(own))
-        q, at = np.tile(row, 2), np.concatenate([np.full(len(own), medoid), own])
+        q, at = np.repeat(row, 2), np.stack([np.full(len(own), medoid), own], 1).ravel()
         seen[q, at] = True
         hits = []
         for hop in range(len(unit)):
-            likeness = np.concatenate([np.einsum("nd,nd->n", unit[own[q[s]]], unit[at[s]])
-                                       for s in slices(len(q), max(1, NUMBERS // unit.shape[1]))])
+            likeness = np.concatenate([np.einsum("nd,nd->n", unit.take(own[q[s]], 0), unit.take(at[s], 0))
+                                       for s in slices(len(q), max(1, STEP // unit.shape[1]))])
             within = likeness >= least
             hits.append(np.stack([own[q[within]], at[within]], 1))
             # The nearest few lead on, at first; whatever is in range always does.
-            order = np.lexsort((-likeness, q))
-            rank = np.empty(len(q), np.int64)
-            rank[order] = np.arange(len(q)) - np.searchsorted(q[order], q[order])
-            lead = within | (rank < (BEAM if hop < 2 else 1)) & (hop < HOPS)
+            lead = within | _nearest(q, likeness, BEAM if hop < 2 else 1) if hop < HOPS else within
             q, at = q[lead], at[lead]
             new = np.zeros_like(seen)
             for s in slices(len(q), NUMBERS // 100):
@@ -109,7 +126,7 @@ def range_search(unit: np.ndarray, graph: tuple[np.ndarray, np.ndarray], least:
                 new[q[s][from_], to] = True
             new &= ~seen
             seen |= new
-            q, at = np.nonzero(new)
+            q, at = np.divmod(np.flatnonzero(new), len(unit))
             if not len(q):
                 break
         pairs = np.concatenate(hits)
