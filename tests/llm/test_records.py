@@ -12,7 +12,8 @@ import pytest
 from tourlens.llm.conversations import render_conversations
 from tourlens.llm.neighbours import nearest_neighbours
 from tourlens.llm.pseudonyms import pseudonymize
-from tourlens.llm.vector_duplicates import NUMBERS, exact_search, neighbour_graph, range_search, vector_duplicates
+from tourlens.llm.storage import stored
+from tourlens.llm.vector_duplicates import NUMBERS, _cells, exact_search, neighbour_graph, range_search, vector_duplicates
 from tourlens.llm.web_archive import read_records, write_archive
 from tourlens.session import new_location
 
@@ -203,3 +204,9 @@ def test_graph_search_compares_few_numbers_at_a_time():
     want = np.concatenate(list(exact_search(unit, 0.93, asked)))
     assert sorted(map(tuple, found.tolist())) == sorted(map(tuple, want.tolist())) and len(want) > 1200
     assert most < 8 * NUMBERS / 2
+
+
+def test_vectors_are_not_shuffled_to_join_a_few_counts(vectors):
+    rows = vectors[0].where("vec_id < 1000").selectExpr("vec_id id", "1L copies", "embedding vector", "label")
+    plan = _cells(stored(rows, "vectors"), 0.93)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

op10_vector_duplicates: don't shuffle vectors to join a few counts

Symptom: All vectors were shuffled six times, 127 MB for 51,282 vectors of 20 MB.
Evidence: Three of these shuffles served joins with one row per label or shard. Spark couldn't know how few these rows are, planned merge joins, and switched to a broadcast only after the vectors had been written.
Fix: The counts are stored first, so Spark knows their size when it plans the joins. Counts above its broadcast threshold are still joined by merging.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 239 -> 206 s, shuffle 0.18 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.17 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 38 -> 39 MB; at 6 GB of input CPU 11974 -> 7422 s, shuffle 10.52 -> 7.23 GB, spill 0.00 -> 0.00 GB, read 2.33 -> 2.04 GB, longest task 147 -> 86 s, peak JVM execution memory of a task 145 -> 145 MB; with hot keys, at 0.6 GB of input CPU 415 -> 361 s, shuffle 0.17 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.18 GB, longest task 60 -> 49 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -227,8 +227,9 @@ def _cells(distinct: DataFrame, least: float) -> DataFrame:
     dealt = lambda parts, seed: F.pmod(F.xxhash64(F.lit(seed), "id"), parts).cast("int")
     every = lambda parts: F.sequence(F.lit(0), F.col(parts).cast("int") - 1)
 
-    labels = sized.groupBy(*group).agg(F.count("*").alias("n")).select(
-        *group, "n", F.ceil(F.col("n") * F.col("width") / NUMBERS).alias("tasks"))
+    # Spark knows the size of stored counts before it plans a join, and moves no vectors to join a few rows.
+    labels = stored(sized.groupBy(*group).agg(F.count("*").alias("n")).select(
+        *group, "n", F.ceil(F.col("n") * F.col("width") / NUMBERS).alias("tasks")), "labels")
     known = sized.join(labels, group)
     pivots = stored(known.where((F.col("n") > SHARD) & (dealt(F.greatest(F.lit(SHARD), F.ceil(F.col("n") / PIVOTS)), 1) == 0))
                     .select("id", "vector", *group, "tasks"), "pivots").withColumn("task", F.explode(every("tasks")))
@@ -239,8 +240,8 @@ def _cells(distinct: DataFrame, least: float) -> DataFrame:
     members = sized.join(placed, "id").withColumn("shard", F.explode("shards")).withColumn("at_home", F.expr("shard = home"))
     shard = [*group, "shard"]
     most = F.least(F.lit(PART), F.ceil(F.lit(NUMBERS) / F.col("width")))
-    parts = (members.groupBy(*shard).agg(F.count_if("at_home").alias("asking"), F.count("*").alias("offering")).where("asking > 0")
-             .select(*shard, F.ceil(F.col("asking") / most).alias("asking"), F.ceil(F.col("offering") / most).alias("offering")))
+    parts = stored(members.groupBy(*shard).agg(F.count_if("at_home").alias("asking"), F.count("*").alias("offering")).where("asking > 0")
+                   .select(*shard, F.ceil(F.col("asking") / most).alias("asking"), F.ceil(F.col("offering") / most).alias("offering")), "parts")
     # A vector meets all askers of its shard as a partner and, at home, all partners as an asker.
     as_partner = F.transform(every("asking"), lambda a: F.struct(a.alias("one"), F.col("offer").alias("two")))
     as_asker = F.transform(every("offering"), lambda b: F.struct(F.col("ask").alias("one"), b.alias("two")))
